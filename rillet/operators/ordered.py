@@ -181,6 +181,10 @@ def sessions(df: DataFrame, keys: list[str], time: str, gap: str,
     touches = F.col(WIDTH).isNotNull() & (
         (F.unix_micros("session_start") < lo + F.lit(gap_us)) | (F.unix_micros("session_end") >= hi)
     )
+    # A filter on the session window alone would be pushed below the session merge, and
+    # would then drop single rows before they are merged; tying it to the count keeps it
+    # above the aggregate.
+    touches = F.when(F.col("count") > 0, touches).otherwise(F.lit(False))
     s = s.withColumn("_touch", touches)
     inner = s.filter(~F.col("_touch")).select(*out_cols)
     edge = s.filter(F.col("_touch"))
