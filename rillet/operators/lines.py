@@ -41,7 +41,7 @@ def parse_clicks(df: DataFrame, text: str = "value",
     return (
         df.select(*keep, fields.alias("_f"))
         .filter(F.size("_f") == 2)
-        .select(*keep, F.col("_f")[0].alias("user_id"), F.col("_f")[1].alias("article_id"))
+        .select(*keep, F.get("_f", 0).alias("user_id"), F.get("_f", 1).alias("article_id"))
     )
 
 

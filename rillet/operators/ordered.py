@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.functions.time import duration_micros
 
@@ -40,6 +41,13 @@ class Bucketed:
     split: bool  # whether any key was split
 
 
+def _as_long(df: DataFrame, column: str) -> Column:
+    """An order column as a long: epoch microseconds for times, the value for numbers."""
+    if isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(column).cast("timestamp"))
+    return F.col(column).cast("long")
+
+
 def with_buckets(df: DataFrame, keys: list[str], time: str,
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> Bucketed:
@@ -48,7 +56,7 @@ def with_buckets(df: DataFrame, keys: list[str], time: str,
 
     Runs one small aggregation job to size the buckets.
     """
-    t_us = F.unix_micros(F.col(time))
+    t_us = _as_long(df, time)
     per_key = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_lo"), F.max(t_us).alias("_hi")
     )

@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.text import split_words
+from rillet.functions.text import split_commas, split_words
 from rillet.functions.time import duration_micros
 from rillet.operators import ordered
-from rillet.operators.lines import parse_clicks
 
 ALL_LABEL = "全部"  # the constant key of the total-clicks report; it means "all"
 
@@ -32,7 +31,9 @@ def tumble(df: DataFrame, time: str, size: str, keys: list[str], *aggs: Column)
 
 def word_count(df: DataFrame, text: str = "value", time: str = "arrival_ts", size: str = "5 seconds") -> DataFrame:
     """Occurrences of each token per tumbling window: ``window_start, window_end, word, count``."""
-    words = df.filter(F.col(text).isNotNull()).select(time, F.explode(split_words(text)).alias("word"))
+    # No filter before the aggregation: a null text explodes to nothing, and on a stream a
+    # filter would be pushed below the watermark and hide rows from it.
+    words = df.select(time, F.explode(split_words(text)).alias("word"))
     return (
         words.groupBy(F.window(time, size).alias("_w"), "word")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -85,7 +86,7 @@ def click_report(lines: DataFrame, text: str = "value", time: str = "arrival_ts"
     outer = max(sizes.values())
     if any(outer % s for s in sizes.values()):
         raise ValueError("every window size must divide the largest one")
-    clicks = parse_clicks(lines, text, keep=(time,))
+    fields = split_commas(text)
     us = F.unix_micros(F.col(time))
 
     def entry(metric: str, key: Column) -> Column:
@@ -94,11 +95,11 @@ def click_report(lines: DataFrame, text: str = "value", time: str = "arrival_ts"
         return F.struct(F.lit(metric).alias("metric"), key.alias("key"), start.alias("start"),
                         F.lit(size).cast("long").alias("size"))
 
-    entries = clicks.select(
-        time,
-        F.inline(F.array(entry("user", F.col("user_id")), entry("article", F.col("article_id")),
-                         entry("total", F.lit(label)))),
-    )
+    # A line without exactly two fields expands to no entry (rather than being filtered,
+    # which on a stream would be pushed below the watermark).
+    is_click = F.size(fields) == 2
+    all_entries = F.array(entry("user", F.get(fields, 0)), entry("article", F.get(fields, 1)), entry("total", F.lit(label)))
+    entries = lines.select(time, F.inline(F.filter(all_entries, lambda _: is_click)))
     return (
         entries.groupBy(F.window(time, f"{outer} microseconds").alias("_w"), "metric", "key", "start", "size")
         .agg(F.count(F.lit(1)).alias("count"))

@@ -40,3 +40,29 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, so shown and written times are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``rillet`` importable in Python workers (once per application).
+
+    Operators that run Python on executors (keyed state, HTTP connectors) need it there;
+    a cluster that installs the package on every node needs nothing shipped, and
+    ``addPyFile`` of a zip of the package covers the rest.
+    """
+    import zipfile
+    from pathlib import Path
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = Path(__file__).resolve().parent
+    folder = Path(tempfile.mkdtemp(prefix="rillet-pyfiles-"))
+    target = folder / "rillet.zip"
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for path in root.rglob("*.py"):
+            z.write(path, Path("rillet") / path.relative_to(root))
+    spark.sparkContext.addPyFile(str(target))
+    _SHIPPED.add(app)
