@@ -72,3 +72,18 @@ def session_counts_by_user(spark: SparkSession, tables_dir: str, gap: str = "10
 def session_counts_global(spark: SparkSession, tables_dir: str, gap: str = "10 seconds") -> DataFrame:
     """All clicks per event-time session with a 10-second gap, as one sequence."""
     return windows.session_counts(_clicks(spark, tables_dir), [], gap=gap)
+
+
+# Reference SQL (DuckDB, over views named as the tables) stating what the query returns.
+CLICKS_PER_TEN_SECONDS_SQL = """
+WITH fields AS (
+  SELECT arrival_ts, regexp_replace(value, ',+$', '') AS stripped, value FROM click_lines WHERE value IS NOT NULL),
+clicks AS (
+  SELECT arrival_ts FROM fields
+  WHERE value <> '' AND stripped <> '' AND len(string_split(stripped, ',')) = 2)
+SELECT '全部' AS label,
+       to_timestamp((epoch_us(arrival_ts) // 10000000) * 10) AS window_start,
+       to_timestamp((epoch_us(arrival_ts) // 10000000) * 10 + 10) AS window_end,
+       count(*) AS count
+FROM clicks GROUP BY ALL
+"""

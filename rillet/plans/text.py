@@ -53,3 +53,10 @@ def word_lines(counts: DataFrame, prefix: str | None = None) -> DataFrame:
     if prefix is not None:
         line = F.concat(F.lit(prefix + "> "), line)
     return counts.select(line.alias("line"))
+
+
+# Reference SQL (DuckDB, over views named as the tables) stating what the query returns.
+JAVA_LINES_SQL = """
+SELECT line_id, value, 'java' AS keyword, '触发短句:' || value || ', 关键字：' || 'java' AS message
+FROM text_lines WHERE value IS NOT NULL AND contains(value, 'java')
+"""

@@ -83,6 +83,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A path a file stream source accepts for ``path``.
+
+    The stream source wants a folder or a pattern; a single Parquet file becomes a pattern
+    that matches only that file.
+    """
+    head, _, name = path.rstrip("/").rpartition("/")
+    if name.endswith(".parquet") and name and name[0] not in "[*?{":
+        return f"{head}/[{name[0]}]{name[1:]}"
+    return path
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, streaming: bool = False,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a Parquet table under a declared schema, as a batch or as a stream.
@@ -95,7 +107,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, streaming:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(path)
+        return reader.parquet(stream_path(path))
     return spark.read.schema(schema).parquet(path)
 
 
