@@ -10,8 +10,6 @@ built-in expressions evaluated on the executors.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,63 +24,28 @@ _TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\
 _INTEGER_TEXT = r"^[ \t]*([+-]?[0-9]+)[ \t]*$"
 
 
-@dataclass(frozen=True)
-class Decoded:
-    """Column expressions describing one decoded text."""
-
-    parsed: Column  # the VARIANT, null when the text is not JSON
-    is_object: Column  # the text is a JSON object
-    fields: dict[str, Column]  # converted value per declared field
-    field_ok: dict[str, Column]  # the field is missing, null, or converted
-
-    @property
-    def ok(self) -> Column:
-        cond = self.parsed.isNotNull() & self.is_object
-        for c in self.field_ok.values():
-            cond = cond & c
-        return cond
-
-
-def _bigint_from(parsed: Column, name: str) -> tuple[Column, Column]:
-    path = f"$.{name}"
-    value_v = F.try_variant_get(parsed, path, "variant")
-    kind = F.schema_of_variant(value_v)
-    absent = value_v.isNull() | F.is_variant_null(value_v)
-    numeric = kind.isin(*_INTEGER_VARIANT_TYPES) | kind.startswith("DECIMAL") | kind.isin(
-        "DOUBLE", "FLOAT"
-    )
+def _bigint_from(field: Column, kind: Column, text: Column) -> Column:
+    absent = field.isNull() | F.is_variant_null(field)
+    numeric = kind.isin(*_INTEGER_VARIANT_TYPES) | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     # Variant casts of numbers to bigint truncate toward zero and give null on overflow.
-    as_number = F.try_variant_get(parsed, path, "bigint")
-    digits = F.regexp_extract(F.try_variant_get(parsed, path, "string"), _INTEGER_TEXT, 1)
-    as_text = F.when(digits != "", digits.try_cast("bigint"))
-    value = (
+    as_number = F.try_variant_get(field, "$", "bigint")
+    as_text = F.regexp_extract(text, _INTEGER_TEXT, 1).try_cast("bigint")
+    return (
         F.when(absent, F.lit(None).cast("bigint"))
         .when(numeric, as_number)
         .when(kind == "STRING", as_text)
     )
-    return value, absent | value.isNotNull()
-
-
-def _timestamp_from(parsed: Column, name: str) -> tuple[Column, Column]:
-    path = f"$.{name}"
-    value_v = F.try_variant_get(parsed, path, "variant")
-    kind = F.schema_of_variant(value_v)
-    absent = value_v.isNull() | F.is_variant_null(value_v)
-    text = F.try_variant_get(parsed, path, "string")
-    date_part = F.regexp_extract(text, _TIME_PATTERN, 1)
-    time_part = F.regexp_extract(text, _TIME_PATTERN, 2)
-    frac = F.regexp_extract(text, _TIME_PATTERN, 3)
-    millis = F.rpad(F.substring(frac, 1, 3), 3, "0")
-    # Read as UTC whatever the session zone, cut (not rounded) to milliseconds.
-    stamp = F.try_to_timestamp(
-        F.concat(date_part, F.lit(" "), time_part, F.lit("."), millis, F.lit("Z")),
-        F.lit("yyyy-MM-dd HH:mm:ss.SSSX"),
-    )
-    value = (
+
+
+def _timestamp_from(field: Column, kind: Column, text: Column) -> Column:
+    absent = field.isNull() | F.is_variant_null(field)
+    # 'yyyy-MM-dd HH:mm:ss.' plus the fraction padded and cut to milliseconds, read as UTC.
+    millis = F.substring(F.concat(F.regexp_replace(text, _TIME_PATTERN, "$1 $2.$3"), F.lit("000")), 1, 23)
+    stamp = F.try_to_timestamp(F.concat(millis, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss.SSSX"))
+    return (
         F.when(absent, F.lit(None).cast("timestamp"))
-        .when((kind == "STRING") & (date_part != ""), stamp)
+        .when((kind == "STRING") & F.regexp_like(text, F.lit(_TIME_PATTERN)), stamp)
     )
-    return value, absent | value.isNotNull()
 
 
 _CONVERTERS = {
@@ -90,44 +53,67 @@ _CONVERTERS = {
     T.TimestampType: _timestamp_from,
 }
 
+PARSED, OK, REASON = "_json", "_decoded", "_reason"
+
 
-def decode(text: str | Column, schema: T.StructType) -> Decoded:
-    """Decode JSON texts into the fields of a flat ``schema`` (bigint and timestamp fields).
+def decode(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
+    """Add the fields of a flat ``schema`` (bigint and timestamp fields) decoded from the
+    JSON in column ``text``, plus ``_decoded`` (the text decodes) and ``_reason`` (why it
+    does not: ``no_body``, ``bad_json``, ``not_object`` or ``bad_value``; else null).
 
     Field names match case-sensitively; other fields are ignored; a missing field or JSON
     null gives null.  A number with a fraction is truncated toward zero; a JSON string
     holding an integer, blanks trimmed, is that integer.  A timestamp is a string
-    ``yyyy-MM-dd HH:mm:ss[.f{1,9}]`` read as UTC and cut to milliseconds.  Anything else
-    makes the text undecodable (``Decoded.ok`` is false).
+    ``yyyy-MM-dd HH:mm:ss[.f{1,9}]`` read as UTC and cut to milliseconds.  Any other value
+    makes the whole text undecodable.
+
+    The text is parsed once into a VARIANT column and each field is taken from it once;
+    the later steps refer to those columns, so the optimizer does not repeat the parse.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_parse_json(t)
-    is_object = F.regexp_like(t, F.lit(r"^[ \t\n\r]*\{"))
-    fields: dict[str, Column] = {}
-    oks: dict[str, Column] = {}
     for f in schema.fields:
-        conv = _CONVERTERS.get(type(f.dataType))
-        if conv is None:
+        if type(f.dataType) not in _CONVERTERS:
             raise TypeError(f"decoding {f.dataType.simpleString()} fields is not supported")
-        fields[f.name], oks[f.name] = conv(parsed, f.name)
-    return Decoded(parsed, is_object, fields, oks)
+    t = F.col(text)
+    parsed = df.select("*", F.try_parse_json(t).alias(PARSED),
+                       F.regexp_like(t, F.lit(r"^[ \t\n\r]*\{")).alias("_is_object"))
+    fields = parsed.select(
+        "*",
+        *[F.try_variant_get(F.col(PARSED), f"$.{f.name}", "variant").alias(f"_v_{f.name}") for f in schema.fields],
+    )
+    kinds = fields.select(
+        "*",
+        *[F.schema_of_variant(F.col(f"_v_{f.name}")).alias(f"_k_{f.name}") for f in schema.fields],
+        *[F.try_variant_get(F.col(f"_v_{f.name}"), "$", "string").alias(f"_s_{f.name}") for f in schema.fields],
+    )
+    values = kinds.select(
+        "*",
+        *[_CONVERTERS[type(f.dataType)](F.col(f"_v_{f.name}"), F.col(f"_k_{f.name}"), F.col(f"_s_{f.name}"))
+          .alias(f"_x_{f.name}") for f in schema.fields],
+    )
+    fine = F.lit(True)
+    for f in schema.fields:
+        v = F.col(f"_v_{f.name}")
+        fine = fine & (v.isNull() | F.is_variant_null(v) | F.col(f"_x_{f.name}").isNotNull())
+    reason = (
+        F.when(t.isNull() | (t == ""), F.lit("no_body"))
+        .when(F.col(PARSED).isNull(), F.lit("bad_json"))
+        .when(~F.col("_is_object"), F.lit("not_object"))
+        .when(~fine, F.lit("bad_value"))
+    )
+    helpers = [PARSED, "_is_object", *[f"_{p}_{f.name}" for f in schema.fields for p in "vks"]]
+    out = values.select("*", reason.alias(REASON)).withColumn(OK, F.col(REASON).isNull())
+    for f in schema.fields:
+        out = out.withColumnRenamed(f"_x_{f.name}", f"_field_{f.name}")
+    return out.drop(*helpers)
 
 
-def decode_reason(text: str | Column, decoded: Decoded) -> Column:
-    """Why a text gives no row: ``no_body``, ``bad_json``, ``not_object`` or ``bad_value``.
+def rows_where(condition: Column, *fields: Column) -> Column:
+    """A generator giving one row of ``fields`` when ``condition`` holds, else none.
 
-    Null for a text that decodes.
+    Use it in ``select`` in place of a filter after ``decode``: the optimizer would push a
+    filter down through the decoding steps and repeat the JSON parse inside it.
     """
-    t = F.col(text) if isinstance(text, str) else text
-    all_ok = F.lit(True)
-    for c in decoded.field_ok.values():
-        all_ok = all_ok & c
-    return (
-        F.when(t.isNull() | (t == ""), F.lit("no_body"))
-        .when(decoded.parsed.isNull(), F.lit("bad_json"))
-        .when(~decoded.is_object, F.lit("not_object"))
-        .when(~all_ok, F.lit("bad_value"))
-    )
+    return F.inline(F.filter(F.array(F.struct(*fields)), lambda _: condition))
 
 
 # ---------------------------------------------------------------------------- encoding

@@ -20,8 +20,9 @@ def decode_transactions(polls: DataFrame, body: str = "body", keep: tuple[str, .
     Status is not checked; an undecodable body gives no row; a repeated body gives a
     repeated row.  See ``rillet.functions.json_codec.decode`` for the conversion rules.
     """
-    d = json_codec.decode(body, TRANSACTION)
-    return polls.filter(d.ok).select(*keep, *[d.fields[f.name].alias(f.name) for f in TRANSACTION.fields])
+    d = json_codec.decode(polls.select(*dict.fromkeys([*keep, body])), body, TRANSACTION)
+    return d.select(*keep, json_codec.rows_where(
+        F.col(json_codec.OK), *[F.col(f"_field_{f.name}").alias(f.name) for f in TRANSACTION.fields]))
 
 
 def poll_quarantine(polls: DataFrame, body: str = "body", keep: tuple[str, ...] = ("poll_id", "status")) -> DataFrame:
@@ -30,9 +31,8 @@ def poll_quarantine(polls: DataFrame, body: str = "body", keep: tuple[str, ...]
     reason is ``no_body`` (null or empty), ``bad_json``, ``not_object`` or ``bad_value``.
     Every poll is either decoded by ``decode_transactions`` or listed here.
     """
-    d = json_codec.decode(body, TRANSACTION)
-    reason = json_codec.decode_reason(body, d)
-    return polls.select(*keep, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    d = json_codec.decode(polls.select(*dict.fromkeys([*keep, body])), body, TRANSACTION)
+    return d.select(*keep, json_codec.rows_where(~F.col(json_codec.OK), F.col(json_codec.REASON).alias("reason")))
 
 
 def reportable(tx: DataFrame) -> DataFrame:
