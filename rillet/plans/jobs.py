@@ -151,12 +151,14 @@ GAP_SCHEMA = T.StructType([
 
 def payment_gap_step(user, rows):
     """A ``process_keyed`` step: milliseconds since the account's previous payment."""
-    prev = rows["_t_us"].shift(1)
-    if user is not None:
-        prev.iloc[0] = user["t"]
-    gap = ((rows["_t_us"] - prev) // 1000).astype("Int64")
-    out = rows.assign(gap_ms=gap)[["account_id", "seq", "_t_us", "gap_ms"]]
-    return {"t": int(rows["_t_us"].iloc[-1])}, out
+    out = []
+    last = user["t"] if user is not None else None
+    for r in rows:
+        t = int(r["_t_us"])
+        out.append({"account_id": int(r["account_id"]), "seq": None if r["seq"] != r["seq"] else int(r["seq"]),
+                    "_t_us": t, "gap_ms": None if last is None else (t - last) // 1000})
+        last = t
+    return {"t": last}, out
 
 
 def payment_gaps(payments_stream: DataFrame, delay: str) -> DataFrame:

@@ -8,15 +8,15 @@ them to the user's ``step`` with the key's state.  An event-time timeout wakes t
 the watermark passes its oldest pending row or its state's expiry time, so state is flushed
 and freed on event time only, never on the wall clock.
 
-``step(state, rows) -> (state, out)`` sees a pandas DataFrame of the key's final rows in
-order (times as epoch microseconds in ``_t_us``) and returns the new state (a JSON-able
-dict, or None to forget the key) and the output rows.  ``expires(state)`` returns the event
+``step(state, rows) -> (state, out)`` sees the key's final rows in order (dicts, times as
+epoch microseconds in ``_t_us``) and returns the new state (any picklable value, or None
+to forget the key) and the output rows.  ``expires(state)`` returns the event
 time (epoch microseconds) after which the state can be dropped, or None.
 """
 
 from __future__ import annotations
 
-import json
+import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
@@ -26,24 +26,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from rillet.session import ship_package
 
-STATE_SCHEMA = T.StructType([T.StructField("user", T.StringType()), T.StructField("pending", T.BinaryType())])
+STATE_SCHEMA = T.StructType([T.StructField("user", T.BinaryType()), T.StructField("pending", T.BinaryType())])
 TIME_US = "_t_us"
 
 
-def _to_ipc(pdf) -> bytes:
-    import pyarrow as pa
-
-    table = pa.Table.from_pandas(pdf, preserve_index=False)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as w:
-        w.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
-def _from_ipc(data: bytes):
-    import pyarrow as pa
-
-    return pa.ipc.open_stream(data).read_all().to_pandas()
+def _is_null(v) -> bool:
+    return v is None or (isinstance(v, float) and math.isnan(v))
 
 
 def process_keyed(df: DataFrame, keys: list[str], time: str, order_by: list[str],
@@ -54,6 +42,11 @@ def process_keyed(df: DataFrame, keys: list[str], time: str, order_by: list[str]
     ``delay`` is the watermark delay on ``time``: the most a row may trail the latest
     event time seen and still be placed in order.  Rows with a null key or time are
     ignored.  Output mode is append.
+
+    ``step(state, rows)`` gets the key's ready rows as a list of dicts (times as epoch
+    microseconds under ``_t_us``) and returns ``(state, out_rows)`` with ``out_rows`` a
+    list of dicts holding the output columns.  Keys see few rows per micro-batch, so the
+    per-key work is plain Python; pandas is used only to move batches in and out.
     """
     ship_package(df.sparkSession)
     # The event-time column stays (Spark needs it for the watermark); the step works on
@@ -61,55 +54,50 @@ def process_keyed(df: DataFrame, keys: list[str], time: str, order_by: list[str]
     columns = [c for c in df.columns if c not in keys]
     data = df.withWatermark(time, delay).select(*keys, *columns, F.unix_micros(time).alias(TIME_US))
     sort_cols = [TIME_US if c == time else c for c in order_by]
+    in_cols = [c for c in data.columns if c != time]
+    out_cols = [f.name for f in output_schema.fields]
 
     def fn(key: tuple, batches: Iterator, state) -> Iterator:
+        import pickle
+
         import pandas as pd
 
-        frames = [b for b in batches]
-        if any(pd.isna(k) for k in key):
+        fresh = []
+        for b in batches:
+            if len(b):
+                fresh.extend(b[in_cols].to_dict("records"))
+        if any(_is_null(k) for k in key):
             if state.exists:
                 state.remove()
             return
-        user, pending = None, None
+        user, pending = None, []
         if state.exists:
-            user_text, blob = state.get
-            user = json.loads(user_text) if user_text else None
-            pending = _from_ipc(blob) if blob else None
-        parts = [f for f in ([pending] if pending is not None else []) + frames if len(f)]
-        rows = pd.concat(parts, ignore_index=True) if parts else None
-        if rows is not None:
-            rows = rows[rows[TIME_US].notna()]
+            user_blob, pending_blob = state.get
+            user = pickle.loads(user_blob) if user_blob else None
+            pending = pickle.loads(pending_blob) if pending_blob else []
+        pending.extend(r for r in fresh if not _is_null(r[TIME_US]))
         wm_us = state.getCurrentWatermarkMs() * 1000
+        ready = sorted((r for r in pending if r[TIME_US] <= wm_us), key=lambda r: tuple(r[c] for c in sort_cols))
+        rest = [r for r in pending if r[TIME_US] > wm_us]
         out = []
-        if rows is not None and len(rows):
-            ready = rows[rows[TIME_US] <= wm_us].sort_values(sort_cols, kind="mergesort")
-            rest = rows[rows[TIME_US] > wm_us]
-            if len(ready):
-                user, emitted = step(user, ready.reset_index(drop=True))
-                if emitted is not None and len(emitted):
-                    out.append(emitted)
-        else:
-            rest = None
+        if ready:
+            user, out = step(user, ready)
         if user is not None and expires is not None:
             until = expires(user)
             if until is not None and until < wm_us:
                 user = None
-        has_rest = rest is not None and len(rest) > 0
-        if user is None and not has_rest:
+        if user is None and not rest:
             if state.exists:
                 state.remove()
         else:
-            state.update((json.dumps(user) if user is not None else None,
-                          _to_ipc(rest.reset_index(drop=True)) if has_rest else None))
-            wake = []
-            if has_rest:
-                wake.append(int(rest[TIME_US].min()))
+            state.update((pickle.dumps(user) if user is not None else None, pickle.dumps(rest) if rest else None))
+            wake = [min(r[TIME_US] for r in rest)] if rest else []
             if user is not None and expires is not None and expires(user) is not None:
-                wake.append(int(expires(user)))
+                wake.append(expires(user))
             if wake:
-                state.setTimeoutTimestamp(max(min(wake) // 1000, state.getCurrentWatermarkMs() + 1))
-        for o in out:
-            yield o[[f.name for f in output_schema.fields]]
+                state.setTimeoutTimestamp(max(int(min(wake)) // 1000, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame.from_records(out, columns=out_cols)
 
     return data.groupBy(*keys).applyInPandasWithState(
         fn, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
@@ -122,23 +110,17 @@ def fraud_step(seq: str, amount: str, small: float, large: float, within_us: int
     """Small-then-large alerts; state is the key's last row when it was a small payment."""
 
     def step(user, rows):
-        rows = rows[rows[amount].notna()].reset_index(drop=True)
-        if not len(rows):
-            return user, None
-        prev_seq = rows[seq].shift(1)
-        prev_t = rows[TIME_US].shift(1)
-        prev_amt = rows[amount].shift(1)
-        if user is not None:
-            prev_seq.iloc[0], prev_t.iloc[0], prev_amt.iloc[0] = user["seq"], user["t"], user["amount"]
-        hit = (rows[amount] > large) & (prev_amt < small)
-        if within_us is not None:
-            hit &= (rows[TIME_US] - prev_t) <= within_us
-        out = rows[hit].assign(prev_seq=prev_seq[hit].astype("int64"), prev_t_us=prev_t[hit].astype("int64"),
-                               prev_amount=prev_amt[hit])
-        last = rows.iloc[-1]
-        new_user = ({"seq": int(last[seq]), "t": int(last[TIME_US]), "amount": float(last[amount])}
-                    if last[amount] < small else None)
-        return new_user, out
+        out = []
+        for r in rows:
+            a = r[amount]
+            if _is_null(a):
+                continue
+            if (user is not None and a > large and user["amount"] < small
+                    and (within_us is None or r[TIME_US] - user["t"] <= within_us)):
+                out.append({**r, seq: int(r[seq]), TIME_US: int(r[TIME_US]), "prev_seq": user["seq"],
+                            "prev_t_us": user["t"], "prev_amount": user["amount"]})
+            user = {"seq": int(r[seq]), "t": int(r[TIME_US]), "amount": float(a)} if a < small else None
+        return user, out
 
     return step
 
@@ -153,22 +135,17 @@ def duration_step(seq: str, marker: str, start: str, end: str, timeout_us: int |
     """START/END durations; state is the key's open start."""
 
     def step(user, rows):
-        m = rows[rows[marker].isin([start, end])].reset_index(drop=True)
-        if not len(m):
-            return user, None
-        prev_marker = m[marker].shift(1)
-        prev_seq = m[seq].shift(1)
-        prev_t = m[TIME_US].shift(1)
-        if user is not None:
-            prev_marker.iloc[0], prev_seq.iloc[0], prev_t.iloc[0] = start, user["seq"], user["t"]
-        hit = (m[marker] == end) & (prev_marker == start)
-        if timeout_us is not None:
-            hit &= (m[TIME_US] - prev_t) <= timeout_us
-        out = m[hit].assign(start_seq=prev_seq[hit].astype("int64"),
-                            duration_ms=((m[TIME_US] - prev_t)[hit] // 1000).astype("int64"))
-        last = m.iloc[-1]
-        new_user = {"seq": int(last[seq]), "t": int(last[TIME_US])} if last[marker] == start else None
-        return new_user, out
+        out = []
+        for r in rows:
+            m = r[marker]
+            if m == start:
+                user = {"seq": int(r[seq]), "t": int(r[TIME_US])}
+            elif m == end and user is not None:
+                gap = int(r[TIME_US]) - user["t"]
+                if timeout_us is None or gap <= timeout_us:
+                    out.append({**r, seq: int(r[seq]), "start_seq": user["seq"], "duration_ms": gap // 1000})
+                user = None
+        return user, out
 
     return step
 
@@ -183,12 +160,14 @@ def running_sum_step(value: str):
     """Running total of ``value``; state is the key's total so far."""
 
     def step(user, rows):
-        rows = rows[rows[value].notna()].reset_index(drop=True)
-        if not len(rows):
-            return user, None
         total = user["total"] if user is not None else 0.0
-        sums = rows[value].cumsum() + total
-        out = rows.assign(running_total=sums)
-        return {"total": float(sums.iloc[-1])}, out
+        out = []
+        for r in rows:
+            v = r[value]
+            if _is_null(v):
+                continue
+            total += v
+            out.append({**r, "seq": int(r["seq"]), TIME_US: int(r[TIME_US]), "running_total": total})
+        return ({"total": total} if out or user is not None else None), out
 
     return step
