@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import glob
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from rillet.sources import http
 from rillet.sources.declared import DeclaredTable, SinkTable, declare_sink, declare_table, insert_into as insert
 from rillet.sources.jdbc import read_partitioned, register_jdbc_catalog
 from rillet.sources.tables import TRANSACTION, load, table_path
+from rillet.streaming.runner import run_to_sink
 
 REPORT_SINK = T.StructType([
     T.StructField("account_id", T.LongType()),
@@ -50,26 +50,19 @@ def insert_into(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(sink.name)
 
 
-def jdbc_catalog_scan(spark: SparkSession, tables_dir: str, user: str = "rillet", password: str = "") -> DataFrame:
-    """Store accounts (without tags) in an embedded database, register it as a catalog,
-    and read the table back through the catalog in parallel ranges of account_id.
-
-    The database is an in-memory Derby instance of this process, standing in for a
-    relational server; the credentials are the caller's.
+def jdbc_catalog_scan(spark: SparkSession, url: str, table: str, user: str, password: str,
+                      driver: str | None = None, key: str = "account_id", partitions: int = 8) -> DataFrame:
+    """Register the database at ``url`` as catalog ``accounts_db`` with the caller's
+    credentials and read ``table`` (``<schema>.<table>``) from it by name, in ``partitions``
+    ranges of ``key``.  Raises when the catalog cannot be registered.
     """
-    use_utc(spark)
-    accounts = load(spark, tables_dir, "accounts").drop("tags")
-    db = f"rillet_{uuid.uuid4().hex[:8]}"
-    url = f"jdbc:derby:memory:{db};create=true"
-    driver = "org.apache.derby.jdbc.EmbeddedDriver"
-    props = {"driver": driver, "user": user, "password": password}
-    accounts.write.jdbc(url, "ACCOUNTS", mode="overwrite", properties=props)
-    catalog = f"db_{db}"
-    if not register_jdbc_catalog(spark, catalog, url, driver=driver, user=user, password=password):
-        raise RuntimeError(f"catalog {catalog} could not be registered")
-    bounds = accounts.agg(F.min("account_id"), F.max("account_id")).first()
-    schema = user.upper()
-    return read_partitioned(spark, f"{catalog}.{schema}.ACCOUNTS", "account_id", int(bounds[0]), int(bounds[1]), 4)
+    if not register_jdbc_catalog(spark, "accounts_db", url, driver=driver, user=user, password=password):
+        raise RuntimeError(f"catalog accounts_db at {url} could not be registered")
+    name = f"accounts_db.{table}"
+    bounds = spark.table(name).agg(F.min(key), F.max(key)).first()
+    if bounds[0] is None:
+        return spark.table(name)
+    return read_partitioned(spark, name, key, int(bounds[0]), int(bounds[1]), partitions)
 
 
 def http_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +79,6 @@ def http_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = (spark.readStream.format("http").option("urls", ",".join(sorted(endpoints)))
            .option("transport", f"recorded:{polls}").load())
     decoded = spend_ops.decode_transactions(raw, keep=("endpoint", "poll", "fetched_at", "status"))
-    from rillet.streaming.runner import run_to_sink
-
     run_to_sink(decoded, sink, ck)
     return spark.read.parquet(sink)
 

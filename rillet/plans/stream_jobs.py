@@ -8,6 +8,8 @@ restarting on the same checkpoint folders resumes where the last committed batch
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +65,10 @@ def spend_report_job(spark: SparkSession, source_dir: str, work_dir: str, receiv
     """
     staging, carry = f"{work_dir}/staging", f"{work_dir}/carry"
     streams.init_late_filter(spark, carry)
-    sink = declare_sink(spark, SinkTable("spend_report", REPORT_SINK, f"{work_dir}/report", ("account_id", "log_ts")))
+    report_dir = f"{work_dir}/report"
+    if "://" not in report_dir:
+        os.makedirs(report_dir, exist_ok=True)
+    sink = declare_sink(spark, SinkTable("spend_report", REPORT_SINK, report_dir, ("account_id", "log_ts")))
     http.register(spark)
     polls = read_stream(spark, source_dir, SPEND_POLLS)
     run_foreach_batch(polls, lambda b, i: streams.spend_late_filter_batch(b, i, staging, carry),

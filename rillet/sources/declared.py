@@ -2,8 +2,8 @@
 
 Table definitions live in Python and are exposed as temporary views, so SQL text can
 scan them by name; the streaming form of the same definition carries the watermark.
-Sink tables are created in the session catalog over a Parquet folder; a primary key is
-recorded as a table property and is not enforced.
+Sink tables are insertable temporary views over a Parquet folder; a primary key is
+declared with them and is not enforced.
 """
 
 from __future__ import annotations
@@ -47,18 +47,14 @@ class SinkTable:
 
 
 def declare_sink(spark: SparkSession, sink: SinkTable) -> SinkTable:
-    """Create ``sink.name`` in the session catalog as a Parquet table at ``sink.path``.
+    """Declare ``sink.name`` in the session as an insertable Parquet table at ``sink.path``.
 
-    The key is kept as the ``primary_key`` property with ``primary_key.enforced=false``.
-    An existing definition of the name is replaced (its files are left alone).
+    It is a temporary view over the folder (which must exist), so declaring it never
+    touches a catalog table of the same name; the key stays in ``sink.primary_key`` and is
+    not enforced.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sink.schema.fields)
-    props = ""
-    if sink.primary_key:
-        props = (f" TBLPROPERTIES ('primary_key' = '{','.join(sink.primary_key)}', "
-                 "'primary_key.enforced' = 'false')")
-    spark.sql(f"DROP TABLE IF EXISTS {sink.name}")
-    spark.sql(f"CREATE TABLE {sink.name} ({cols}) USING parquet LOCATION '{sink.path}'{props}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sink.name} ({cols}) USING parquet OPTIONS (path '{sink.path}')")
     return sink
 
 
