@@ -25,27 +25,51 @@ def range_bounds(df: DataFrame, column: str, parts: int) -> list[int]:
     return sorted({int(c) for c in cuts})
 
 
-def land_in_order(df: DataFrame, order_by: list[str], dest: str, parts: int = 4) -> list[int]:
+def _key(df: DataFrame, column: str):
+    dtype = df.schema[column].dataType
+    return F.unix_micros(column) if isinstance(dtype, T.TimestampType) else F.col(column)
+
+
+def range_of(df: DataFrame, column: str, lo: int | None, hi: int | None):
+    """Rows of the range ``[lo, hi)`` of ``column`` (nulls belong to the first range)."""
+    key = _key(df, column)
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (key >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (key < F.lit(hi))
+    if lo is None:
+        cond = cond | F.col(column).isNull()
+    return df.filter(cond)
+
+
+def range_index(df: DataFrame, column: str, cuts: list[int]):
+    """The 0-based range of each row under ``cuts`` (nulls in range 0)."""
+    key = _key(df, column)
+    idx = F.lit(0)
+    for c in cuts:
+        idx = idx + F.when(key >= F.lit(c), 1).otherwise(0)
+    return F.when(F.col(column).isNull(), F.lit(0)).otherwise(idx)
+
+
+def land_in_order(df: DataFrame, order_by: list[str], dest: str, parts: int = 4,
+                  closing: DataFrame | None = None) -> list[int]:
     """Append ``df`` to ``dest`` as ``parts`` ordered ranges of ``order_by[0]``.
 
-    Rows equal in the leading column land in the same part.  Returns the cut points.
+    Rows equal in the leading column land in the same part; ``closing`` rows (such as an
+    end-of-input punctuation) are written with the last part.  Returns the cut points.
     """
     column = order_by[0]
-    dtype = df.schema[column].dataType
-    key = F.unix_micros(column) if isinstance(dtype, T.TimestampType) else F.col(column)
     cuts = range_bounds(df, column, parts)
     edges = [None, *cuts, None]
-    for lo, hi in zip(edges, edges[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (key >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (key < F.lit(hi))
-        if lo is None:
-            cond = cond | F.col(column).isNull()
+    ranges = list(zip(edges, edges[1:]))
+    for i, (lo, hi) in enumerate(ranges):
+        part = range_of(df, column, lo, hi)
+        if closing is not None and i == len(ranges) - 1:
+            part = part.unionByName(closing)
         # One file per range: files of one append get unordered times, and a stream must
         # not see a later row of the range before an earlier one.
-        df.filter(cond).coalesce(1).sortWithinPartitions(*order_by).write.mode("append").parquet(dest)
+        part.coalesce(1).sortWithinPartitions(*order_by).write.mode("append").parquet(dest)
     return cuts
 
 
