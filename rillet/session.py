@@ -15,8 +15,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names durable storage that every executor can reach; stream
-    checkpoints and landed tables go below it.  When it is unset (a local session), a
-    folder is made once per process under the local temporary directory.
+    checkpoints and landed tables go below it, and it must be set.  Only a local session
+    without it gets a folder made once per process under the local temporary directory.
     """
     global _FALLBACK_ROOT
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -24,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder for stream checkpoints and tables")
     if _FALLBACK_ROOT is None:
         _FALLBACK_ROOT = tempfile.mkdtemp(prefix="rillet-")
     return _FALLBACK_ROOT
@@ -59,7 +61,16 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = Path(__file__).resolve().parent
-    folder = Path(tempfile.mkdtemp(prefix="rillet-pyfiles-"))
+    if spark.sparkContext.master.startswith("local"):
+        folder = Path(tempfile.mkdtemp(prefix="rillet-pyfiles-"))
+    else:
+        shared = checkpoint_root(spark)
+        if "://" in shared and not shared.startswith("file:"):
+            # A remote folder cannot be written from here; the nodes must have the package.
+            _SHIPPED.add(app)
+            return
+        folder = Path(shared.removeprefix("file:")) / "rillet" / f"pyfiles-{app}"
+        folder.mkdir(parents=True, exist_ok=True)
     target = folder / "rillet.zip"
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for path in root.rglob("*.py"):

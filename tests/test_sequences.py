@@ -178,3 +178,17 @@ def test_window_is_split_for_hot_keys(spark, odd):
     plan = sequences.fraud_alerts(p, rows_per_bucket=100)._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan and "BroadcastHashJoin" in plan
     assert F is not None
+
+
+def test_hot_key_buckets_bound_the_window_partitions(spark):
+    # One account holds a third of the rows; with the split no window partition holds
+    # much more than the bucket size.
+    rows = [(0 if i % 3 == 0 else 1 + i % 50, i, 1.0) for i in range(3000)]
+    df = pay_frame(spark, rows)
+    from rillet.operators import ordered
+    b = ordered.with_buckets(df, ["account_id"], "ts", rows_per_bucket=100)
+    assert b.split
+    biggest = b.df.groupBy("account_id", ordered.BUCKET).count().agg(F.max("count")).first()[0]
+    assert biggest <= 200
+    untouched = b.df.filter(F.col("account_id") != 0).select(ordered.BUCKET).distinct().collect()
+    assert [r[0] for r in untouched] == [0]
