@@ -87,3 +87,37 @@ SELECT '全部' AS label,
        count(*) AS count
 FROM clicks GROUP BY ALL
 """
+
+CLICKS_SQL = """
+WITH stripped AS (
+  SELECT line_id, arrival_ts, value, regexp_replace(value, ',+$', '') AS s FROM click_lines WHERE value IS NOT NULL),
+fields AS (
+  SELECT line_id, arrival_ts,
+         CASE WHEN value = '' THEN [''] WHEN s = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(s, ',') END AS f
+  FROM stripped)
+SELECT line_id, arrival_ts, f[1] AS user_id, f[2] AS article_id FROM fields WHERE len(f) = 2
+"""
+
+CLICK_REJECTS_SQL = """
+WITH stripped AS (SELECT line_id, value, regexp_replace(value, ',+$', '') AS s FROM click_lines),
+counted AS (
+  SELECT line_id, value,
+         CASE WHEN value IS NULL THEN NULL WHEN value = '' THEN 1 WHEN s = '' THEN 0
+              ELSE len(string_split(s, ',')) END AS n_fields
+  FROM stripped)
+SELECT line_id, value, CAST(n_fields AS INTEGER) AS n_fields FROM counted WHERE n_fields IS NULL OR n_fields <> 2
+"""
+
+CLICKS_PER_USER_SQL = """
+WITH clicks AS (""" + CLICKS_SQL + """)
+SELECT user_id, to_timestamp((epoch_us(arrival_ts) // 5000000) * 5) AS window_start,
+       to_timestamp((epoch_us(arrival_ts) // 5000000) * 5 + 5) AS window_end, count(*) AS count
+FROM clicks GROUP BY ALL
+"""
+
+CLICKS_PER_ARTICLE_SQL = """
+WITH clicks AS (""" + CLICKS_SQL + """)
+SELECT article_id, to_timestamp((epoch_us(arrival_ts) // 5000000) * 5) AS window_start,
+       to_timestamp((epoch_us(arrival_ts) // 5000000) * 5 + 5) AS window_end, count(*) AS count
+FROM clicks GROUP BY ALL
+"""

@@ -31,3 +31,32 @@ def duration_lines(found: DataFrame) -> DataFrame:
     return found.select("key", "end_line_id", "duration_ms",
                         F.concat(F.lit("("), F.col("key"), F.lit(","), F.col("duration_ms").cast("string"),
                                  F.lit(")")).alias("line"))
+
+
+# Reference SQL (DuckDB, over views named as the tables) stating what the queries return.
+
+MARKERS_SQL = """
+WITH stripped AS (
+  SELECT line_id, arrival_ts, value, regexp_replace(value, ',+$', '') AS s FROM marker_lines WHERE value IS NOT NULL),
+fields AS (
+  SELECT line_id, arrival_ts,
+         CASE WHEN value = '' THEN [''] WHEN s = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(s, ',') END AS f
+  FROM stripped)
+SELECT line_id, arrival_ts,
+       CASE WHEN len(f) = 2 THEN f[1] ELSE '-1' END AS key,
+       CASE WHEN len(f) = 2 THEN f[2] ELSE f[1] END AS marker
+FROM fields WHERE len(f) >= 1
+"""
+
+START_TO_END_SQL = """
+WITH markers AS (""" + MARKERS_SQL + """),
+kept AS (SELECT * FROM markers WHERE marker IN ('START', 'END')),
+paired AS (
+  SELECT *, lag(marker) OVER w AS prev_marker, lag(line_id) OVER w AS prev_line, lag(arrival_ts) OVER w AS prev_ts
+  FROM kept WINDOW w AS (PARTITION BY key ORDER BY arrival_ts, line_id))
+SELECT key, prev_line AS start_line_id, line_id AS end_line_id,
+       CAST(epoch_ms(arrival_ts) - epoch_ms(prev_ts) AS BIGINT) AS duration_ms
+FROM paired WHERE marker = 'END' AND prev_marker = 'START'
+"""
+
+START_TO_END_WITHIN_FOUR_HOURS_SQL = START_TO_END_SQL.rstrip() + " AND arrival_ts - prev_ts <= INTERVAL 4 HOUR\n"
