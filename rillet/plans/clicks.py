@@ -74,7 +74,7 @@ def session_counts_global(spark: SparkSession, tables_dir: str, gap: str = "10 s
     return windows.session_counts(_clicks(spark, tables_dir), [], gap=gap)
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the query returns.
+# DuckDB SQL, over views named as the tables, stating what the queries return.
 CLICKS_PER_TEN_SECONDS_SQL = """
 WITH fields AS (
   SELECT arrival_ts, regexp_replace(value, ',+$', '') AS stripped, value FROM click_lines WHERE value IS NOT NULL),

@@ -33,7 +33,7 @@ def duration_lines(found: DataFrame) -> DataFrame:
                                  F.lit(")")).alias("line"))
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the queries return.
+# DuckDB SQL, over views named as the tables, stating what the queries return.
 
 MARKERS_SQL = """
 WITH stripped AS (

@@ -55,7 +55,7 @@ def word_lines(counts: DataFrame, prefix: str | None = None) -> DataFrame:
     return counts.select(line.alias("line"))
 
 
-# Reference SQL (DuckDB, over views named as the tables) stating what the query returns.
+# DuckDB SQL, over views named as the tables, stating what the queries return.
 JAVA_LINES_SQL = """
 SELECT line_id, value, 'java' AS keyword, '触发短句:' || value || ', 关键字：' || 'java' AS message
 FROM text_lines WHERE value IS NOT NULL AND contains(value, 'java')
