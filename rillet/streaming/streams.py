@@ -178,8 +178,9 @@ class UpsertTable:
 
     Each batch's rows are written under ``<path>/<batch_id>`` (a rerun of the batch
     rewrites only its own folder), and reading keeps, per key, the row of the latest
-    batch.  Writes cost the batch, not the table; ``compact`` folds the history into one
-    version when it grows.
+    batch: one aggregation over the log, partially aggregated before its shuffle.  Writes
+    cost the batch, not the table; reads grow with the log, so a long-running table is
+    periodically rewritten into a new path from ``read``.
     """
 
     def __init__(self, path: str, keys: list[str]):
