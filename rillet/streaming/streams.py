@@ -110,11 +110,6 @@ def durations_stream(lines: DataFrame, delay: str = "1 second", timeout: str | N
 
 # --------------------------------------------------------------------------- spend report
 
-def decoded_stream(polls: DataFrame) -> DataFrame:
-    """Decoded transactions of a poll stream (no watermark; undecodable bodies dropped)."""
-    return spend.decode_transactions(polls)
-
-
 CARRY_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_us", T.LongType())])
 
 

@@ -177,7 +177,6 @@ def test_window_is_split_for_hot_keys(spark, odd):
     p = load(spark, odd, "payments")
     plan = sequences.fraud_alerts(p, rows_per_bucket=100)._jdf.queryExecution().executedPlan().toString()
     assert "_bucket" in plan and "BroadcastHashJoin" in plan
-    assert F is not None
 
 
 def test_hot_key_buckets_bound_the_window_partitions(spark):
