@@ -112,3 +112,31 @@ def on_time_rows(tx: DataFrame, time: str = "transaction_time", size: str = REPO
 def report_bodies(report: DataFrame) -> DataFrame:
     """The JSON body posted for each report row: ``account_id, log_ts, body``."""
     return report.select("account_id", "log_ts", json_codec.encode(report, ["account_id", "log_ts", "amount"]).alias("body"))
+
+
+def poll_health(polls: DataFrame, body: str = "body", size: str = REPORT_WINDOW) -> DataFrame:
+    """Health of the polled endpoints per endpoint and window of arrival time.
+
+    Returns ``endpoint, window_start, window_end, polls, timeouts`` (no status),
+    ``errors`` (status outside 2xx), ``decoded`` and one count per quarantine reason
+    (``no_body, bad_json, not_object, bad_value``).  Polls with a null endpoint count
+    under a null endpoint.
+    """
+    d = json_codec.decode(polls.select("endpoint", "fetched_at", "status", body), body, TRANSACTION)
+    reason = F.col(json_codec.REASON)
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return (
+        d.groupBy("endpoint", F.window("fetched_at", size).alias("_w"))
+        .agg(
+            F.count(F.lit(1)).alias("polls"),
+            count_if(F.col("status").isNull()).alias("timeouts"),
+            count_if(F.col("status").isNotNull() & ((F.col("status") < 200) | (F.col("status") > 299))).alias("errors"),
+            count_if(reason.isNull()).alias("decoded"),
+            *[count_if(reason == r).alias(r) for r in ("no_body", "bad_json", "not_object", "bad_value")],
+        )
+        .select("endpoint", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                "polls", "timeouts", "errors", "decoded", "no_body", "bad_json", "not_object", "bad_value")
+    )

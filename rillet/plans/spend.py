@@ -40,3 +40,9 @@ def watermark_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_report_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON body posted for each hourly spend row."""
     return spend.report_bodies(spend_report(spark, tables_dir))
+
+
+def poll_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per endpoint and hour of arrival: polls, timeouts, errors, decoded and quarantined."""
+    use_utc(spark)
+    return spend.poll_health(load(spark, tables_dir, "spend_polls"))

@@ -143,3 +143,23 @@ def test_encode_accounts_matches_rules(spark, odd):
         exp[r["account_id"]] = o
     got = {r.account_id: json.loads(r.body) for r in accounts.encode_json(spark, odd).collect()}
     assert got == exp
+
+
+def test_poll_health_matches_brute(spark, odd):
+    from collections import defaultdict
+
+    from rillet.plans import spend as plans
+
+    c = defaultdict(lambda: [0] * 8)
+    for p in brute.rows(odd, "spend_polls"):
+        k = (p["endpoint"], p["fetched_at"] - p["fetched_at"] % 3_600_000_000)
+        _, reason = brute.decode(p["body"])
+        row = c[k]
+        row[0] += 1
+        row[1] += p["status"] is None
+        row[2] += p["status"] is not None and not 200 <= p["status"] <= 299
+        row[3] += reason is None
+        for i, r in enumerate(("no_body", "bad_json", "not_object", "bad_value")):
+            row[4 + i] += reason == r
+    exp = [(e, s, s + 3_600_000_000, *v) for (e, s), v in c.items()]
+    assert brute.same(brute.collect(plans.poll_health(spark, odd)), exp)
