@@ -22,3 +22,22 @@ def append_table(df: DataFrame, path: str, batch_id: int | None = None) -> None:
         df.write.mode("append").parquet(path)
     else:
         df.write.mode("overwrite").parquet(f"{path}/{batch_id:010d}")
+
+
+def write_lines(df: DataFrame, line, path: str, prefix: str | None = None, checkpoint: str | None = None):
+    """Write one text line per row: ``line`` (a column or name), optionally as
+    ``prefix> line``.  A streaming ``df`` is started as a text file sink with ``checkpoint``
+    and the query is returned."""
+    from pyspark.sql import functions as F
+
+    text = F.col(line) if isinstance(line, str) else line
+    if prefix is not None:
+        text = F.concat(F.lit(prefix + "> "), text)
+    out = df.select(text.cast("string").alias("value"))
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming write needs a checkpoint folder")
+        return (out.writeStream.format("text").option("path", path).option("checkpointLocation", checkpoint)
+                .outputMode("append").start())
+    out.write.mode("overwrite").text(path)
+    return None

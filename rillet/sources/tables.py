@@ -7,6 +7,7 @@ selects the declared columns lets the Parquet scan prune everything else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINES = T.StructType(
@@ -114,3 +115,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, streaming:
 def load(spark: SparkSession, tables_dir: str, name: str, streaming: bool = False) -> DataFrame:
     """One of the known tables from a folder of ``<name>.parquet`` tables."""
     return read_table(spark, table_path(tables_dir, name), SCHEMAS[name], streaming)
+
+
+def read_lines(spark: SparkSession, path: str, streaming: bool = False, fmt: str = "parquet") -> DataFrame:
+    """Raw lines as ``line_id, arrival_ts, value``, from a table or from plain text files.
+
+    ``fmt="parquet"`` reads landed lines under the declared schema.  ``fmt="text"`` reads
+    newline-delimited files; a line's arrival time is its file's modification time and its
+    id is unique (increasing within a file, not across files).  Either way the result
+    works as a batch table or, with ``streaming=True``, as a replayable stream.
+    """
+    if fmt == "parquet":
+        return read_table(spark, path, LINES, streaming)
+    if fmt != "text":
+        raise ValueError("fmt must be 'parquet' or 'text'")
+    reader = spark.readStream if streaming else spark.read
+    raw = reader.format("text").load(path)
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("arrival_ts"),
+        F.col("value"),
+    )

@@ -67,3 +67,41 @@ def run_foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], check
         if q.exception() is not None:
             raise q.exception()
     return q
+
+
+CHECKPOINT_INTERVAL = "10 seconds"
+
+
+def with_arrival_time(df: DataFrame, column: str = "arrival_ts") -> DataFrame:
+    """Stamp each row with the processing time of its micro-batch (one instant per batch).
+
+    Prefer a time stamped at ingest when the source has one: rows of one batch share
+    this instant, so a START and an END in one batch would be 0 ms apart.
+    """
+    return df.withColumn(column, F.current_timestamp())
+
+
+def with_event_time(df: DataFrame, time: str, delay: str = "5 seconds") -> DataFrame:
+    """Make ``time`` an event-time column with a watermark ``delay`` behind the latest time.
+
+    A ``timestamp_ntz`` or string column is read as UTC first; windows whose end the
+    watermark has passed are closed, and their late rows dropped.
+    """
+    t = F.col(time)
+    dtype = df.schema[time].dataType
+    if isinstance(dtype, T.TimestampNTZType):
+        t = F.to_utc_timestamp(t.cast("timestamp"), F.current_timezone())
+    elif isinstance(dtype, T.StringType):
+        t = F.to_timestamp(F.concat(t, F.lit("Z")), "yyyy-MM-dd HH:mm:ss[.SSS]X")
+    return df.withColumn(time, t).withWatermark(time, delay)
+
+
+def start_checkpointed(df: DataFrame, path: str, checkpoint: str, interval: str = CHECKPOINT_INTERVAL,
+                       output_mode: str = "append", fmt: str = "parquet"):
+    """Start ``df`` into a file sink, one checkpointed micro-batch every ``interval``.
+
+    Each batch commits once to the sink and the checkpoint, so stopping the query (or
+    losing it) and starting it again on the same ``checkpoint`` resumes after the last
+    committed batch, without losing or repeating output.
+    """
+    return run_to_sink(df, path, checkpoint, output_mode, fmt, trigger={"processingTime": interval})

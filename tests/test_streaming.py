@@ -2,6 +2,8 @@ import datetime as dt
 import tempfile
 import time
 
+from pyspark.sql import functions as F
+
 from rillet.operators import sequences
 from rillet.sources.tables import LINES, PAYMENTS
 from rillet.streaming import streams
@@ -73,3 +75,47 @@ def test_upsert_table_keeps_latest_and_is_idempotent(spark):
     table.upsert(second, 1)
     table.upsert(second, 1)
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 11), (2, 20)]
+
+
+def test_read_lines_from_text_files(spark):
+    folder = tempfile.mkdtemp()
+    with open(f"{folder}/part.txt", "w", encoding="utf-8") as fh:
+        fh.write("a b\n\ncafé x\n")
+    from rillet.sources.tables import read_lines
+
+    got = read_lines(spark, folder, fmt="text").collect()
+    assert [r.value for r in got] == ["a b", "", "café x"]
+    assert all(r.arrival_ts is not None for r in got) and len({r.line_id for r in got}) == 3
+
+
+def test_write_lines_batch_and_stream(spark):
+    from rillet.sinks.files import write_lines
+
+    df = spark.createDataFrame([("a", 3)], "word string, count long")
+    out = tempfile.mkdtemp() + "/o"
+    write_lines(df, F.concat("word", F.lit(" : "), F.col("count").cast("string")), out, prefix="result")
+    assert [r.value for r in spark.read.text(out).collect()] == ["result> a : 3"]
+    src_dir = tempfile.mkdtemp()
+    land(spark, src_dir, LINES, [[(1, at(0), "x")]])
+    sink, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
+    q = write_lines(read_stream(spark, src_dir, LINES), "value", sink, checkpoint=ck)
+    q.processAllAvailable()
+    q.stop()
+    assert [r.value for r in spark.read.text(sink).collect()] == ["x"]
+
+
+def test_with_event_time_and_checkpointed_start(spark):
+    from rillet.streaming.runner import start_checkpointed, with_event_time
+
+    src_dir = tempfile.mkdtemp()
+    land(spark, src_dir, LINES, [[(1, at(0), "x"), (2, at(1), "y")]])
+    stream = with_event_time(read_stream(spark, src_dir, LINES), "arrival_ts", "5 seconds")
+    assert "EventTimeWatermark" in stream._jdf.queryExecution().logical().toString()
+    sink, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
+    q = start_checkpointed(stream, sink, ck, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    q = start_checkpointed(stream, sink, ck, interval="1 second")
+    q.processAllAvailable()
+    q.stop()
+    assert sorted(r.line_id for r in spark.read.parquet(sink).collect()) == [1, 2]
