@@ -56,6 +56,26 @@ def click_report_stream(lines: DataFrame, delay: str = "0 seconds") -> DataFrame
     return windows.click_report(lines.withWatermark("arrival_ts", delay))
 
 
+def clicks_without_filter(lines: DataFrame, time: str = "arrival_ts") -> DataFrame:
+    """``time, user_id, article_id`` of the lines with exactly two comma fields, dropping
+    the others by ``inline`` rather than a filter (safe in front of a watermark)."""
+    f = split_commas("value")
+    click = F.struct(F.get(f, 0).alias("user_id"), F.get(f, 1).alias("article_id"))
+    return lines.select(time, F.inline(F.filter(F.array(click), lambda _: F.size(f) == 2)))
+
+
+def session_counts_stream(lines: DataFrame, key: str = "article_id", gap: str = "10 seconds",
+                          delay: str = "0 seconds") -> DataFrame:
+    """Clicks per key and event-time session on a click-line stream; append mode emits a
+    session once the watermark has passed its end.  ``key, session_start, session_end, count``."""
+    clicks = clicks_without_filter(lines.withWatermark("arrival_ts", delay))
+    return (
+        clicks.groupBy(key, F.session_window("arrival_ts", gap).alias("_s"))
+        .agg(F.count(F.lit(1)).alias("count"))
+        .select(key, F.col("_s.start").alias("session_start"), F.col("_s.end").alias("session_end"), "count")
+    )
+
+
 # ---------------------------------------------------------------------- ordered per key
 
 def fraud_alerts_stream(payments: DataFrame, delay: str, small: float = sequences.FRAUD_SMALL,
@@ -220,7 +240,7 @@ def keyword_alert_batch(batch: DataFrame, batch_id: int, updates_table: str, out
 
 
 __all__ = [
-    "word_count_stream", "click_report_stream", "fraud_alerts_stream", "running_sum_stream", "durations_stream",
+    "word_count_stream", "click_report_stream", "clicks_without_filter", "session_counts_stream", "fraud_alerts_stream", "running_sum_stream", "durations_stream",
     "init_late_filter", "spend_late_filter_batch", "spend_report_from_staging", "spend_by_hour_stream",
     "UpsertTable", "keyword_stream_input", "keyword_alert_batch",
 ]
