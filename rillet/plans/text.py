@@ -60,3 +60,23 @@ JAVA_LINES_SQL = """
 SELECT line_id, value, 'java' AS keyword, '触发短句:' || value || ', 关键字：' || 'java' AS message
 FROM text_lines WHERE value IS NOT NULL AND contains(value, 'java')
 """
+
+TOKENS_SQL = r"""
+WITH stripped AS (
+  SELECT line_id, arrival_ts, value, regexp_replace(value, '[ \t\n\v\f\r]+$', '') AS t
+  FROM text_lines WHERE value IS NOT NULL),
+split AS (
+  SELECT line_id, arrival_ts,
+         CASE WHEN value = '' THEN [''] WHEN t = '' THEN CAST([] AS VARCHAR[])
+              ELSE regexp_split_to_array(t, '[ \t\n\v\f\r]') END AS f
+  FROM stripped)
+SELECT line_id, arrival_ts, CAST(generate_subscripts(f, 1) - 1 AS INTEGER) AS pos, unnest(f) AS word FROM split
+"""
+
+WORDS_SQL = "SELECT line_id, pos, word FROM (" + TOKENS_SQL + ")"
+
+WORD_COUNT_SQL = """
+SELECT to_timestamp((epoch_us(arrival_ts) // 5000000) * 5) AS window_start,
+       to_timestamp((epoch_us(arrival_ts) // 5000000) * 5 + 5) AS window_end, word, count(*) AS count
+FROM (""" + TOKENS_SQL + """) GROUP BY ALL
+"""
