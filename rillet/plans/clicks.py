@@ -121,3 +121,25 @@ SELECT article_id, to_timestamp((epoch_us(arrival_ts) // 5000000) * 5) AS window
        to_timestamp((epoch_us(arrival_ts) // 5000000) * 5 + 5) AS window_end, count(*) AS count
 FROM clicks GROUP BY ALL
 """
+
+
+def _sessions_sql(key: str | None) -> str:
+    part = f"PARTITION BY {key} " if key else ""
+    cols = f"{key}, " if key else ""
+    return f"""
+WITH clicks AS ({CLICKS_SQL}),
+gaps AS (
+  SELECT {cols}arrival_ts,
+         CASE WHEN lag(arrival_ts) OVER w IS NULL OR arrival_ts - lag(arrival_ts) OVER w > INTERVAL 10 SECOND
+              THEN 1 ELSE 0 END AS starts
+  FROM clicks WINDOW w AS ({part}ORDER BY arrival_ts)),
+islands AS (
+  SELECT *, sum(starts) OVER ({part}ORDER BY arrival_ts ROWS UNBOUNDED PRECEDING) AS island FROM gaps)
+SELECT {cols}min(arrival_ts) AS session_start, max(arrival_ts) + INTERVAL 10 SECOND AS session_end, count(*) AS count
+FROM islands GROUP BY {cols}island
+"""
+
+
+SESSIONS_PER_ARTICLE_SQL = _sessions_sql("article_id")
+SESSIONS_PER_USER_SQL = _sessions_sql("user_id")
+SESSIONS_SQL = _sessions_sql(None)
