@@ -143,3 +143,12 @@ FROM islands GROUP BY {cols}island
 SESSIONS_PER_ARTICLE_SQL = _sessions_sql("article_id")
 SESSIONS_PER_USER_SQL = _sessions_sql("user_id")
 SESSIONS_SQL = _sessions_sql(None)
+
+COMMA_FIELDS_SQL = """
+WITH stripped AS (
+  SELECT line_id, value, regexp_replace(value, ',+$', '') AS s FROM click_lines WHERE value IS NOT NULL),
+fields AS (
+  SELECT line_id, CASE WHEN value = '' THEN [''] WHEN s = '' THEN CAST([] AS VARCHAR[]) ELSE string_split(s, ',') END AS f
+  FROM stripped)
+SELECT line_id, f AS fields, CAST(len(f) AS INTEGER) AS n_fields FROM fields
+"""

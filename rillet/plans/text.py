@@ -80,3 +80,16 @@ SELECT to_timestamp((epoch_us(arrival_ts) // 5000000) * 5) AS window_start,
        to_timestamp((epoch_us(arrival_ts) // 5000000) * 5 + 5) AS window_end, word, count(*) AS count
 FROM (""" + TOKENS_SQL + """) GROUP BY ALL
 """
+
+FORBIDDEN_TOKEN_LINES_SQL = r"""
+WITH stripped AS (
+  SELECT line_id, arrival_ts, value, regexp_replace(value, '[ \t\n\v\f\r]+$', '') AS t
+  FROM text_lines WHERE value IS NOT NULL),
+split AS (
+  SELECT line_id, arrival_ts, value,
+         CASE WHEN value = '' THEN [''] WHEN t = '' THEN CAST([] AS VARCHAR[])
+              ELSE regexp_split_to_array(t, '[ \t\n\v\f\r]') END AS f
+  FROM stripped)
+SELECT line_id, arrival_ts, value, list_filter(f, lambda x: lower(x) = 'gg')[1] AS token
+FROM split WHERE len(list_filter(f, lambda x: lower(x) = 'gg')) > 0
+"""
