@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -31,14 +30,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return _FALLBACK_ROOT
 
 
-def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path below the checkpoint root, for one run of ``name``."""
-    path = f"{checkpoint_root(spark)}/rillet/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+def fresh_name(name: str) -> str:
+    """``name`` with a random ending, for a folder that no other run uses."""
+    return f"{name}-{uuid.uuid4().hex[:12]}"
+
+
+def make_dir(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` on whatever file system its address names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
     return path
 
 
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new, empty folder below the checkpoint root, for one run of ``name``."""
+    return make_dir(spark, f"{checkpoint_root(spark)}/rillet/{fresh_name(name)}")
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, so shown and written times are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
