@@ -35,7 +35,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     others = [f"carry_{name}" for name in extra]
 
     keyed = saved(rows.drop("whole"), "text-keys")
-    lengths = keyed.groupBy("bytes").count().filter("count > 1").select("bytes")
+    lengths = saved(keyed.groupBy("bytes").count().filter("count > 1").select("bytes"), "shared-lengths")
     likely = saved(keyed.join(lengths, "bytes", "left_semi").groupBy("bytes", "prefix").count()
                    .filter("count > 1").select("bytes", "prefix"), "likely-copies")
 
