@@ -33,7 +33,8 @@ class Words(NamedTuple):
     last: np.ndarray
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20,
+           most_rows: int = 10_000) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
@@ -42,7 +43,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = 4 << 20)
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
+            stop = max(start + 1, min(start + most_rows, int(np.searchsorted(ends, before + size, side="right"))))
             yield batch.slice(start, stop - start)
             start = stop
 
