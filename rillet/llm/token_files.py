@@ -23,24 +23,26 @@ from tokenizers import Tokenizer
 
 from rillet.llm.frame_of_reference import pack, unpack
 from rillet.llm.tables import read, with_python
-from rillet.llm.words import SPACES, coded, ragged, slices, split, text_bytes
+from rillet.llm.words import LOWER, SPACES, coded, ragged, slices, split, text_bytes
 from rillet.session import checkpoint_root, fresh_name
 
 LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 STOP = np.zeros(256, dtype=bool)
 STOP[[ord("."), ord(",")]] = True
+#: First bytes of the Latin letters from U+00C0 to U+024F, and the second bytes of the signs among them.
+LATIN_FIRST, LATIN_SIGNS = (0xC3, 0xC9), (0x97, 0xB7)
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, each distinct word once.
+    """Encodes texts with a tokenizer that ignores case and white space, each distinct word once.
 
-    Such a tokenizer never joins characters across white space, nor across the border of an
-    ASCII letter and a full stop or comma, so a text's ids are those of its pieces in order.
-    The ids of up to ``most_words`` pieces are kept between batches.
+    Such a tokenizer never joins characters across white space, nor across the border of a
+    letter and a full stop or comma, so a text's ids are those of its pieces in order.  The
+    ids of up to ``most_words`` pieces are kept between batches.
     """
 
-    def __init__(self, definition: bytes, most_words: int = 400_000):
+    def __init__(self, definition: bytes, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.most_words = most_words
@@ -61,8 +63,13 @@ class WordEncoder:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where each text ends."""
         data, offsets = text_bytes(texts)
-        cut = np.zeros(len(data), dtype=bool)
-        cut[1:] = LETTER[data[:-1]] & STOP[data[1:]] | STOP[data[:-1]] & LETTER[data[1:]]
+        letter, stop, cut = LETTER[data], STOP[data], np.zeros(len(data), dtype=bool)
+        cut[1:] = stop[:-1] & letter[1:]
+        letter[1:] |= (data[:-1] >= LATIN_FIRST[0]) & (data[:-1] <= LATIN_FIRST[1]) & ~np.isin(data[1:], LATIN_SIGNS)
+        cut[1:] |= letter[:-1] & stop[1:]
+        # A mark after a capital may combine with the small letter only, so such capitals stay.
+        plain = np.append(data[1:] < 0x80, True)[:len(data)]
+        data = np.where(plain, LOWER[data], data)
         words = split(data, offsets, SPACES, cut)
         codes, distinct = coded(words.values)
         each = self._ids(distinct.to_pylist())
