@@ -103,7 +103,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes.append(len(own))
             nodes.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
         yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.binary()),
+            "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.binary()),
             "signature": pa.array([row.tobytes() for row in signatures(hashes, bounds)], pa.binary())})
 
 
@@ -140,16 +140,16 @@ def linked_pairs(sets: list[np.ndarray], marks: np.ndarray, block: np.ndarray, p
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75,
                     miss: float = 1e-6, block_shingles: int = 4_000_000) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
+    """``doc_id, n_shingles, component_id, kept, text_hash`` for each row of ``docs``.
 
     Texts are linked if ``percent`` or more of the shingles of either are in both.  A row's
     component is the smallest id reachable over links; that row is ``kept``.  Null texts and
     texts without words have no shingles and are linked with nothing.  Rows that repeat an id
     are judged by their own texts; other columns are ignored; an empty table stays empty.
     """
-    rows = with_python(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    rows = with_python(docs).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    sketched = saved(rows.mapInArrow(_sketch, f"doc_id {id_type}, n_shingles long, node binary, signature binary"), "sketches")
+    sketched = saved(rows.mapInArrow(_sketch, f"doc_id {id_type}, text_hash long, n_shingles long, node binary, signature binary"), "sketches")
     nodes = saved(sketched.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "nodes")
 
@@ -195,9 +195,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     linked = roots.join(firsts, "root").select("node", "component_id")
     named = saved(nodes.select("node", "doc_id").join(linked, "node", "left").select(
         "node", F.coalesce("component_id", "doc_id").alias("component_id")), "node-components")
-    return sketched.select("doc_id", "n_shingles", "node").join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return sketched.select("doc_id", "text_hash", "n_shingles", "node").join(named, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.coalesce("component_id", "doc_id")).alias("kept"), "text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``docs`` with one document of each component, all columns kept; see :func:`near_duplicates`."""
+    dropped = saved(near_duplicates(docs, doc_id, text, **options).filter(~F.col("kept")).select(
+        F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")), "near-duplicates")
+    return docs.join(dropped, F.col(doc_id).eqNullSafe(F.col("dropped_id")) & (
+        F.xxhash64(text) == F.col("dropped_hash")), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from rillet.llm.tables import labelled_sample, read, saved, with_python
 from rillet.llm.words import LOWER, SPACES, coded, slices, split, text_bytes
 
 BUCKETS = 10_000
+#: With so many occurrences expected, half of a bucket's log ratio counts.
+RELIABLE = 20
 
 #: Letters by case and digits stand for their kind, other ASCII characters for themselves.
 KIND = np.arange(256, dtype=np.uint8)
@@ -86,6 +88,9 @@ def importance_weights(docs: DataFrame, target: DataFrame, text: str = "text", w
     """
     wanted, raw = _bucket_counts(target, text), _bucket_counts(docs, text)
     ratio = np.log((wanted + 1) / (wanted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+    # Buckets too rare to compare the two models count for little.
+    expected = raw * wanted.sum() / max(1, raw.sum())
+    ratio *= expected / (expected + RELIABLE)
     shared = docs.sparkSession.sparkContext.broadcast(ratio if wanted.any() else np.zeros(BUCKETS))
     out = with_python(docs).withColumn(weight, F.lit(0.0))
 
@@ -122,20 +127,35 @@ def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000) -> floa
         rows = rows.filter(place == bin_number)
 
 
+def _weighed(docs: DataFrame, target: DataFrame, k: int | None, least_log_weight: float, doc_id: str, text: str,
+             seed: int) -> tuple[DataFrame, float]:
+    """``docs`` with ``doc_id``, ``log_weight`` and the noisy ``key``, in a struct beside ``row``, and the k-th largest key."""
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.struct("*").alias("row"))
+    weighted = importance_weights(rows, target.select(F.col(text).alias("text"))).withColumn(
+        "key", F.col("log_weight") + F.coalesce(gumbel("doc_id", seed), F.lit(0.0)))
+    keys = saved(weighted.select("log_weight", "key"), "importance")
+    k = keys.filter(F.col("log_weight") >= least_log_weight).count() if k is None else min(k, keys.count())
+    return weighted, kth_largest(keys, "key", k) if k else float("inf")
+
+
 def resample(docs: DataFrame, target: DataFrame, k: int | None = None, least_log_weight: float = -10.0,
              doc_id: str = "doc_id", text: str = "text", seed: int = 1) -> DataFrame:
     """``doc_id, log_weight, kept`` for each row: ``k`` rows drawn without replacement by importance.
 
     By default ``k`` is the number of rows whose log weight is not below ``least_log_weight``:
-    a little under 0, where short texts of either kind lie, so that few wanted ones go.  Rows that repeat an id draw the same noise, so rows equal in id and text
-    stay or go together.  An empty table gives an empty result.
+    a little under 0, where short texts of either kind lie, so that few wanted ones go.  Rows
+    that repeat an id draw the same noise, so rows equal in id and text stay or go together;
+    rows without an id draw none.  An empty table gives an empty result.
     """
-    weighted = saved(importance_weights(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), target
-                                        .select(F.col(text).alias("text"))).select("doc_id", "log_weight"), "importance")
-    keyed = weighted.withColumn("key", F.col("log_weight") + gumbel("doc_id", seed))
-    k = weighted.filter(F.col("log_weight") >= least_log_weight).count() if k is None else min(k, weighted.count())
-    least = kth_largest(keyed, "key", k) if k else float("inf")
-    return keyed.select("doc_id", "log_weight", (F.col("key") >= least).alias("kept"))
+    weighted, least = _weighed(docs.select(doc_id, text), target, k, least_log_weight, doc_id, text, seed)
+    return weighted.select("doc_id", "log_weight", (F.col("key") >= least).alias("kept"))
+
+
+def drawn_rows(docs: DataFrame, target: DataFrame, k: int | None = None, least_log_weight: float = -10.0,
+               doc_id: str = "doc_id", text: str = "text", seed: int = 1) -> DataFrame:
+    """The drawn rows of ``docs`` with all their columns; see :func:`resample`."""
+    weighted, least = _weighed(docs, target, k, least_log_weight, doc_id, text, seed)
+    return weighted.filter(F.col("key") >= least).select("row.*")
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str, labelled_rows: int = 20_000) -> DataFrame:
