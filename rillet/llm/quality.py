@@ -87,10 +87,10 @@ def importance_weights(docs: DataFrame, target: DataFrame, text: str = "text", w
     none, weighs 0.  An existing column of this name is replaced.
     """
     wanted, raw = _bucket_counts(target, text), _bucket_counts(docs, text)
-    ratio = np.log((wanted + 1) / (wanted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
-    # Buckets too rare to compare the two models count for little.
+    # What the raw model expects to see among as many n-grams as the target has.
     expected = raw * wanted.sum() / max(1, raw.sum())
-    ratio *= expected / (expected + RELIABLE)
+    # Buckets too rare to compare the two models count for little.
+    ratio = np.log((wanted + 1) / (expected + 1)) * expected / (expected + RELIABLE)
     shared = docs.sparkSession.sparkContext.broadcast(ratio if wanted.any() else np.zeros(BUCKETS))
     out = with_python(docs).withColumn(weight, F.lit(0.0))
 
