@@ -19,9 +19,9 @@ from rillet.functions.time import utc_text
 _INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of 1 to 9 digits, nothing else.
-_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,9}))?$"
+_TIME_PATTERN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.([0-9]{1,9}))?\z"
 # A whole number, optionally signed, with surrounding blanks.
-_INTEGER_TEXT = r"^[ \t]*([+-]?[0-9]+)[ \t]*$"
+_INTEGER_TEXT = r"^[ \t]*([+-]?[0-9]+)[ \t]*\z"
 
 
 def _bigint_from(field: Column, kind: Column, text: Column) -> Column:
@@ -74,11 +74,13 @@ def decode(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
         if type(f.dataType) not in _CONVERTERS:
             raise TypeError(f"decoding {f.dataType.simpleString()} fields is not supported")
     t = F.col(text)
-    parsed = df.select("*", F.try_parse_json(t).alias(PARSED),
+    # The parser stops after one value, so the text is read as the first element of an array
+    # with a closing 0: anything after the object then breaks the array or moves the 0.
+    parsed = df.select("*", F.try_parse_json(F.concat(F.lit("["), t, F.lit(",0]"))).alias(PARSED),
                        F.regexp_like(t, F.lit(r"^[ \t\n\r]*\{")).alias("_is_object"))
     fields = parsed.select(
         "*",
-        *[F.try_variant_get(F.col(PARSED), f"$.{f.name}", "variant").alias(f"_v_{f.name}") for f in schema.fields],
+        *[F.try_variant_get(F.col(PARSED), f"$[0].{f.name}", "variant").alias(f"_v_{f.name}") for f in schema.fields],
     )
     kinds = fields.select(
         "*",
@@ -94,9 +96,11 @@ def decode(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
     for f in schema.fields:
         v = F.col(f"_v_{f.name}")
         fine = fine & (v.isNull() | F.is_variant_null(v) | F.col(f"_x_{f.name}").isNotNull())
+    alone = F.coalesce(F.try_variant_get(F.col(PARSED), "$[1]", "string") == "0", F.lit(False)) & F.try_variant_get(
+        F.col(PARSED), "$[2]", "variant").isNull()
     reason = (
         F.when(t.isNull() | (t == ""), F.lit("no_body"))
-        .when(F.col(PARSED).isNull(), F.lit("bad_json"))
+        .when(F.col(PARSED).isNull() | ~alone, F.lit("bad_json"))
         .when(~F.col("_is_object"), F.lit("not_object"))
         .when(~fine, F.lit("bad_value"))
     )

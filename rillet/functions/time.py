@@ -27,29 +27,26 @@ def floor_hour(ts: str | Column) -> Column:
     return floor_to(ts, MICROS_PER_HOUR)
 
 
+_UNITS = {
+    1: ("us", "microsecond", "microseconds"),
+    1_000: ("ms", "millisecond", "milliseconds"),
+    1_000_000: ("s", "sec", "secs", "second", "seconds"),
+    60_000_000: ("m", "min", "mins", "minute", "minutes"),
+    MICROS_PER_HOUR: ("h", "hour", "hours"),
+    24 * MICROS_PER_HOUR: ("d", "day", "days"),
+    7 * 24 * MICROS_PER_HOUR: ("w", "week", "weeks"),
+}
+MICROS_PER_UNIT = {name: micros for micros, names in _UNITS.items() for name in names}
+
+
 def duration_micros(text: str) -> int:
     """Microseconds of a duration such as ``'5 seconds'``, ``'1 hour'`` or ``'250 ms'``."""
     parts = text.strip().split()
     if len(parts) != 2:
         raise ValueError(f"duration must look like '<n> <unit>': {text!r}")
-    n = float(parts[0])
-    unit = parts[1].lower().rstrip("s") or "s"
-    scale = {
-        "microsecond": 1,
-        "u": 1,
-        "millisecond": 1_000,
-        "m": 1_000,
-        "second": 1_000_000,
-        "sec": 1_000_000,
-        "minute": 60_000_000,
-        "min": 60_000_000,
-        "hour": MICROS_PER_HOUR,
-        "day": 24 * MICROS_PER_HOUR,
-        "week": 7 * 24 * MICROS_PER_HOUR,
-    }
-    if unit not in scale:
+    if parts[1].lower() not in MICROS_PER_UNIT:
         raise ValueError(f"unknown duration unit in {text!r}")
-    return int(round(n * scale[unit]))
+    return int(round(float(parts[0]) * MICROS_PER_UNIT[parts[1].lower()]))
 
 
 def utc_text(ts: str | Column, with_fraction: bool = False) -> Column:

@@ -2,8 +2,8 @@
 
 A window partitioned by key puts all rows of a key into one task, so one account holding a
 third of the data would run in a single task.  These helpers split only the *hot* keys
-(those holding more than ``rows_per_bucket`` rows) into event-time buckets, run the window
-inside each ``(key, bucket)``, and repair the bucket boundaries from a small per-bucket
+(those holding more than ``rows_per_bucket`` rows) into event-time buckets of about equally
+many rows, run the window inside each ``(key, bucket)``, and repair the bucket boundaries from a small per-bucket
 summary:
 
 * running totals add the sum of all earlier buckets of the key;
@@ -32,12 +32,14 @@ DEFAULT_ROWS_PER_BUCKET = 200_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 
 BUCKET = "_bucket"
-WIDTH = "_width_us"
+CUTS = "_cuts"
+#: Most buckets of one key, and how many of its cuts one step of the search skips.
+MOST_BUCKETS, STRIDE = 1024, 32
 
 
 @dataclass(frozen=True)
 class Bucketed:
-    df: DataFrame  # input plus BUCKET (and WIDTH: null for keys that are not split)
+    df: DataFrame  # input plus BUCKET (and CUTS, the bucket borders: null for keys that are not split)
     split: bool  # whether any key was split
 
 
@@ -54,36 +56,41 @@ def with_buckets(df: DataFrame, keys: list[str], time: str,
     """Add an event-time bucket that splits each hot key into pieces of about
     ``rows_per_bucket`` rows; keys that are not hot get bucket 0.
 
-    Runs one small aggregation job to size the buckets.
+    The borders are quantiles of the key's own times, so neither a burst nor a stray date
+    fills one bucket; rows of one instant stay together.  Null times count as earliest.
+    Runs one small aggregation job to find the hot keys, and one more if there are any.
     """
     t_us = _as_long(df, time)
-    per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t_us).alias("_lo"), F.max(t_us).alias("_hi")
-    )
-    summary = per_key.agg(
-        F.sum("_n").alias("rows"), F.max("_n").alias("hottest"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")
-    ).first()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    summary = per_key.agg(F.sum("_n").alias("rows"), F.max("_n").alias("hottest")).first()
     total = int(summary["rows"] or 0)
     hottest = int(summary["hottest"] or 0)
     threshold = max(int(rows_per_bucket), math.ceil(total / max_hot_keys))
     if hottest <= threshold:
-        return Bucketed(df.withColumn(BUCKET, F.lit(0).cast("long")).withColumn(WIDTH, F.lit(None).cast("long")), False)
+        return Bucketed(df.withColumn(BUCKET, F.lit(0).cast("long")).withColumn(
+            CUTS, F.lit(None).cast("array<bigint>")), False)
+    parts = min(MOST_BUCKETS, math.ceil(hottest / threshold))
+    quantiles = F.percentile_approx(t_us, [i / parts for i in range(1, parts)], 100 * parts)
     if keys:
         # At most total / threshold <= max_hot_keys keys pass this filter.
-        widths = per_key.filter(F.col("_n") > threshold).select(
-            *keys,
-            F.greatest(F.lit(1), F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(threshold) / F.col("_n")))
-            .cast("long")
-            .alias(WIDTH),
-        )
-        joined = df.join(F.broadcast(widths), keys, "left")
+        hot = F.broadcast(per_key.filter(F.col("_n") > threshold).select(*keys, "_n"))
+        # Less hot keys keep every n-th border only.
+        every = F.greatest(F.lit(1), F.floor(F.lit(parts) * threshold / F.first("_n")))
+        cuts = df.join(hot, keys).groupBy(*keys).agg(quantiles.alias("_q"), every.alias("_every")).select(
+            *keys, F.array_distinct(F.filter("_q", lambda _, i: (i + 1) % F.col("_every") == 0)).alias(CUTS))
+        joined = df.join(F.broadcast(cuts), keys, "left")
     else:
-        width = max(1, math.ceil((int(summary["hi"]) - int(summary["lo"]) + 1) * threshold / total))
-        joined = df.withColumn(WIDTH, F.lit(width).cast("long"))
-    bucket = F.when(F.col(WIDTH).isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor(t_us / F.col(WIDTH)).cast("long")
-    )
-    return Bucketed(joined.withColumn(BUCKET, bucket), True)
+        found = df.agg(quantiles).first()[0] or []
+        joined = df.withColumn(CUTS, F.lit(sorted(set(found))).cast("array<bigint>"))
+    return Bucketed(joined.withColumn(BUCKET, F.coalesce(_borders_passed(F.col(CUTS), t_us), F.lit(0)).cast("long")), True)
+
+
+def _borders_passed(cuts: Column, t_us: Column) -> Column:
+    """How many of the ascending ``cuts`` are at or before a time, looking at every 32nd first."""
+    passed = lambda some: F.size(F.filter(some, lambda c: c <= t_us))
+    coarse = F.filter(cuts, lambda _, i: (i + 1) % STRIDE == 0)
+    skipped = passed(coarse) * STRIDE
+    return F.when(cuts.isNotNull(), skipped + passed(F.slice(cuts, skipped + 1, F.lit(STRIDE))))
 
 
 def _order_cols(order_by: list[str]) -> list[Column]:
@@ -105,14 +112,14 @@ def running_total(df: DataFrame, keys: list[str], order_by: list[str], value: st
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.df.withColumn("_local", F.sum(value).over(w))
     if not b.split:
-        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, WIDTH)
-    totals = b.df.filter(F.col(WIDTH).isNotNull()).groupBy(*keys, BUCKET).agg(F.sum(value).alias("_bt"))
+        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, CUTS)
+    totals = b.df.filter(F.col(CUTS).isNotNull()).groupBy(*keys, BUCKET).agg(F.sum(value).alias("_bt"))
     before = _per_key(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, BUCKET, F.sum("_bt").over(before).alias("_carry"))
     return (
         local.join(carry, [*keys, BUCKET], "left")
         .withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0)))
-        .drop("_local", "_carry", BUCKET, WIDTH)
+        .drop("_local", "_carry", BUCKET, CUTS)
     )
 
 
@@ -125,14 +132,14 @@ def running_max_before(df: DataFrame, order_by: list[str], value: str, out: str,
          .rowsBetween(Window.unboundedPreceding, -1))
     local = b.df.withColumn("_local", F.max(value).over(w))
     if not b.split:
-        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, WIDTH)
+        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, CUTS)
     tops = b.df.groupBy(BUCKET).agg(F.max(value).alias("_bm"))
     before = _per_key([]).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select(BUCKET, F.max("_bm").over(before).alias("_carry"))
     return (
         local.join(carry, [BUCKET], "left")
         .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
-        .drop("_local", "_carry", BUCKET, WIDTH)
+        .drop("_local", "_carry", BUCKET, CUTS)
     )
 
 
@@ -151,16 +158,16 @@ def with_previous(df: DataFrame, keys: list[str], order_by: list[str], cols: lis
         F.lag(F.lit(True)).over(w).isNull().alias("_first"),
     )
     if not b.split:
-        return local.drop("_first", BUCKET, WIDTH)
+        return local.drop("_first", BUCKET, CUTS)
     fields = list(dict.fromkeys([*order_by, *cols]))
-    last = (b.df.filter(F.col(WIDTH).isNotNull()).groupBy(*keys, BUCKET)
+    last = (b.df.filter(F.col(CUTS).isNotNull()).groupBy(*keys, BUCKET)
             .agg(F.max(F.struct(*fields)).alias("_last")))
     carry = last.select(
         *keys, BUCKET, F.lag("_last").over(_per_key(keys).orderBy(BUCKET)).alias("_carry")
     )
     joined = local.join(carry, [*keys, BUCKET], "left")
     return joined.select(
-        *[c for c in local.columns if c not in {"_first", BUCKET, WIDTH, *[prefix + x for x in cols]}],
+        *[c for c in local.columns if c not in {"_first", BUCKET, CUTS, *[prefix + x for x in cols]}],
         *[F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in cols],
     )
 
@@ -176,19 +183,18 @@ def sessions(df: DataFrame, keys: list[str], time: str, gap: str,
     gap_us = duration_micros(gap)
     b = with_buckets(df, keys, time, rows_per_bucket)
     s = (
-        b.df.groupBy(*keys, BUCKET, WIDTH, F.session_window(time, gap).alias("_s"))
+        b.df.groupBy(*keys, BUCKET, CUTS, F.session_window(time, gap).alias("_s"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .select(*keys, BUCKET, WIDTH, F.col("_s.start").alias("session_start"),
+        .select(*keys, BUCKET, CUTS, F.col("_s.start").alias("session_start"),
                 F.col("_s.end").alias("session_end"), "count")
     )
     out_cols = [*keys, "session_start", "session_end", "count"]
     if not b.split:
         return s.select(*out_cols)
-    lo = F.col(BUCKET) * F.col(WIDTH)
-    hi = lo + F.col(WIDTH)
-    touches = F.col(WIDTH).isNotNull() & (
-        (F.unix_micros("session_start") < lo + F.lit(gap_us)) | (F.unix_micros("session_end") >= hi)
-    )
+    lo = F.get(F.col(CUTS), (F.col(BUCKET) - 1).cast("int"))
+    hi = F.get(F.col(CUTS), F.col(BUCKET).cast("int"))
+    touches = F.coalesce(F.unix_micros("session_start") < lo + F.lit(gap_us), F.lit(False)) | F.coalesce(
+        F.unix_micros("session_end") >= hi, F.lit(False))
     # A filter on the session window alone would be pushed below the session merge, and
     # would then drop single rows before they are merged; tying it to the count keeps it
     # above the aggregate.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import glob
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +76,7 @@ def http_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     polls = table_path(tables_dir, "spend_polls")
     endpoints = [r.endpoint for r in load(spark, tables_dir, "spend_polls").select("endpoint").distinct().collect()]
     sink, ck = fresh_dir(spark, "http-source-out"), fresh_dir(spark, "http-source-ck")
-    raw = (spark.readStream.format("http").option("urls", ",".join(sorted(endpoints)))
+    raw = (spark.readStream.format("http").option("urls", json.dumps(sorted(endpoints)))
            .option("transport", f"recorded:{polls}").load())
     decoded = spend_ops.decode_transactions(raw, keep=("endpoint", "poll", "fetched_at", "status"))
     run_to_sink(decoded, sink, ck)
@@ -93,8 +93,4 @@ def http_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     capture = fresh_dir(spark, "http-sink-capture")
     bodies.write.format("http").mode("append").option("url", "receiver.example.test/report").option(
         "transport", f"capture:{capture}").save()
-    files = glob.glob(f"{capture}/*.jsonl")
-    schema = "url string, body string"
-    if not files:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).json(f"{capture}/*.jsonl")
+    return spark.read.schema("url string, body string").json(capture)

@@ -8,14 +8,14 @@ restarting on the same checkpoint folders resumes where the last committed batch
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import json_codec
 from rillet.operators import keywords, windows
 from rillet.plans.connectors import REPORT_SINK
+from rillet.session import make_dir
+from rillet.sinks.files import append_table
 from rillet.sources import http
 from rillet.sources.declared import SinkTable, declare_sink
 from rillet.sources.tables import LINES, PAYMENTS, SPEND_POLLS
@@ -24,7 +24,6 @@ from rillet.streaming.replay import read_stream
 from rillet.streaming.runner import run_foreach_batch, run_to_sink
 
 CHECKPOINT_INTERVAL = {"processingTime": "10 seconds"}
-STAGED = "poll_id long, fetched_at timestamp, account_id long, amount long, transaction_time timestamp"
 
 
 def _trigger(continuous: bool):
@@ -39,16 +38,18 @@ def fraud_alert_job(spark: SparkSession, source_dir: str, table: str, checkpoint
 
 
 def checkpointed_word_count_job(spark: SparkSession, source_dir: str, counts_dir: str, quarantine_dir: str,
-                                checkpoint: str, forbidden: str = "gg", continuous: bool = False):
+                                checkpoint: str, forbidden: str = "gg", continuous: bool = False,
+                                delay: str = "0 seconds"):
     """Word counts per 5-second window that skip lines holding the forbidden token.
 
     Two queries over one source: the quarantined lines (with their line_id) and the
     window counts of all other lines, each with its own checkpoint below ``checkpoint``.
+    ``delay`` is how far the times of lines that land together may overlap those before.
     """
     src = read_stream(spark, source_dir, LINES)
     bad = keywords.guard_tokens(src, forbidden=forbidden)
     q1 = run_to_sink(bad, quarantine_dir, f"{checkpoint}/quarantine", trigger=_trigger(continuous))
-    good = keywords.without_forbidden(src.withWatermark("arrival_ts", "0 seconds"), forbidden=forbidden)
+    good = keywords.without_forbidden(src.withWatermark("arrival_ts", delay), forbidden=forbidden)
     q2 = run_to_sink(windows.word_count(good), counts_dir, f"{checkpoint}/counts", trigger=_trigger(continuous))
     return q1, q2
 
@@ -60,28 +61,25 @@ def spend_report_job(spark: SparkSession, source_dir: str, work_dir: str, receiv
     Stage one drops undecodable bodies and late rows (per-row 5-second watermark, see
     ``streams.spend_late_filter_batch``); stage two sums per account and event-time hour
     under a declared 5-second watermark, appends each closed hour to the sink table
-    ``spend_report`` (key ``account_id, log_ts``, not enforced) and posts it to
-    ``receiver``.  Returns the sink table's name.
+    ``spend_report`` (key ``account_id, log_ts``, not enforced; a repeated batch replaces
+    its own rows) and posts it to ``receiver``.  Returns the sink table's name.
     """
     staging, carry = f"{work_dir}/staging", f"{work_dir}/carry"
-    streams.init_late_filter(spark, carry)
-    report_dir = f"{work_dir}/report"
-    if "://" not in report_dir:
-        os.makedirs(report_dir, exist_ok=True)
-    sink = declare_sink(spark, SinkTable("spend_report", REPORT_SINK, report_dir, ("account_id", "log_ts")))
+    report_dir = make_dir(spark, f"{work_dir}/report")
+    sink = declare_sink(spark, SinkTable("spend_report", REPORT_SINK, report_dir, ("account_id", "log_ts"), by_batch=True))
     http.register(spark)
     polls = read_stream(spark, source_dir, SPEND_POLLS)
     run_foreach_batch(polls, lambda b, i: streams.spend_late_filter_batch(b, i, staging, carry),
                       f"{work_dir}/ck-decode", trigger=_trigger(continuous))
-    staged = spark.readStream.schema(STAGED).option("maxFilesPerTrigger", 1).parquet(f"{staging}/*")
-    report = streams.spend_report_from_staging(staged)
+    report = streams.spend_report_from_staging(streams.read_staged(spark, staging))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Filtered here, per batch: on the stream the filter would reach below the
         # watermark and drop the end-of-input punctuation.
         batch = batch.filter(F.col("account_id").isNotNull()).persist()
         try:
-            batch.write.insertInto(sink.name)
+            append_table(batch.select(*REPORT_SINK.fieldNames()), report_dir, batch_id)
+            spark.catalog.refreshTable(sink.name)
             bodies = batch.select(json_codec.encode(batch, ["account_id", "log_ts", "amount"]).alias("body"))
             bodies.write.format("http").mode("append").option("url", receiver).option("transport", transport).save()
         finally:

@@ -47,6 +47,18 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return make_dir(spark, f"{checkpoint_root(spark)}/rillet/{fresh_name(name)}")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def publish_dir(spark: SparkSession, written: str, target: str) -> None:
+    """Give the folder ``written`` its final name in one step, so readers see all of it or nothing."""
+    source, dest = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (written, target))
+    if not source.getFileSystem(spark._jsc.hadoopConfiguration()).rename(source, dest):
+        raise OSError(f"{written} could not be renamed to {target}")
+
+
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC, so shown and written times are UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -44,6 +44,7 @@ class SinkTable:
     schema: T.StructType
     path: str
     primary_key: tuple[str, ...] = ()
+    by_batch: bool = False  # rows lie in one folder per micro-batch below ``path``
 
 
 def declare_sink(spark: SparkSession, sink: SinkTable) -> SinkTable:
@@ -54,7 +55,8 @@ def declare_sink(spark: SparkSession, sink: SinkTable) -> SinkTable:
     not enforced.
     """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in sink.schema.fields)
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sink.name} ({cols}) USING parquet OPTIONS (path '{sink.path}')")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sink.name} ({cols}) USING parquet OPTIONS (path '{sink.path}', "
+              f"recursiveFileLookup '{str(sink.by_batch).lower()}')")
     return sink
 
 

@@ -2,8 +2,8 @@
 
 Reading (``spark.read.format("http")`` / ``spark.readStream.format("http")``) gives one raw
 response per poll: ``endpoint, poll, fetched_at, status, body``.  Each endpoint is one
-input partition, so many endpoints are polled in parallel; a poll that times out or fails
-gives no row and polling goes on.  Decode the bodies with
+input partition, so many endpoints are polled in parallel over one connection each; a poll
+that times out, fails or is not answered with a 2xx status gives no row and polling goes on.  Decode the bodies with
 ``rillet.operators.spend.decode_transactions`` (or ``rillet.functions.json_codec``).  As a
 stream, every micro-batch polls each endpoint ``polls_per_batch`` times; polls cannot be
 replayed, so delivery is best-effort — land responses in files for exactly-once state.
@@ -12,20 +12,25 @@ Writing (``df.write.format("http")``) posts each row's ``body`` column (build it
 ``rillet.functions.json_codec.encode``) as ``application/json``, reusing one connection per
 partition.  A task retry posts its rows again, so receivers should upsert by key.
 
-Options: ``url`` or ``urls`` (comma separated; a missing scheme means ``http://``),
+Options: ``url`` (one address, commas and all) or ``urls`` (a JSON list, or addresses
+separated by commas; a missing scheme means ``http://``),
 ``type`` (``GET`` or ``POST``, any case; reads default to GET), ``body`` (POST payload),
 ``headers`` (a JSON object), ``format`` (``json`` only), ``timeout_ms`` (5000),
-``polls_per_batch`` (1), and ``transport``: ``http`` (default), ``recorded:<path>`` (read
-responses recorded in a Parquet table of ``endpoint, fetched_at, poll_id, status, body``,
-in arrival order) or ``capture:<folder>`` (write posted bodies to JSON-lines files there).
+``polls_per_batch`` (1), ``interval_ms`` between them (1000), and ``transport``: ``http``
+(default), ``recorded:<path>`` (read responses recorded in a Parquet table of ``endpoint,
+fetched_at, poll_id, status, body``; a stream reads each row group as one partition) or
+``capture:<folder>`` (write posted bodies to JSON-lines files in that existing shared folder).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 from collections.abc import Iterator
+from http.client import HTTPConnection, HTTPException, HTTPSConnection
+from urllib.parse import urlsplit
 
 from pyspark.sql.datasource import (
     DataSource,
@@ -38,7 +43,8 @@ from pyspark.sql.datasource import (
 )
 
 RESPONSE_SCHEMA = "endpoint string, poll long, fetched_at timestamp, status int, body string"
-KNOWN_OPTIONS = {"url", "urls", "type", "body", "headers", "format", "timeout_ms", "polls_per_batch", "transport", "path"}
+KNOWN_OPTIONS = {"url", "urls", "type", "body", "headers", "format", "timeout_ms", "interval_ms", "polls_per_batch",
+                 "transport", "path"}
 
 
 def normalize_url(url: str) -> str:
@@ -52,10 +58,14 @@ class HttpOptions:
         if unknown:
             raise ValueError(f"unknown http options: {sorted(unknown)}")
         opts = {k.lower(): v for k, v in options.items()}
-        raw = opts.get("urls") or opts.get("url") or opts.get("path")
-        if not raw:
+        several, one = opts.get("urls"), opts.get("url") or opts.get("path")
+        if not several and not one:
             raise ValueError("the http source needs 'url' or 'urls'")
-        self.endpoints = [u.strip() for u in raw.split(",") if u.strip()]
+        if several:
+            found = json.loads(several) if several.lstrip().startswith("[") else several.split(",")
+            self.endpoints = [u.strip() for u in found if u.strip()]
+        else:
+            self.endpoints = [one.strip()]
         self.method = (opts.get("type") or ("POST" if writing else "GET")).upper()
         if self.method not in ("GET", "POST"):
             raise ValueError(f"type must be GET or POST, not {self.method!r}")
@@ -64,64 +74,103 @@ class HttpOptions:
         if (opts.get("format") or "json").lower() != "json":
             raise ValueError("only the json format is supported")
         self.timeout = int(opts.get("timeout_ms", "5000")) / 1000.0
+        self.interval = int(opts.get("interval_ms", "1000")) / 1000.0
         self.polls_per_batch = int(opts.get("polls_per_batch", "1"))
         self.transport = opts.get("transport", "http")
 
 
 # ------------------------------------------------------------------------------ transports
 
-def _http_call(url: str, method: str, body: str | None, headers: dict, timeout: float):
-    import urllib.error
-    import urllib.request
+class Connections:
+    """Open connections by host, each reused for all calls of one partition."""
+
+    def __init__(self, timeout: float):
+        self.timeout, self.open = timeout, {}
+
+    def call(self, url: str, method: str, body: str | None, headers: dict) -> tuple[int, str]:
+        """The status and text of the answer; a failed call closes its connection."""
+        parts = urlsplit(normalize_url(url))
+        host = (parts.scheme, parts.netloc)
+        if host not in self.open:
+            kind = HTTPSConnection if parts.scheme == "https" else HTTPConnection
+            self.open[host] = kind(parts.netloc, timeout=self.timeout)
+        data = body.encode("utf-8") if method == "POST" and body is not None else None
+        sent = {"Content-Type": "application/json"} if data is not None else {}
+        try:
+            self.open[host].request(method, (parts.path or "/") + (f"?{parts.query}" if parts.query else ""), data,
+                                    sent | {k: str(v) for k, v in headers.items()})
+            answer = self.open[host].getresponse()
+            return answer.status, answer.read().decode("utf-8", errors="replace")
+        except Exception:
+            self.open.pop(host).close()
+            raise
 
-    data = body.encode("utf-8") if (method == "POST" and body is not None) else None
-    req = urllib.request.Request(normalize_url(url), data=data, method=method)
-    for k, v in headers.items():
-        req.add_header(k, str(v))
-    if data is not None:
-        req.add_header("Content-Type", "application/json")
-    try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as err:
-        return err.code, err.read().decode("utf-8", errors="replace")
+    def close(self) -> None:
+        for connection in self.open.values():
+            connection.close()
 
 
-def _recorded(path: str, endpoint: str, start: int, end: int) -> list[tuple]:
-    """Recorded responses ``start..end-1`` of ``endpoint``, in arrival order."""
-    import pyarrow.compute as pc
-    import pyarrow.dataset as ds
+def succeeded(status: int | None) -> bool:
+    return status is not None and 200 <= status < 300
 
-    table = ds.dataset(path, format="parquet").to_table(
-        columns=["endpoint", "fetched_at", "poll_id", "status", "body"], filter=pc.field("endpoint") == endpoint)
-    table = table.sort_by([("fetched_at", "ascending"), ("poll_id", "ascending")]).slice(start, max(0, end - start))
-    return [(r["fetched_at"], r["status"], r["body"]) for r in table.to_pylist()]
 
-
-def _recorded_count(path: str, endpoint: str) -> int:
-    import pyarrow.compute as pc
+def _row_groups(path: str) -> list:
+    """The row groups of a recorded table, in order."""
     import pyarrow.dataset as ds
 
-    return ds.dataset(path, format="parquet").count_rows(filter=pc.field("endpoint") == endpoint)
+    return [group for fragment in ds.dataset(path, format="parquet").get_fragments() for group in fragment.split_by_row_group()]
+
+
+RECORDED = ["endpoint", "poll_id", "fetched_at", "status", "body"]
 
 
 class EndpointPartition(InputPartition):
+    """Polls ``start`` up to ``end`` of an endpoint."""
+
     def __init__(self, endpoint: str, start: int, end: int):
         super().__init__(endpoint)
         self.endpoint, self.start, self.end = endpoint, start, end
 
 
+class RecordedPartition(InputPartition):
+    """One row group of a recorded table."""
+
+    def __init__(self, group: int):
+        super().__init__(group)
+        self.group = group
+
+
 def _poll(opts: HttpOptions, part: EndpointPartition) -> Iterator[tuple]:
-    if opts.transport.startswith("recorded:"):
-        for i, (fetched_at, status, body) in enumerate(_recorded(opts.transport[9:], part.endpoint, part.start, part.end)):
-            yield (part.endpoint, part.start + i, fetched_at, status, body)
-        return
-    for n in range(part.start, part.end):
-        try:
-            status, body = _http_call(part.endpoint, opts.method, opts.body, opts.headers, opts.timeout)
-        except Exception:  # a timeout or refused connection skips this poll
-            continue
-        yield (part.endpoint, n, dt.datetime.now(dt.timezone.utc), status, body)
+    connections = Connections(opts.timeout)
+    try:
+        for n in range(part.start, part.end):
+            if n > part.start:
+                time.sleep(opts.interval)
+            try:
+                status, body = connections.call(part.endpoint, opts.method, opts.body, opts.headers)
+            except (OSError, HTTPException):  # a timeout or refused connection skips this poll
+                continue
+            if succeeded(status):
+                yield (part.endpoint, n, dt.datetime.now(dt.timezone.utc), status, body)
+    finally:
+        connections.close()
+
+
+def _recorded_group(opts: HttpOptions, part: RecordedPartition) -> Iterator[tuple]:
+    group = _row_groups(opts.transport[9:])[part.group]
+    for batch in group.to_batches(columns=RECORDED):
+        for row in batch.to_pylist():
+            if row["endpoint"] in opts.endpoints and succeeded(row["status"]):
+                yield tuple(row.values())
+
+
+def _first_recorded(opts: HttpOptions, endpoint: str) -> Iterator[tuple]:
+    import pyarrow.compute as pc
+    import pyarrow.dataset as ds
+
+    wanted = (pc.field("endpoint") == endpoint) & (pc.field("status") >= 200) & (pc.field("status") < 300)
+    for row in ds.dataset(opts.transport[9:], format="parquet").head(1, columns=RECORDED, filter=wanted).to_pylist():
+        yield tuple(row.values())
 
 
 # --------------------------------------------------------------------------------- reading
@@ -134,31 +183,41 @@ class HttpReader(DataSourceReader):
         return [EndpointPartition(e, 0, 1) for e in self.opts.endpoints]
 
     def read(self, partition: EndpointPartition):
-        yield from _poll(self.opts, partition)
+        if self.opts.transport.startswith("recorded:"):
+            yield from _first_recorded(self.opts, partition.endpoint)
+        else:
+            yield from _poll(self.opts, partition)
 
 
 class HttpStreamReader(DataSourceStreamReader):
-    """Offsets count the polls made per endpoint."""
+    """Each batch polls every endpoint ``polls_per_batch`` times.
+
+    A poll's number is the clock's milliseconds when its batch was planned, plus its place
+    in the batch, so numbers and offsets go on rising after a restart.  The offset of a
+    recorded table counts its row groups.
+    """
 
     def __init__(self, options: dict[str, str]):
         self.opts = HttpOptions(options, writing=False)
+        self.recorded = self.opts.transport.startswith("recorded:")
 
     def initialOffset(self) -> dict:
-        return {e: 0 for e in self.opts.endpoints}
+        return {"next": 0}
 
     def latestOffset(self) -> dict:
-        # Recorded responses end; a live endpoint can always be polled again.
-        if self.opts.transport.startswith("recorded:"):
-            return {e: _recorded_count(self.opts.transport[9:], e) for e in self.opts.endpoints}
-        base = getattr(self, "_last", None) or self.initialOffset()
-        self._last = {e: int(base.get(e, 0)) + self.opts.polls_per_batch for e in self.opts.endpoints}
-        return self._last
+        if self.recorded:
+            return {"next": len(_row_groups(self.opts.transport[9:]))}
+        return {"next": int(time.time() * 1000) + self.opts.polls_per_batch}
 
     def partitions(self, start: dict, end: dict):
-        return [EndpointPartition(e, int(start.get(e, 0)), int(end[e])) for e in end if int(end[e]) > int(start.get(e, 0))]
+        first, last = int(start["next"]), int(end["next"])
+        if self.recorded:
+            return [RecordedPartition(group) for group in range(first, last)]
+        first = max(first, last - self.opts.polls_per_batch)
+        return [EndpointPartition(e, first, last) for e in self.opts.endpoints if first < last]
 
-    def read(self, partition: EndpointPartition):
-        yield from _poll(self.opts, partition)
+    def read(self, partition: InputPartition):
+        yield from _recorded_group(self.opts, partition) if self.recorded else _poll(self.opts, partition)
 
     def commit(self, end: dict) -> None:
         return None
@@ -174,12 +233,9 @@ class PostMessage(WriterCommitMessage):
 def _post_rows(opts: HttpOptions, rows: Iterator) -> PostMessage:
     n = failed = 0
     capture = opts.transport[8:] if opts.transport.startswith("capture:") else None
-    out = None
+    out, connections = None, Connections(opts.timeout)
     if capture:
-        import os
-
-        os.makedirs(capture, exist_ok=True)
-        out = open(f"{capture}/{uuid.uuid4().hex}.jsonl", "w", encoding="utf-8")
+        out = open(f"{capture.removeprefix('file://')}/{uuid.uuid4().hex}.jsonl", "w", encoding="utf-8")
     try:
         for row in rows:
             body = row["body"]
@@ -188,10 +244,11 @@ def _post_rows(opts: HttpOptions, rows: Iterator) -> PostMessage:
                 if out is not None:
                     out.write(json.dumps({"url": normalize_url(url), "body": body}, ensure_ascii=False) + "\n")
                     continue
-                status, _ = _http_call(url, "POST", body, opts.headers, opts.timeout)
-                if not 200 <= status < 300:
+                status, _ = connections.call(url, "POST", body, opts.headers)
+                if not succeeded(status):
                     raise RuntimeError(f"POST {url} answered {status}")
     finally:
+        connections.close()
         if out is not None:
             out.close()
     return PostMessage(n, failed)

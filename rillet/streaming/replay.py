@@ -1,10 +1,8 @@
-"""Replay a table as an ordered stream of files.
+"""Ranges of a table's arrival order, to land and stream one after the other.
 
-``land_in_order`` writes a table as ``parts`` successive appends, each one file holding one
-range of the arrival order, so a file stream source (which takes files oldest first)
-delivers the ranges in order; with ``maxFilesPerTrigger=1`` each range is a micro-batch.
-Use enough parts that one range fits a task.  Ranges
-come from approximate quantiles of the leading order column, computed by Spark.
+The borders are approximate quantiles of the leading order column, computed by Spark.  Each
+range can be written as any number of files; a stream that runs to its end after every
+landed range takes the range as one micro-batch.
 """
 
 from __future__ import annotations
@@ -52,29 +50,12 @@ def range_index(df: DataFrame, column: str, cuts: list[int]):
     return F.when(F.col(column).isNull(), F.lit(0)).otherwise(idx)
 
 
-def land_in_order(df: DataFrame, order_by: list[str], dest: str, parts: int = 4,
-                  closing: DataFrame | None = None) -> list[int]:
-    """Append ``df`` to ``dest`` as ``parts`` ordered ranges of ``order_by[0]``.
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over ``path`` under a declared schema; a trigger takes all new files.
 
-    Rows equal in the leading column land in the same part; ``closing`` rows (such as an
-    end-of-input punctuation) are written with the last part.  Returns the cut points.
+    ``files_per_trigger`` limits that, oldest files first.  Use it only where files hold
+    successive times, or a watermark delay as long as their times overlap.
     """
-    column = order_by[0]
-    cuts = range_bounds(df, column, parts)
-    edges = [None, *cuts, None]
-    ranges = list(zip(edges, edges[1:]))
-    for i, (lo, hi) in enumerate(ranges):
-        part = range_of(df, column, lo, hi)
-        if closing is not None and i == len(ranges) - 1:
-            part = part.unionByName(closing)
-        # One file per range: files of one append get unordered times, and a stream must
-        # not see a later row of the range before an earlier one.
-        part.coalesce(1).sortWithinPartitions(*order_by).write.mode("append").parquet(dest)
-    return cuts
-
-
-def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = 1) -> DataFrame:
-    """A file stream over ``path`` under a declared schema, oldest files first."""
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -90,7 +90,7 @@ def with_event_time(df: DataFrame, time: str, delay: str = "5 seconds") -> DataF
     t = F.col(time)
     dtype = df.schema[time].dataType
     if isinstance(dtype, T.TimestampNTZType):
-        t = F.to_utc_timestamp(t.cast("timestamp"), F.current_timezone())
+        t = F.concat(t.cast("string"), F.lit("Z")).cast("timestamp")
     elif isinstance(dtype, T.StringType):
         t = F.to_timestamp(F.concat(t, F.lit("Z")), "yyyy-MM-dd HH:mm:ss[.SSS]X")
     return df.withColumn(time, t).withWatermark(time, delay)

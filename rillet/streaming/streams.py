@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from rillet.functions.text import split_commas
 from rillet.functions.time import duration_micros
 from rillet.operators import keywords, sequences, spend, windows
+from rillet.session import fresh_name, make_dir, path_exists, publish_dir
 from rillet.sources.tables import KEYWORD_UPDATES, LINES
 from rillet.streaming import keyed
 from rillet.streaming.runner import END_OF_INPUT
@@ -133,9 +134,11 @@ def durations_stream(lines: DataFrame, delay: str = "1 second", timeout: str | N
 CARRY_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_us", T.LongType())])
 
 
-def init_late_filter(spark: SparkSession, carry: str) -> None:
-    """Create the (empty) carry table of ``spend_late_filter_batch`` before the first batch."""
-    spark.createDataFrame([], CARRY_SCHEMA).write.mode("overwrite").parquet(f"{carry}/init")
+STAGED = T.StructType([
+    T.StructField("poll_id", T.LongType()), T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("account_id", T.LongType()), T.StructField("amount", T.LongType()),
+    T.StructField("transaction_time", T.TimestampType()),
+])
 
 
 def spend_late_filter_batch(batch: DataFrame, batch_id: int, staging: str, carry: str,
@@ -143,16 +146,21 @@ def spend_late_filter_batch(batch: DataFrame, batch_id: int, staging: str, carry
     """One micro-batch of the per-row late filter in front of the windowed spend report.
 
     The watermark of a row is the largest transaction time of everything that arrived
-    before it, minus ``delay``: earlier batches contribute the maximum kept in ``carry``
-    (one small file per batch), this batch a prefix maximum in arrival order.  Rows that
-    are not late go to ``staging/<batch_id>``; a rerun of the batch rewrites both files.
+    before it, minus ``delay``: earlier batches contribute the maximum that the previous
+    batch left in ``carry``, this batch a prefix maximum in arrival order.  Rows that are
+    not late become ``staging/<batch_id>`` in one step.  A batch that runs again after that
+    step changes nothing, so the next stage reads each row once.
     """
     spark = batch.sparkSession
+    published = f"{staging}/{batch_id:010d}"
+    if path_exists(spark, published):
+        return
+    before_us = None
+    if batch_id > 0:
+        before_us = spark.read.schema(CARRY_SCHEMA).parquet(f"{carry}/{batch_id - 1:010d}").agg(F.max("max_us")).first()[0]
     batch.persist()
     try:
         tx = spend.decode_transactions(batch)
-        prior = spark.read.schema(CARRY_SCHEMA).parquet(f"{carry}/*").filter(F.col("batch_id") < batch_id)
-        before_us = prior.agg(F.max("max_us")).first()[0]
         delay_us = duration_micros(delay)
         wm = spend.with_watermark_before(tx, delay=delay, out="watermark")
         if before_us is not None:
@@ -164,14 +172,28 @@ def spend_late_filter_batch(batch: DataFrame, batch_id: int, staging: str, carry
         kept = wm.filter(F.col("transaction_time").isNotNull()).filter(
             F.col("watermark").isNull() | (window_end > F.unix_micros("watermark"))
         ).drop("watermark")
-        top = tx.agg(F.max(F.unix_micros("transaction_time")).alias("max_us")).select(
-            F.lit(batch_id).cast("long").alias("batch_id"), "max_us")
-        kept.write.mode("overwrite").parquet(f"{staging}/{batch_id:010d}")
-        top.write.mode("overwrite").parquet(f"{carry}/{batch_id:010d}")
+        latest = F.greatest(F.max(F.unix_micros("transaction_time")), F.lit(before_us).cast("long"))
+        tx.agg(latest.alias("max_us")).select(F.lit(batch_id).cast("long").alias("batch_id"), "max_us").write.mode(
+            "overwrite").parquet(f"{carry}/{batch_id:010d}")
+        written = f"{staging}-unpublished/{fresh_name('batch')}"
+        kept.write.parquet(written)
+        make_dir(spark, staging)
+        publish_dir(spark, written, published)
     finally:
         batch.unpersist()
 
 
+def read_staged(spark: SparkSession, staging: str) -> DataFrame:
+    """The on-time rows as a stream that takes all batches published so far at once.
+
+    A limit on files would split a batch, and the part read first would close windows that
+    the rest still belongs to.
+    """
+    if not path_exists(spark, f"{staging}/empty"):
+        spark.createDataFrame([], STAGED).write.parquet(f"{staging}/empty")
+    return spark.readStream.schema(STAGED).parquet(f"{staging}/*")
+
+
 def spend_report_from_staging(staged: DataFrame, delay: str = spend.WATERMARK_DELAY) -> DataFrame:
     """The windowed spend report over the staged on-time rows; append mode.
 
@@ -226,14 +248,17 @@ def keyword_alert_batch(batch: DataFrame, batch_id: int, updates_table: str, out
                         default: str = keywords.DEFAULT_KEYWORD) -> None:
     """One micro-batch of the changing-keyword filter.
 
-    The batch's updates are first made durable under ``updates_table`` (so a restart
-    keeps the current keyword), then the batch's lines are matched against every update
-    of this and earlier batches.
+    The updates known so far, those of the previous batch and this one's, are first made
+    durable under ``updates_table`` (so a restart keeps the current keyword), then the
+    batch's lines are matched against them.
     """
     spark = batch.sparkSession
     ups = batch.filter(F.col("kind") == "update").select(*KEYWORD_UPDATES.fieldNames())
+    if batch_id > 0:
+        earlier = spark.read.schema(KEYWORD_UPDATES).parquet(f"{updates_table}/{batch_id - 1:010d}")
+        ups = ups.unionByName(earlier).dropDuplicates(["update_id"])
     ups.write.mode("overwrite").parquet(f"{updates_table}/{batch_id:010d}")
-    known = spark.read.schema(KEYWORD_UPDATES).parquet(f"{updates_table}/*")
+    known = spark.read.schema(KEYWORD_UPDATES).parquet(f"{updates_table}/{batch_id:010d}")
     lines = batch.filter(F.col("kind") == "line").select(*LINES.fieldNames())
     matched = keywords.dynamic_keyword_filter(lines, known, default=default)
     matched.write.mode("overwrite").parquet(f"{out}/{batch_id:010d}")
@@ -241,6 +266,6 @@ def keyword_alert_batch(batch: DataFrame, batch_id: int, updates_table: str, out
 
 __all__ = [
     "word_count_stream", "click_report_stream", "clicks_without_filter", "session_counts_stream", "fraud_alerts_stream", "running_sum_stream", "durations_stream",
-    "init_late_filter", "spend_late_filter_batch", "spend_report_from_staging", "spend_by_hour_stream",
+    "read_staged", "spend_late_filter_batch", "spend_report_from_staging", "spend_by_hour_stream",
     "UpsertTable", "keyword_stream_input", "keyword_alert_batch",
 ]

@@ -298,8 +298,8 @@ def durations(lines, timeout_us=None):
 
 # ----------------------------------------------------------------------------- spend
 
-_TIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?$")
-_INT = re.compile(r"^[ \t]*([+-]?\d+)[ \t]*$")
+_TIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?\Z")
+_INT = re.compile(r"^[ \t]*([+-]?\d+)[ \t]*\Z")
 BAD = object()
 
 

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,7 +47,8 @@ def test_jdbc_catalog_failure_is_reported(spark):
 
 def test_http_source_decodes_recorded_responses(spark, odd):
     got = connectors.http_source(spark, odd)
-    exp = [r[2:] for r in brute.decoded(brute.rows(odd, "spend_polls"))]
+    answered = [r for r in brute.rows(odd, "spend_polls") if r["status"] is not None and 200 <= r["status"] < 300]
+    exp = [r[2:] for r in brute.decoded(answered)]
     assert brute.same(brute.collect(got.select("account_id", "amount", "transaction_time")), exp)
 
 
@@ -67,6 +69,66 @@ def test_http_options_are_checked(spark):
     assert http.normalize_url("a.test:8080/x") == "http://a.test:8080/x"
 
 
+class Answers:
+    """Stands in for an HTTP connection: notes the calls and gives made-up answers in turn."""
+
+    made, calls, answers = [], [], []
+
+    def __init__(self, host, timeout):
+        self.made.append(host)
+
+    def request(self, method, path, data, headers):
+        self.calls.append((method, path, data))
+
+    def getresponse(self):
+        answer = self.answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        self.status, self.text = answer
+        return self
+
+    def read(self):
+        return self.text.encode()
+
+    def close(self):
+        pass
+
+
+@pytest.fixture
+def answers(monkeypatch):
+    monkeypatch.setattr(http, "HTTPConnection", Answers)
+    Answers.made, Answers.calls = [], []
+    return Answers
+
+
+def test_live_polls_reuse_a_connection_and_skip_failures(answers):
+    answers.answers = [(200, '{"a": 1}'), (503, '{"error": 1}'), TimeoutError(), (200, "{}")]
+    reader = http.HttpStreamReader({"url": "x.test/a?ids=1,2", "polls_per_batch": "4", "interval_ms": "1"})
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    rows = [row for part in parts for row in reader.read(part)]
+    assert [(r[0], r[3], r[4]) for r in rows] == [("x.test/a?ids=1,2", 200, '{"a": 1}'), ("x.test/a?ids=1,2", 200, "{}")]
+    assert {path for _, path, _ in answers.calls} == {"/a?ids=1,2"}
+    assert answers.made == ["x.test"] * 2  # the second after the timeout
+
+
+def test_a_restarted_reader_goes_on_polling(answers):
+    options = {"urls": '["a.test/x,y", "b.test"]', "interval_ms": "1"}
+    committed = http.HttpStreamReader(options).latestOffset()
+    time.sleep(0.01)
+    reader = http.HttpStreamReader(options)
+    after = reader.latestOffset()
+    assert after["next"] > committed["next"]
+    assert [(p.endpoint, p.end - p.start) for p in reader.partitions(committed, after)] == [("a.test/x,y", 1), ("b.test", 1)]
+
+
+def test_a_refused_post_fails_the_task(answers):
+    answers.answers = [(200, ""), (500, "")]
+    writer = http.HttpWriter({"url": "x.test/in"})
+    with pytest.raises(RuntimeError, match="500"):
+        writer.write(iter([{"body": '{"n": 1}'}, {"body": '{"n": 2}'}]))
+    assert answers.calls == [("POST", "/in", b'{"n": 1}'), ("POST", "/in", b'{"n": 2}')] and answers.made == ["x.test"]
+
+
 def test_http_sink_posts_one_object_per_row(spark, odd):
     got = connectors.http_sink(spark, odd).collect()
     report = spend.spend_report(spark, odd).collect()

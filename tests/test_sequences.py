@@ -191,3 +191,17 @@ def test_hot_key_buckets_bound_the_window_partitions(spark):
     assert biggest <= 200
     untouched = b.df.filter(F.col("account_id") != 0).select(ordered.BUCKET).distinct().collect()
     assert [r[0] for r in untouched] == [0]
+
+
+def test_a_stray_date_and_a_burst_keep_buckets_small(spark):
+    from rillet.operators import ordered
+
+    # Made-up times in seconds: one from 1970, a burst of 1,000 within a second, the rest spread out.
+    times = [0.0, *[1.7e9 + i / 1000 for i in range(1000)], *[1.7e9 + 60 * i for i in range(1, 2000)]]
+    df = spark.createDataFrame([(1, t) for t in times], "k long, s double").select("k", F.timestamp_seconds("s").alias("ts"))
+    for keys in (["k"], []):
+        b = ordered.with_buckets(df, keys, "ts", rows_per_bucket=100)
+        sizes = [r["count"] for r in b.df.groupBy(ordered.BUCKET).count().collect()]
+        assert max(sizes) <= 200 and sum(sizes) == 3000
+        spans = b.df.groupBy(ordered.BUCKET).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy(ordered.BUCKET).collect()
+        assert all(x.hi < y.lo for x, y in zip(spans, spans[1:]))

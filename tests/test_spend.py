@@ -163,3 +163,16 @@ def test_poll_health_matches_brute(spark, odd):
             row[4 + i] += reason == r
     exp = [(e, s, s + 3_600_000_000, *v) for (e, s), v in c.items()]
     assert brute.same(brute.collect(plans.poll_health(spark, odd)), exp)
+
+
+def test_text_after_the_object_makes_a_body_invalid(spark):
+    from rillet.functions import json_codec
+
+    # Made-up bodies with the reason each is refused for.
+    good = '{"account_id": 1, "amount": 2, "transaction_time": "2026-03-02 10:00:00.5"}'
+    cases = [(good, None), (f" \n{good}\n ", None), (good + " trailing", "bad_json"), (good + good, "bad_json"), (f"{good},{good}", "bad_json"),
+             (good + "]", "bad_json"), (good + ",0", "bad_json"), ("[]", "not_object"), ("null", "not_object"), ("", "no_body"),
+             ('{"transaction_time": "2026-03-02 10:00:00\\n"}', "bad_value"), ('{"account_id": "7\\n"}', "bad_value"), ("{}", None)]
+    df = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(cases)], "i int, body string")
+    got = {r.i: r[json_codec.REASON] for r in json_codec.decode(df, "body", spend.TRANSACTION).collect()}
+    assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]

@@ -2,13 +2,15 @@ import datetime as dt
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from rillet.functions.time import duration_micros
 from rillet.operators import sequences
-from rillet.sources.tables import LINES, PAYMENTS
+from rillet.sources.tables import LINES, PAYMENTS, SPEND_POLLS
 from rillet.streaming import streams
 from rillet.streaming.replay import read_stream
-from rillet.streaming.runner import punctuation_row, run_to_sink
+from rillet.streaming.runner import punctuation_row, run_foreach_batch, run_to_sink, with_event_time
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -35,7 +37,7 @@ def test_late_payment_takes_its_place_across_batches(spark):
     land(spark, folder, PAYMENTS, batches)
     punctuation_row(spark, PAYMENTS, ["ts"]).write.mode("append").parquet(folder)
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
-    run_to_sink(streams.fraud_alerts_stream(read_stream(spark, folder, PAYMENTS), "2 minutes"), out, ck)
+    run_to_sink(streams.fraud_alerts_stream(read_stream(spark, folder, PAYMENTS, files_per_trigger=1), "2 minutes"), out, ck)
     got = sorted((r.account_id, r.seq, r.prev_seq) for r in spark.read.parquet(out).collect())
     assert got == [(7, 3, 5)]
     batch = sequences.fraud_alerts(spark.createDataFrame([r for b in batches for r in b], PAYMENTS))
@@ -52,7 +54,7 @@ def test_durations_stream_pairs_across_batches_and_expires(spark):
     land(spark, folder, LINES, batches)
     punctuation_row(spark, LINES, ["arrival_ts"]).write.mode("append").parquet(folder)
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
-    run_to_sink(streams.durations_stream(read_stream(spark, folder, LINES), timeout="4 hours"), out, ck)
+    run_to_sink(streams.durations_stream(read_stream(spark, folder, LINES, files_per_trigger=1), timeout="4 hours"), out, ck)
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("key", "start_line_id", "end_line_id", "duration_ms").collect())
     assert got == [("a", 1, 4, 5000), ("b", 2, 7, 7000)]
 
@@ -62,7 +64,7 @@ def test_word_count_stream_closes_last_window(spark):
     land(spark, folder, LINES, [[(1, at(0), "a b")], [(2, at(4), "a"), (3, at(6), None)], [(4, at(7), "b ")]])
     punctuation_row(spark, LINES, ["arrival_ts"]).write.mode("append").parquet(folder)
     out, ck = tempfile.mkdtemp(), tempfile.mkdtemp()
-    run_to_sink(streams.word_count_stream(read_stream(spark, folder, LINES)), out, ck)
+    run_to_sink(streams.word_count_stream(read_stream(spark, folder, LINES, files_per_trigger=1)), out, ck)
     got = sorted((r.window_start.second, r.word, r["count"]) for r in spark.read.parquet(out).collect())
     assert got == [(0, "a", 2), (0, "b", 1), (5, "b", 1)]
 
@@ -119,3 +121,70 @@ def test_with_event_time_and_checkpointed_start(spark):
     q.processAllAvailable()
     q.stop()
     assert sorted(r.line_id for r in spark.read.parquet(sink).collect()) == [1, 2]
+
+
+def test_staged_batch_of_several_files_closes_no_window_early(spark):
+    work = tempfile.mkdtemp()
+    hour = 3600
+
+    def polls(first, rows):
+        return spark.createDataFrame([(first + i, "a", at(first + i), 200, '{"account_id": %d, "amount": 1, "transaction_time": "%s"}' % (
+            i % 7, at(t).strftime("%Y-%m-%d %H:%M:%S"))) for i, t in enumerate(rows)], SPEND_POLLS)
+
+    # Times rise through each batch, so the file with the last rows has the latest ones.
+    batches = [polls(0, [i * 60 for i in range(300)]), polls(1000, [300 * 60 + i * 60 for i in range(300)])]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for i, batch in enumerate(batches):
+            for _ in range(2):  # the second time as after a failure
+                streams.spend_late_filter_batch(batch, i, f"{work}/staging", f"{work}/carry")
+            name = f"{work}/staging/{i:010d}"
+            rows = spark.read.parquet(name).orderBy("poll_id").collect()
+            parts = [rows[a:a + 60] for a in range(0, 300, 60)]
+            # The same batch as several files, as a larger one would be.
+            spark.createDataFrame([r for p in reversed(parts) for r in p], streams.STAGED).repartitionByRange(
+                5, "poll_id").write.mode("overwrite").parquet(f"{work}/several/{i:010d}")
+            run_to_sink(streams.spend_report_from_staging(streams.read_staged(spark, f"{work}/several")),
+                        f"{work}/report", f"{work}/checkpoint")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got = spark.read.parquet(f"{work}/report").agg(F.sum("amount"), F.max("log_ts")).first()
+    # 600 minutes from midnight; the last hour is still open.
+    assert got[0] == 540 and got[1] == at(8 * hour).replace(tzinfo=None)
+
+
+def test_text_files_stream_through_word_count_and_resume(spark):
+    from rillet.sources.tables import read_lines
+
+    folder, out, ck = tempfile.mkdtemp(), tempfile.mkdtemp(), tempfile.mkdtemp()
+    counts = {}
+    for name, text in (("a.txt", "b a\nb\n"), ("c.txt", "a\n\nd")):
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+        table = streams.UpsertTable(out, ["window_start", "window_end", "word"])
+        run_foreach_batch(streams.word_count_stream(read_lines(spark, folder, streaming=True, fmt="text")), table.upsert, ck,
+                          output_mode="update")
+        counts = {r.word: r.n for r in table.read(spark).groupBy("word").agg(F.sum("count").alias("n")).collect()}
+    assert counts == {"a": 2, "b": 2, "d": 1, "": 1}  # an empty line is one empty word
+
+
+def test_times_without_a_zone_are_utc_in_any_session(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    try:
+        row = spark.sql("select timestamp_ntz'2026-03-02 10:00:00.25' t, '2026-03-02 10:00:00' s")
+        got = with_event_time(with_event_time(row, "t"), "s").select(F.unix_millis("t"), F.unix_millis("s")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert tuple(got) == (1772445600250, 1772445600000)
+
+
+@pytest.mark.parametrize("text,micros", [("5 us", 5), ("5 ms", 5_000), ("5 milliseconds", 5_000), ("5 s", 5_000_000),
+                                         ("1 second", 1_000_000), ("5 m", 300_000_000), ("2 hours", 7_200_000_000), ("1 day", 86_400_000_000)])
+def test_duration_units(text, micros):
+    assert duration_micros(text) == micros
+
+
+def test_unknown_duration_unit():
+    with pytest.raises(ValueError, match="unit"):
+        duration_micros("5 fortnights")
