@@ -1,20 +1,21 @@
 """Removal of passages that repeat across documents, by sorting suffixes.
 
 A passage is ``LENGTH`` bytes; it is removed from every document but the one with the smallest
-id that holds it.  Four steps keep this exact without sorting every suffix of a corpus in one place:
+id that holds it.  These steps keep this exact without sorting every suffix of a corpus:
 
 1. Every passage marks its *anchor*: of its ``GRAM``-byte strings, the one with the least hash.
    Equal passages have equal anchors, so an anchor found in one place only starts no repeat.
-2. Around each anchor that occurs again, the text is cut out with every passage that holds it.
-   Cuttings with the same anchor go to one shard.
-3. A shard sorts the suffixes of its cuttings by induced sorting, in runs that fit in memory:
-   suffixes that start a falling slope or a rising one are placed from the sorted ones between
-   them, through one queue for each first byte, kept in files.  Neighbours that share ``LENGTH``
-   bytes are one passage; all but those of the smallest id are removed.
+2. The text around an anchor that any passage with it can reach is its *surroundings*.  Where
+   a smaller document has the same ones, all these passages go at once, by their hash.
+3. What is left are anchors with different surroundings, at the borders of repeated text.  These
+   surroundings go to one shard by anchor, which sorts their suffixes by induced sorting, in
+   runs that fit in memory: suffixes on a falling or a rising slope are placed from the sorted
+   ones between them, through one queue for each first byte, kept in files.  Neighbours that
+   share ``LENGTH`` bytes are one passage; all but those of the smallest id are removed.
 4. The removed bytes of a document are the union of its removed passages.
 
-Within one task, all but the first of equal cuttings are settled at once, so a passage held by a
-third of all documents costs each shard one row per task.
+Equal surroundings within a batch are settled there, so a passage that a third of all documents
+hold costs each shard one row per batch.
 """
 
 from __future__ import annotations
@@ -46,10 +47,13 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return out
 
 
-def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all passages' anchors in ``data``, and their hashes."""
+def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of all passages' anchors in ``data``, their hashes, and those of their surroundings.
+
+    Surroundings that a text's start or end cuts off hash to 0.
+    """
     if len(data) < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes, done = data.astype(np.uint64) + np.uint64(1), 1
     with np.errstate(over="ignore"):
         powers = {1: hashes}
@@ -71,7 +75,19 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     least[across[(across >= 0) & (across < len(least))]] = 0
     edge = np.zeros(REACH, np.uint64)
     chosen = np.flatnonzero((hashes <= _sliding(np.concatenate([edge, least, edge]), REACH + 1, np.maximum)) & (hashes != NEVER))
-    return chosen, hashes[chosen]
+    text = np.searchsorted(offsets, chosen, side="right") - 1
+    whole = (chosen - REACH >= offsets[text]) & (chosen + LENGTH <= offsets[text + 1])
+    around = np.zeros(len(chosen), np.uint64)
+    start = chosen[whole] - REACH
+    with np.errstate(over="ignore"):
+        # Eight bytes at a time; the surroundings are ten times as long.
+        eights = powers[8]
+        found = np.zeros(len(start), np.uint64)
+        for part in range(0, REACH + LENGTH, 8):
+            found = (found ^ eights[start + part]) * np.uint64(0x9FB21C651E98DF25)
+            found ^= found >> np.uint64(29)
+    around[whole] = found
+    return chosen, hashes[chosen], around
 
 
 def sorted_suffixes(text: np.ndarray, folder: str) -> np.ndarray:
@@ -154,66 +170,74 @@ def repeats(cuttings: list[bytes], docs: np.ndarray, folder: str) -> list[tuple[
     return list(zip(own.tolist(), (begin - heads[own]).tolist(), (end - heads[own]).tolist(), strict=True))
 
 
-def _mark_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per anchor: its hash, document and position, and whether another text of the batch has it.
+ALONE, COMPARE, REMOVE = 0, 1, 2
 
-    Only the first of equal anchors keeps its hash; the others, known to repeat, get any key.
-    """
+
+def _judged(hashes: np.ndarray, around: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """For occurrences of anchors: remove (a smaller document has the same surroundings), compare or leave."""
+    state = np.zeros(len(hashes), np.int8)
+    if len(hashes):
+        order = np.lexsort([docs, around, hashes])
+        new_anchor = np.append(True, hashes[order][1:] != hashes[order][:-1])
+        new_around = new_anchor | np.append(True, around[order][1:] != around[order][:-1])
+        first = np.flatnonzero(new_around)
+        least = np.repeat(docs[order][first], np.diff(np.append(first, len(order))))
+        heads = np.flatnonzero(new_anchor)
+        kinds = np.repeat(np.add.reduceat(new_around.astype(int), heads), np.diff(np.append(heads, len(order))))
+        # Equal surroundings within the smallest document are compared once.
+        state[order] = np.where(docs[order] > least, REMOVE, np.where((kinds > 1) & new_around, COMPARE, ALONE))
+    return state
+
+
+def _mark_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per anchor; those that the batch itself shows to be removed get any key and need no other rows."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
-        place, hashes = anchors(data, offsets)
+        place, hashes, around = anchors(data, offsets)
         text = np.searchsorted(offsets, place, side="right") - 1
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        shared = np.zeros(len(place), bool)
-        shared[order[1:][same]] = True
-        later = shared.copy()
-        shared[order[:-1][same]] = True
-        keys = np.where(later, place.astype(np.uint64) * NEVER, hashes).view(np.int64)
-        yield pa.RecordBatch.from_pydict({"hash": keys, "doc_id": batch.column("doc_id").take(pa.array(text)),
-                                          "place": (place - offsets[text]).astype(np.int32), "shared": shared})
-
-
-def _shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all anchors with some hashes, the documents and positions of those that occur again."""
+        docs = batch.column("doc_id").to_numpy()[text]
+        # Cut-off surroundings equal no others, so they are always compared.
+        own = (docs.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9FB21C651E98DF25) ^ place.astype(np.uint64)
+        around = np.where(around == 0, own, around)
+        removed = _judged(hashes, around, docs) == REMOVE
+        keys = np.where(removed, place.astype(np.uint64) * NEVER, hashes).view(np.int64)
+        yield pa.RecordBatch.from_pydict({"hash": keys, "around": np.where(removed, np.uint64(0), around).view(np.int64), "doc_id": docs,
+                                          "place": np.where(removed, -1 - (place - offsets[text]), place - offsets[text]).astype(np.int32)})
+
+
+def _judge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Places to remove or to compare, from all occurrences of some anchors; removed places are below zero."""
     received = list(batches)
     if received:
         rows = pa.Table.from_batches(received).combine_chunks()
-        hashes, shared = rows["hash"].to_numpy(), rows["shared"].to_numpy().copy()
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order][1:] == hashes[order][:-1]
-        shared[order[1:][same]] = True
-        shared[order[:-1][same]] = True
-        yield from rows.select(["doc_id", "place"]).filter(pa.array(shared)).to_batches(max_chunksize=100_000)
+        hashes, around, docs, place = (rows[name].to_numpy() for name in ("hash", "around", "doc_id", "place"))
+        settled = place < 0
+        state = np.full(len(place), REMOVE, np.int8)
+        state[~settled] = _judged(hashes[~settled], around[~settled], docs[~settled])
+        place = np.where((state == REMOVE) & ~settled, -1 - place, place)
+        kept = np.flatnonzero(state != ALONE)
+        for start in range(0, len(kept), 100_000):
+            part = kept[start:start + 100_000]
+            yield pa.RecordBatch.from_pydict({"doc_id": docs[part], "place": place[part]})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each marked anchor; equal ones after the first in a batch are settled as removed."""
+    """The surroundings of each anchor to compare."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
-        lists = batch.column("places")
-        places = lists.flatten().to_numpy().astype(np.int64)
-        text = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy())
-        ids, marks = batch.column("doc_id").to_numpy(), batch.column("mark").to_numpy()
-        order = np.lexsort([places, ids[text]])
-        places, text = places[order], text[order]
         raw = data.tobytes()
-        start = np.maximum(places - REACH, 0)
-        end = np.minimum(places + LENGTH, np.diff(offsets)[text])
-        seen: dict[bytes, int] = {}
-        rows: list[tuple] = []
-        for at, place, a, b, base in zip(*(x.tolist() for x in (text, places, start, end, offsets[text])), strict=True):
-            if b - a < LENGTH:
-                continue
-            cutting = raw[base + a:base + b]
-            earlier = seen.setdefault(cutting, at)
-            known = earlier != at and ids[earlier] < ids[at]
-            anchor = zlib.crc32(raw[base + place:base + place + GRAM])
-            rows.append((anchor, int(ids[at]), int(marks[at]), a, a + len(cutting) - LENGTH + 1, None if known else cutting))
+        rows = []
+        for doc_id, base, end, places in zip(batch.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(),
+                                             batch.column("compare").to_pylist(), strict=True):
+            for place in places:
+                first = max(place - REACH, 0)
+                cutting = raw[base + first:min(base + place + LENGTH, end)]
+                if len(cutting) >= LENGTH:
+                    rows.append((zlib.crc32(raw[base + place:base + place + GRAM]), doc_id, first, cutting))
         if rows:
-            names = ("anchor", "doc_id", "mark", "first", "after", "cutting")
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
+                zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
+                names=["anchor", "doc_id", "first", "cutting"])
 
 
 def _sort_shard(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -223,21 +247,20 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) ->
         size = 0
 
         def settle() -> Iterator[pa.RecordBatch]:
-            found = repeats([row[4] for row in waiting], np.array([row[1] for row in waiting]), folder)
+            found = repeats([row[3] for row in waiting], np.array([row[1] for row in waiting]), folder)
             if found:
-                rows = [(waiting[i][1], waiting[i][2], waiting[i][3] + a, waiting[i][3] + b) for i, a, b in found]
+                rows = [(waiting[i][1], waiting[i][2] + a, waiting[i][2] + b) for i, a, b in found]
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
-                    names=["doc_id", "mark", "first", "after"])
+                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["doc_id", "first", "after"])
 
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("anchor", "doc_id", "mark", "first", "cutting")]
+            columns = [batch.column(name).to_pylist() for name in ("anchor", "doc_id", "first", "cutting")]
             for row in zip(*columns, strict=True):
                 if size >= most_bytes and row[0] != waiting[-1][0]:
                     yield from settle()
                     waiting, size = [], 0
                 waiting.append(row)
-                size += len(row[4]) + 1
+                size += len(row[3]) + 1
         if waiting:
             yield from settle()
 
@@ -245,10 +268,11 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) ->
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         rows = []
-        for text, first, after in zip(*(batch.column(x).to_pylist() for x in ("text", "first", "after")), strict=True):
+        for text, places, first, after in zip(*(batch.column(x).to_pylist() for x in ("text", "removed", "first", "after")), strict=True):
             raw = (text or "").encode()
+            ranges = [*zip(first or [], after or [], strict=True), *((-1 - x - REACH, -x) for x in places or [])]
             kept, end, removed, spans = [], 0, 0, 0
-            for a, b in sorted(zip(first or [], after or [], strict=True)):
+            for a, b in sorted(ranges):
                 b += LENGTH - 1
                 if a > end or not spans:
                     kept.append(raw[end:a])
@@ -271,21 +295,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     A passage is any 50 bytes of UTF-8; it stays in the document with the smallest id that has
     it, however often, and goes from all others, judged on the texts as given.  ``kept`` is the
     remaining bytes, which may cut a character.  A null text is empty; texts under 50 bytes
-    and rows without an id stay whole; rows that repeat an id count as one document, each
-    with its own text; an empty table stays empty.
+    stay whole, as do rows without an id or with one that another row has too, which are
+    compared with nothing; an empty table stays empty.
     """
     rows = with_python(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    long = rows.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    marked = long.mapInArrow(_mark_anchors, "hash long, doc_id long, place int, shared boolean").repartition("hash").mapInArrow(
-        _shared_anchors, "doc_id long, place int")
-    places = saved(marked.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "anchors")
-    cut = saved(long.join(places, "doc_id").withColumn("mark", F.xxhash64("text")).mapInArrow(
-        _cut, "anchor long, doc_id long, mark long, first int, after int, cutting binary"), "cuttings")
-    found = cut.filter("cutting is not null").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sort_shard, "doc_id long, mark long, first int, after int")
-    spans = cut.filter("cutting is null").drop("cutting", "anchor").unionByName(found).groupBy("doc_id", "mark").agg(
-        F.collect_list("first").alias("first"), F.collect_list("after").alias("after"))
-    return rows.withColumn("mark", F.xxhash64("text")).join(spans, ["doc_id", "mark"], "left").mapInArrow(
+    repeated = saved(rows.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
+    long = rows.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)).join(repeated, "doc_id", "left_anti")
+    judged = long.mapInArrow(_mark_anchors, "hash long, around long, doc_id long, place int").repartition("hash").mapInArrow(
+        _judge_anchors, "doc_id long, place int")
+    places = saved(judged.groupBy("doc_id").agg(F.collect_list("place").alias("places")).select(
+        "doc_id", F.filter("places", lambda x: x < 0).alias("removed"), F.filter("places", lambda x: x >= 0).alias("compare")), "anchors")
+    cut = long.join(places.filter(F.size("compare") > 0).select("doc_id", "compare"), "doc_id").mapInArrow(
+        _cut, "anchor long, doc_id long, first int, cutting binary")
+    spans = saved(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _sort_shard, "doc_id long, first int, after int").groupBy("doc_id").agg(
+        F.collect_list("first").alias("first"), F.collect_list("after").alias("after")), "repeats")
+    found = places.select("doc_id", "removed").join(spans, "doc_id", "full")
+    return rows.join(found, "doc_id", "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -64,3 +64,18 @@ def test_odd_documents(spark, odd):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_repeated_ids_stay_whole(spark):
+    text = "made up words " * 20
+    rows = [(1, text), (2, text), (2, text + "!"), (None, text), (3, text)]
+    got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(0, 0), (1, 0), (2, 0), (2, 0), (3, 280)]
+
+
+def test_short_texts_in_separate_tasks(spark):
+    # Made-up texts whose anchors lie near their ends, each in a task of its own.
+    rows = [(i, f"{'abcdefgh'[i]} the same forty letters and a few more of them to repeat {'ijklmnop'[i] * i}") for i in range(8)]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(8, "doc_id")).collect()
+    want = brute(rows)
+    assert all((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.doc_id] for r in got)
