@@ -82,10 +82,10 @@ def with_buckets(df: DataFrame, keys: list[str], time: str,
     else:
         found = df.agg(quantiles).first()[0] or []
         joined = df.withColumn(CUTS, F.lit(sorted(set(found))).cast("array<bigint>"))
-    return Bucketed(joined.withColumn(BUCKET, F.coalesce(_borders_passed(F.col(CUTS), t_us), F.lit(0)).cast("long")), True)
+    return Bucketed(joined.withColumn(BUCKET, F.coalesce(borders_passed(F.col(CUTS), t_us), F.lit(0)).cast("long")), True)
 
 
-def _borders_passed(cuts: Column, t_us: Column) -> Column:
+def borders_passed(cuts: Column, t_us: Column) -> Column:
     """How many of the ascending ``cuts`` are at or before a time, looking at every 32nd first."""
     passed = lambda some: F.size(F.filter(some, lambda c: c <= t_us))
     coarse = F.filter(cuts, lambda _, i: (i + 1) % STRIDE == 0)

@@ -86,3 +86,23 @@ def durations(markers: DataFrame, key: str = "key", marker: str = "marker", time
         F.col(seq).alias("end_" + seq),
         F.floor(elapsed_us / F.lit(1000)).cast("long").alias("duration_ms"),
     )
+
+
+def compare_fraud_limits(payments: DataFrame, small: list[float], large: list[float], within: str = FRAUD_WITHIN) -> DataFrame:
+    """How many alerts each pair of limits would give: ``small, large, alerts, accounts, timed_alerts, timed_accounts``.
+
+    A payment above ``large`` directly after one below ``small`` on its account alerts; timed
+    alerts are those at most ``within`` after it.  One pass finds the pairs of neighbours that
+    the widest limits flag; only these are compared with all limits.
+    """
+    rows = payments.filter(F.col("account_id").isNotNull() & F.col("ts").isNotNull() & F.col("amount").isNotNull())
+    near = ordered.with_previous(rows.select("account_id", "ts", "seq", "amount"), ["account_id"], ["ts", "seq"], ["ts", "amount"]).filter(
+        (F.col("amount") > min(large)) & (F.col("prev_amount") < max(small)))
+    timed = F.unix_micros("ts") - F.unix_micros("prev_ts") <= duration_micros(within)
+    pairs = payments.sparkSession.createDataFrame([(float(a), float(b)) for a in small for b in large], "small double, large double")
+    limits = F.array(*[F.struct(F.lit(float(a)).alias("small"), F.lit(float(b)).alias("large")) for a in small for b in large])
+    counts = near.select("account_id", timed.alias("timed"), F.inline(F.filter(
+        limits, lambda x: (F.col("amount") > x.large) & (F.col("prev_amount") < x.small)))).groupBy("small", "large").agg(
+        F.count("*").alias("alerts"), F.countDistinct("account_id").alias("accounts"), F.count_if(F.col("timed")).alias("timed_alerts"),
+        F.countDistinct(F.when(F.col("timed"), F.col("account_id"))).alias("timed_accounts"))
+    return pairs.join(counts, ["small", "large"], "left").na.fill(0)

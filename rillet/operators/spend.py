@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import json_codec
-from rillet.functions.time import duration_micros, floor_hour
+from rillet.functions.time import duration_micros, floor_hour, floor_to
 from rillet.operators import ordered
 from rillet.sources.tables import TRANSACTION
 
@@ -109,6 +109,26 @@ def on_time_rows(tx: DataFrame, time: str = "transaction_time", size: str = REPO
     return reportable(wm).filter(F.col("watermark").isNull() | (window_end > F.unix_micros("watermark"))).drop("watermark")
 
 
+def spend_corrections(tx: DataFrame, size: str = REPORT_WINDOW, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """The windows whose streamed report misses late rows: ``account_id, log_ts, late_rows,
+    reported_amount, corrected_amount``.
+
+    Rows are late as in :func:`late_rows`.  The reported amount sums the others, the corrected
+    one all rows; null amounts are ignored, and a sum of none is null.
+    """
+    wm = reportable(with_watermark_before(tx, delay=delay))
+    size_us = duration_micros(size)
+    hour = floor_to("transaction_time", size_us)
+    late = F.coalesce(F.unix_micros(hour) + size_us <= F.unix_micros("watermark"), F.lit(False))
+    return (
+        wm.select("account_id", "amount", hour.alias("log_ts"), late.alias("late"))
+        .groupBy("account_id", "log_ts")
+        .agg(F.count_if(F.col("late")).alias("late_rows"), F.sum(F.when(~F.col("late"), F.col("amount"))).alias("reported_amount"),
+             F.sum("amount").alias("corrected_amount"))
+        .filter("late_rows > 0")
+    )
+
+
 def report_bodies(report: DataFrame) -> DataFrame:
     """The JSON body posted for each report row: ``account_id, log_ts, body``."""
     return report.select("account_id", "log_ts", json_codec.encode(report, ["account_id", "log_ts", "amount"]).alias("body"))

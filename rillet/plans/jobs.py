@@ -24,10 +24,18 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or fresh_dir(spark, name)
 
 
+def _kept(result: DataFrame, name: str) -> DataFrame:
+    """``result`` written once and read back, so that its text form and its caller share one run."""
+    path = f"{fresh_dir(result.sparkSession, name)}/rows"
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count words per 5-second window and write ``word : count`` lines to ``out_dir``."""
     counts = text.word_count(spark, tables_dir)
     result = counts.withColumn("line", F.concat(F.col("word"), F.lit(" : "), F.col("count").cast("string")))
+    result = _kept(result, "word_count_job")
     write_text(result.select("line"), _out(spark, out_dir, "word_count_job"))
     return result
 
@@ -41,14 +49,14 @@ def write_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def click_counts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse clicks once, count per user, article (5 s) and in total (10 s), print ``(key,count)``."""
-    report = clicks.report_lines(clicks.click_report(spark, tables_dir))
+    report = _kept(clicks.report_lines(clicks.click_report(spark, tables_dir)), "click_counts_job")
     write_text(report.select("line"), _out(spark, out_dir, "click_counts_job"))
     return report
 
 
 def start_end_duration_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """START-to-END durations per key, printed as ``(key,duration_ms)`` lines."""
-    result = markers.duration_lines(markers.durations(spark, tables_dir))
+    result = _kept(markers.duration_lines(markers.durations(spark, tables_dir)), "start_end_duration_job")
     write_text(result.select("line"), _out(spark, out_dir, "start_end_duration_job"))
     return result
 
@@ -77,7 +85,7 @@ def keyword_alert_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     The updates are read from their durable table, so a rerun uses the same keywords.
     """
-    result = text.dynamic_keyword_filter(spark, tables_dir)
+    result = _kept(text.dynamic_keyword_filter(spark, tables_dir), "keyword_alert_job")
     write_text(result.select("message"), _out(spark, out_dir, "keyword_alert_job"))
     return result
 
@@ -126,12 +134,13 @@ def processing_time_window(spark: SparkSession, tables_dir: str, size: str = "5
 
     Rows get ``current_timestamp()`` as their time, so the result depends on when the job
     runs; the counts of all windows still sum to the number of words.  Update mode, as
-    an idle stream would never close a processing-time window.
+    an idle stream would never close a processing-time window; the watermark frees the
+    state of past windows.
     """
     use_utc(spark)
     log = fresh_dir(spark, "processing_time_window")
     src = load(spark, tables_dir, "text_lines", streaming=True)
-    stamped = src.withColumn("processed_at", F.current_timestamp())
+    stamped = src.withColumn("processed_at", F.current_timestamp()).withWatermark("processed_at", "0 seconds")
     counts = windows.word_count(stamped, time="processed_at", size=size)
 
     def keep(batch: DataFrame, batch_id: int) -> None:

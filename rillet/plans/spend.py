@@ -46,3 +46,11 @@ def poll_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per endpoint and hour of arrival: polls, timeouts, errors, decoded and quarantined."""
     use_utc(spark)
     return spend.poll_health(load(spark, tables_dir, "spend_polls"))
+
+
+def spend_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account-hours of the streamed report that miss late transactions, with both amounts.
+
+    Upserting ``corrected_amount`` by account and hour turns the streamed report into the full one.
+    """
+    return spend.spend_corrections(decode_json(spark, tables_dir))

@@ -41,6 +41,18 @@ def dynamic_keyword_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            load(spark, tables_dir, "keyword_updates"))
 
 
+def keyword_updates_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alert keyword in force after all updates, as a restarted job starts with it."""
+    use_utc(spark)
+    return keywords.current_keyword(load(spark, tables_dir, "keyword_updates"))
+
+
+def keyword_effect_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each alert keyword was in force, and how many lines it was tested on and matched."""
+    use_utc(spark)
+    return keywords.keyword_effects(load(spark, tables_dir, "text_lines"), load(spark, tables_dir, "keyword_updates"))
+
+
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw text lines under the declared line schema, unchanged."""
     use_utc(spark)

@@ -103,10 +103,10 @@ def test_dynamic_keyword_matches_brute(spark, request, table):
     assert brute.same(brute.collect(text.dynamic_keyword_filter(spark, d)), exp)
 
 
-def test_dynamic_keyword_small_buckets(spark, odd):
+def test_dynamic_keyword_with_more_updates_than_borders(spark, odd, monkeypatch):
     from rillet.sources.tables import load
-    got = keywords.dynamic_keyword_filter(load(spark, odd, "text_lines"), load(spark, odd, "keyword_updates"),
-                                          bucket="7 minutes")
+    monkeypatch.setattr(keywords, "MOST_BUCKETS", 8)
+    got = keywords.dynamic_keyword_filter(load(spark, odd, "text_lines"), load(spark, odd, "keyword_updates"))
     exp = brute.dynamic_keyword(brute.rows(odd, "text_lines"), brute.rows(odd, "keyword_updates"))
     assert brute.same(brute.collect(got), exp)
 
