@@ -3,7 +3,7 @@
 import brute
 from rillet.operators import keywords
 from rillet.plans import payments, spend, text
-from rillet.sources.tables import KEYWORD_UPDATES
+from rillet.sources.tables import KEYWORD_UPDATES, load
 
 
 def ordered_updates(d):
@@ -53,3 +53,17 @@ def test_fraud_limits(spark, odd):
     assert (live.alerts, live.accounts) == (len(plain), len({r[0] for r in plain}))
     assert (live.timed_alerts, live.timed_accounts) == (len(timed), len({r[0] for r in timed}))
     assert all(got[a, b].alerts <= got[5.0, 200.0].alerts and got[a, b].alerts >= got[0.5, 2000.0].alerts for a, b in got)
+
+
+def test_ledger_takes_each_transaction_once_in_any_order(spark, odd, tmp_path):
+    groups = {}
+    for r in brute.decoded(brute.rows(odd, "spend_polls")):
+        if None not in r[2:5]:
+            groups.setdefault((r[2], r[4], r[3]), []).append((r[1], r[0]))
+    exp = [(*k, len(v), min(v)[1], min(v)[0]) for k, v in groups.items()]
+    polls = load(spark, odd, "spend_polls")
+    for part in (polls.filter("poll_id % 3 = 1"), polls.filter("poll_id % 3 != 1"), polls):
+        ledger = spend.take_in_polls(part, str(tmp_path))
+    assert brute.same(brute.collect(ledger), exp)
+    taken = spark.read.parquet(f"{tmp_path}/polls")
+    assert taken.count() == polls.count() == taken.filter("reason is not null").count() + sum(r[3] for r in exp)
