@@ -184,8 +184,7 @@ def _judged(hashes: np.ndarray, around: np.ndarray, docs: np.ndarray) -> np.ndar
         least = np.repeat(docs[order][first], np.diff(np.append(first, len(order))))
         heads = np.flatnonzero(new_anchor)
         kinds = np.repeat(np.add.reduceat(new_around.astype(int), heads), np.diff(np.append(heads, len(order))))
-        # Equal surroundings within the smallest document are compared once.
-        state[order] = np.where(docs[order] > least, REMOVE, np.where((kinds > 1) & new_around, COMPARE, ALONE))
+        state[order] = np.where(docs[order] > least, REMOVE, np.where(kinds > 1, COMPARE, ALONE))
     return state
 
 
@@ -222,21 +221,23 @@ def _judge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The surroundings of each anchor to compare."""
+    """The surroundings of each anchor to compare; equal ones of a document are one row with all their places."""
     for batch in slices(batches, "text"):
         data, offsets = text_bytes(batch.column("text"))
         raw = data.tobytes()
         rows = []
         for doc_id, base, end, places in zip(batch.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(),
                                              batch.column("compare").to_pylist(), strict=True):
+            found: dict[tuple[int, bytes], list[int]] = {}
             for place in places:
                 first = max(place - REACH, 0)
                 cutting = raw[base + first:min(base + place + LENGTH, end)]
                 if len(cutting) >= LENGTH:
-                    rows.append((zlib.crc32(raw[base + place:base + place + GRAM]), doc_id, first, cutting))
+                    found.setdefault((zlib.crc32(raw[base + place:base + place + GRAM]), cutting), []).append(first)
+            rows.extend((anchor, doc_id, first, cutting) for (anchor, cutting), first in found.items())
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
-                zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.binary()), strict=True)],
+                zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary()), strict=True)],
                 names=["anchor", "doc_id", "first", "cutting"])
 
 
@@ -249,7 +250,7 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) ->
         def settle() -> Iterator[pa.RecordBatch]:
             found = repeats([row[3] for row in waiting], np.array([row[1] for row in waiting]), folder)
             if found:
-                rows = [(waiting[i][1], waiting[i][2] + a, waiting[i][2] + b) for i, a, b in found]
+                rows = [(waiting[i][1], first + a, first + b) for i, a, b in found for first in waiting[i][2]]
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(
                     zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["doc_id", "first", "after"])
 
@@ -260,7 +261,7 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) ->
                     yield from settle()
                     waiting, size = [], 0
                 waiting.append(row)
-                size += len(row[3]) + 1
+                size += len(row[3]) + 4 * len(row[2])
         if waiting:
             yield from settle()
 
@@ -306,7 +307,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     places = saved(judged.groupBy("doc_id").agg(F.collect_list("place").alias("places")).select(
         "doc_id", F.filter("places", lambda x: x < 0).alias("removed"), F.filter("places", lambda x: x >= 0).alias("compare")), "anchors")
     cut = long.join(places.filter(F.size("compare") > 0).select("doc_id", "compare"), "doc_id").mapInArrow(
-        _cut, "anchor long, doc_id long, first int, cutting binary")
+        _cut, "anchor long, doc_id long, first array<int>, cutting binary")
     spans = saved(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _sort_shard, "doc_id long, first int, after int").groupBy("doc_id").agg(
         F.collect_list("first").alias("first"), F.collect_list("after").alias("after")), "repeats")

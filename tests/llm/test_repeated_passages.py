@@ -62,6 +62,24 @@ def test_odd_documents(spark, odd):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (n_bytes, removed, spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_passages_repeated_within_a_later_document(spark):
+    draw = random.Random(9)
+
+    def letters(size):
+        return "".join(draw.choice("abcdefghij ") for _ in range(size))
+
+    # Made-up texts: a later document holds a passage of a smaller one several times, in surroundings of its own.
+    rows = []
+    for i in range(0, 60, 2):
+        shared, before, after = letters(50 + i), letters(40), letters(40)
+        rows += [(i, letters(60) + shared + letters(60)), (i + 1, letters(i) + (before + shared + after) * (2 + i % 3))]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    want = brute(rows)
+    assert len(got) == len(rows)
+    for r in got:
+        assert (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) == want[r.doc_id], r.doc_id
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
