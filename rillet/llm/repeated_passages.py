@@ -201,6 +201,7 @@ def _mark_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         removed = _judged(hashes, around, docs) == REMOVE
         keys = np.where(removed, place.astype(np.uint64) * NEVER, hashes).view(np.int64)
         yield pa.RecordBatch.from_pydict({"hash": keys, "around": np.where(removed, np.uint64(0), around).view(np.int64), "doc_id": docs,
+                                          "variant": batch.column("variant").to_numpy()[text],
                                           "place": np.where(removed, -1 - (place - offsets[text]), place - offsets[text]).astype(np.int32)})
 
 
@@ -209,7 +210,7 @@ def _judge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     received = list(batches)
     if received:
         rows = pa.Table.from_batches(received).combine_chunks()
-        hashes, around, docs, place = (rows[name].to_numpy() for name in ("hash", "around", "doc_id", "place"))
+        hashes, around, docs, variant, place = (rows[name].to_numpy() for name in ("hash", "around", "doc_id", "variant", "place"))
         settled = place < 0
         state = np.full(len(place), REMOVE, np.int8)
         state[~settled] = _judged(hashes[~settled], around[~settled], docs[~settled])
@@ -217,7 +218,7 @@ def _judge_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         kept = np.flatnonzero(state != ALONE)
         for start in range(0, len(kept), 100_000):
             part = kept[start:start + 100_000]
-            yield pa.RecordBatch.from_pydict({"doc_id": docs[part], "place": place[part]})
+            yield pa.RecordBatch.from_pydict({"doc_id": docs[part], "variant": variant[part], "place": place[part]})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,19 +227,20 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column("text"))
         raw = data.tobytes()
         rows = []
-        for doc_id, base, end, places in zip(batch.column("doc_id").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(),
-                                             batch.column("compare").to_pylist(), strict=True):
+        for doc_id, variant, base, end, places in zip(
+                batch.column("doc_id").to_pylist(), batch.column("variant").to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist(),
+                batch.column("compare").to_pylist(), strict=True):
             found: dict[tuple[int, bytes], list[int]] = {}
             for place in places:
                 first = max(place - REACH, 0)
                 cutting = raw[base + first:min(base + place + LENGTH, end)]
                 if len(cutting) >= LENGTH:
                     found.setdefault((zlib.crc32(raw[base + place:base + place + GRAM]), cutting), []).append(first)
-            rows.extend((anchor, doc_id, first, cutting) for (anchor, cutting), first in found.items())
+            rows.extend((anchor, doc_id, variant, first, cutting) for (anchor, cutting), first in found.items())
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(
-                zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary()), strict=True)],
-                names=["anchor", "doc_id", "first", "cutting"])
+                zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.binary()), strict=True)],
+                names=["anchor", "doc_id", "variant", "first", "cutting"])
 
 
 def _sort_shard(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
@@ -248,20 +250,21 @@ def _sort_shard(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) ->
         size = 0
 
         def settle() -> Iterator[pa.RecordBatch]:
-            found = repeats([row[3] for row in waiting], np.array([row[1] for row in waiting]), folder)
+            found = repeats([row[4] for row in waiting], np.array([row[1] for row in waiting]), folder)
             if found:
-                rows = [(waiting[i][1], first + a, first + b) for i, a, b in found for first in waiting[i][2]]
+                rows = [(*waiting[i][1:3], first + a, first + b) for i, a, b in found for first in waiting[i][3]]
                 yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int32()), strict=True)], names=["doc_id", "first", "after"])
+                    zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)],
+                    names=["doc_id", "variant", "first", "after"])
 
         for batch in batches:
-            columns = [batch.column(name).to_pylist() for name in ("anchor", "doc_id", "first", "cutting")]
+            columns = [batch.column(name).to_pylist() for name in ("anchor", "doc_id", "variant", "first", "cutting")]
             for row in zip(*columns, strict=True):
                 if size >= most_bytes and row[0] != waiting[-1][0]:
                     yield from settle()
                     waiting, size = [], 0
                 waiting.append(row)
-                size += len(row[3]) + 4 * len(row[2])
+                size += len(row[4]) + 4 * len(row[3])
         if waiting:
             yield from settle()
 
@@ -296,23 +299,28 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     A passage is any 50 bytes of UTF-8; it stays in the document with the smallest id that has
     it, however often, and goes from all others, judged on the texts as given.  ``kept`` is the
     remaining bytes, which may cut a character.  A null text is empty; texts under 50 bytes
-    stay whole, as do rows without an id or with one that another row has too, which are
-    compared with nothing; an empty table stays empty.
+    and rows without an id stay whole; rows that repeat an id count as one document, each
+    with its own text; an empty table stays empty.
     """
-    rows = with_python(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    repeated = saved(rows.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    long = rows.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH)).join(repeated, "doc_id", "left_anti")
-    judged = long.mapInArrow(_mark_anchors, "hash long, around long, doc_id long, place int").repartition("hash").mapInArrow(
-        _judge_anchors, "doc_id long, place int")
-    places = saved(judged.groupBy("doc_id").agg(F.collect_list("place").alias("places")).select(
-        "doc_id", F.filter("places", lambda x: x < 0).alias("removed"), F.filter("places", lambda x: x >= 0).alias("compare")), "anchors")
-    cut = long.join(places.filter(F.size("compare") > 0).select("doc_id", "compare"), "doc_id").mapInArrow(
-        _cut, "anchor long, doc_id long, first array<int>, cutting binary")
+    given = with_python(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    repeated = saved(given.groupBy("doc_id").count().filter("count > 1").select("doc_id", F.lit(True).alias("several")), "repeated-ids")
+    # Tells the texts of one id apart; most ids have one text, which needs no hash.
+    rows = given.join(repeated, "doc_id", "left").select(
+        "doc_id", F.when(F.col("several"), F.xxhash64("text")).otherwise(F.lit(0).cast("long")).alias("variant"), "text")
+    key = ["doc_id", "variant"]
+    long = rows.filter(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
+    judged = long.mapInArrow(_mark_anchors, "hash long, around long, doc_id long, variant long, place int").repartition("hash").mapInArrow(
+        _judge_anchors, "doc_id long, variant long, place int")
+    # Rows with the same id and text find the same places.
+    places = saved(judged.groupBy(key).agg(F.array_distinct(F.collect_list("place")).alias("places")).select(
+        *key, F.filter("places", lambda x: x < 0).alias("removed"), F.filter("places", lambda x: x >= 0).alias("compare")), "anchors")
+    cut = long.join(places.filter(F.size("compare") > 0).select(*key, "compare"), key).mapInArrow(
+        _cut, "anchor long, doc_id long, variant long, first array<int>, cutting binary")
     spans = saved(cut.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _sort_shard, "doc_id long, first int, after int").groupBy("doc_id").agg(
-        F.collect_list("first").alias("first"), F.collect_list("after").alias("after")), "repeats")
-    found = places.select("doc_id", "removed").join(spans, "doc_id", "full")
-    return rows.join(found, "doc_id", "left").mapInArrow(
+        _sort_shard, "doc_id long, variant long, first int, after int").groupBy(key).agg(
+        F.collect_set(F.struct("first", "after")).alias("spans")).select(*key, "spans.first", "spans.after"), "repeats")
+    found = places.select(*key, "removed").join(spans, key, "full")
+    return rows.join(found, key, "left").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -6,14 +6,14 @@ import numpy as np
 from rillet.llm.repeated_passages import remove_repeats, repeated_passage_report, sorted_suffixes
 
 
-def brute(rows, length=50):
-    """Removed bytes by looking up every 50-byte string among all documents."""
+def brute_rows(rows, length=50):
+    """What each row keeps, by looking up every 50-byte string among all documents."""
     holders = {}
     for doc_id, text in rows:
         data = (text or "").encode()
         for i in range(len(data) - length + 1):
             holders[data[i:i + length]] = min(doc_id, holders.get(data[i:i + length], doc_id))
-    out = {}
+    out = []
     for doc_id, text in rows:
         data = (text or "").encode()
         gone = bytearray(len(data))
@@ -21,10 +21,14 @@ def brute(rows, length=50):
             if holders[data[i:i + length]] < doc_id:
                 gone[i:i + length] = b"\1" * length
         spans = sum(1 for i, x in enumerate(gone) if x and not (i and gone[i - 1]))
-        out[doc_id] = (len(data), sum(gone), spans, bytes(x for x, g in zip(data, gone, strict=True) if not g))
+        out.append((len(data), sum(gone), spans, bytes(x for x, g in zip(data, gone, strict=True) if not g)))
     return out
 
 
+def brute(rows):
+    return dict(zip((doc_id for doc_id, _ in rows), brute_rows(rows), strict=True))
+
+
 def test_suffix_order(tmp_path):
     draw = np.random.default_rng(3)
     for letters, size in [(2, 3000), (1, 200), (200, 2000), (3, 1), (4, 5000)]:
@@ -84,11 +88,20 @@ def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_repeated_ids_stay_whole(spark):
+def test_rows_with_one_id_are_one_document(spark):
     text = "made up words " * 20
     rows = [(1, text), (2, text), (2, text + "!"), (None, text), (3, text)]
     got = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
-    assert got == [(0, 0), (1, 0), (2, 0), (2, 0), (3, 280)]
+    assert got == [(0, 0), (1, 0), (2, 280), (2, 280), (3, 280)]
+
+    draw = random.Random(10)
+    passages = ["".join(draw.choice("abcdefghij ") for _ in range(draw.randint(50, 200))) for _ in range(10)]
+    # Made-up texts, several for most ids, and some rows twice.
+    rows = [(i % 25, "|".join([str(draw.random()), *draw.choices(passages, k=draw.randint(0, 3))])) for i in range(60)]
+    rows += rows[::4]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    want = [(doc_id, *found) for (doc_id, _), found in zip(rows, brute_rows(rows), strict=True)]
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(want)
 
 
 def test_short_texts_in_separate_tasks(spark):
