@@ -45,6 +45,9 @@ class WordEncoder:
     def __init__(self, definition: bytes, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_buffer(definition)
+        #: Tokens that the tokenizer looks for before it ignores case, in small letters.
+        self.added = [LOWER[np.frombuffer(token.content.encode(), np.uint8)].tobytes()
+                      for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
         self.most_words = most_words
         self.known: dict[str, bytes] = {}
 
@@ -69,8 +72,14 @@ class WordEncoder:
         cut[1:] |= letter[:-1] & stop[1:]
         # A mark after a capital may combine with the small letter only, so such capitals stay.
         plain = np.append(data[1:] < 0x80, True)[:len(data)]
-        data = np.where(plain, LOWER[data], data)
-        words = split(data, offsets, SPACES, cut)
+        lower = LOWER[data]
+        small, raw = np.where(plain, lower, data), lower.tobytes()
+        for token in self.added:
+            at = raw.find(token)
+            while at >= 0:
+                small[at:at + len(token)] = data[at:at + len(token)]
+                at = raw.find(token, at + 1)
+        words = split(small, offsets, SPACES, cut)
         codes, distinct = coded(words.values)
         each = self._ids(distinct.to_pylist())
         flat = np.frombuffer(b"".join(each), np.uint32)

@@ -34,9 +34,10 @@ def tokenizer():
     return Tokenizer.from_file(FILE)
 
 
-# Texts made up for the tests: combining marks, contractions, odd spaces, punctuation runs.
+# Texts made up for the tests: combining marks, contractions, odd spaces, punctuation runs, special tokens in any case.
 TEXTS = {5: "Hello, World... it's J̌x é.", 2: None, 3: "", 11: "a.b,c ., x y　z\x1cq", 7: "1d10t!! 100,000.5 don't.'s",
-         8: "İstanbul T̈ ≠ ≮", 1: "word " * 30_000, 9: "x" * 5_000, 10: "\x00 \t\r\n"}
+         8: "İstanbul T̈ ≠ ≮", 1: "word " * 30_000, 9: "x" * 5_000, 10: "\x00 \t\r\n",
+         12: "A<|ENDOFTEXT|>B <|StartOfText|> C<|endoftext|>D <|startoftext|>."}
 
 
 def test_ids_equal_the_tokenizers(spark, tokenizer, tmp_path):
