@@ -9,7 +9,7 @@ from rillet.llm.language import identify_language, language_report, learn_langua
 from rillet.llm.language_model import (CLASSES, LogBilinear, Vocabulary, classes, count_words, language_model_report, score_texts,
                                        tokens, vocabulary)
 from rillet.llm.quality import drawn_rows, kth_largest, quality_report, resample
-from rillet.llm.toxicity import CharacterModel, learn_toxicity, count_toxic_words, restore, toxicity_report
+from rillet.llm.toxicity import CharacterModel, ToxicityModel, learn_toxicity, count_toxic_words, restore, toxicity_report
 
 # All texts here are made up for the tests.
 SYLLABLES = {"aa": ["ka", "ti", "mo", "re"], "bb": ["sch", "ung", "ver", "ö"], "cc": ["ción", "ado", "ez", "lla"]}
@@ -60,6 +60,17 @@ def test_disguised_words_are_restored():
     assert restore("$tup1d", letters) == "stupid" and restore("letter", letters) == "letter"
 
 
+def test_every_disguise_is_decoded():
+    words = ["idiot", "loser", "dumbass", "stupid", "hux", "blödian", "house", "letter", "class", "still", "the", "shuxen"]
+    model = ToxicityModel({"idiot", "loser", "dumbass", "stupid", "hux", "blödian"}, CharacterModel((word, 50) for word in words))
+    # Disguises made up for the test.
+    written = {"iddiiot": "idiot", "dumba55": "dumbass", "dumba$$": "dumbass", "57upid": "stupid", "los€r": "loser", "blöödian": "blödian",
+               "the h u x .": "hux", "b l ö d i a n": "blödian", "a h u x": "hux"}
+    assert model.toxic_words(pa.array(list(written))) == [{word} for word in written.values()]
+    clean = ["letter", "still class", "s h u x e n", "100,000.5", "4 5 5", "$455", "house!", "", None]
+    assert model.toxic_words(pa.array(clean)) == [set()] * len(clean)
+
+
 def test_toxic_texts_are_found_however_written(spark):
     draw = random.Random(4)
     rows = []
