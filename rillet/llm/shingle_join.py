@@ -6,15 +6,14 @@ text shares at most as much with any point inside a box as with the box's upper
 of such boxes leaves the pairs that may be similar enough; those are verified on their full sets.
 
 Unrelated texts of one length have nearly equal counts, so boxes over a whole corpus would exclude
-little.  Trees are therefore built per family:
+little.  Trees are therefore built for texts that have something in common:
 
-1. Equal sets are one node.  Sets that are similar enough differ in at most ``d`` shingles.  Dealt
-   into ``d + 2`` bundles by hash, at least two bundles are equal in both, so nodes that share no
-   bundle never need to meet.
+1. Equal sets are one node.  Sets that are similar enough differ in few shingles.  Dealt by hash into
+   more bundles than that, some bundles are equal in both, so nodes that share no bundle never meet.
 2. The nodes of a bundle are first compared with one of them: bound, then full sets.  In a large
    group of copies this links nearly all members at linear cost.
-3. Where a bundle's nodes are still not connected, all nodes connected over such bundles are a
-   family.  Its R-tree finds the links that are left.  Families are cut into blocks of bounded size.
+3. Where a bundle's nodes are still not connected, an R-tree of them finds the pairs that are left.
+   Large bundles are cut into blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -57,10 +56,12 @@ def count_vectors(sets: list[np.ndarray]) -> np.ndarray:
 def bundle_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of which any two different sets that are similar enough share one, and the set of each key.
 
-    The number of bundles depends on the larger set's size class, so a set has bundles for its own
-    class and for those that larger partners may have.  If two or more of a set's bundles are empty,
-    the equal ones might be just these.  Such sets get further keys: their least hashes, so many that
-    similar sets have one in common.
+    Similar sets differ in at most ``d`` shingles, so of ``d + s`` bundles they have ``s`` in common.
+    Of these, the fullest is among the ``d + 1`` fullest bundles of both, which become the keys: a
+    bundle of one or two shingles says little, and most such are left out.  ``d`` and ``s`` depend on
+    the larger set's size class; a set has keys for its own class and those of larger partners.  A set
+    with fewer than ``d + 1`` bundles that aren't empty gets further keys: its least hashes, so many
+    that similar sets have one in common.
     """
     sizes = np.array([len(x) for x in sets], np.int64)
     hashes = np.concatenate([*sets, np.zeros(0, np.uint64)])
@@ -79,17 +80,21 @@ def bundle_keys(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.nd
         used = (sizes > 0) & (own + above < len(differing)) & ((above == 0) | (edges[reach] <= sizes * 100 // percent))
         if not used.any():
             break
-        bundles = np.where(used & (differing[reach] > 0), differing[reach] + 2, 0)
+        wanted = np.where(used & (differing[reach] > 0), differing[reach] + 1, 0)
+        bundles = np.where(wanted > 0, wanted + wanted // 3 + 1, 0)
         starts = np.cumsum(bundles) - bundles
         chosen = np.repeat(bundles > 0, sizes)
         slot = np.repeat(starts, sizes)[chosen] + turn[chosen] % np.repeat(bundles, sizes)[chosen]
         total = int(bundles.sum())
-        held = np.bincount(slot, minlength=total) > 0
+        held = np.bincount(slot, minlength=total)
         key = np.bincount(slot, low[chosen], total).astype(np.uint64) * ODD[1] + np.bincount(slot, high[chosen], total).astype(np.uint64) * ODD[2]
         owner = np.repeat(np.arange(len(sets)), bundles)
-        keys.append((key + np.repeat(reach, bundles).astype(np.uint64) * ODD[3])[held])
-        owners.append(owner[held])
-        thin |= np.bincount(owner[~held], minlength=len(sets)) > 1
+        fullest = np.lexsort((key, -held, owner))
+        kept = fullest[np.arange(total) - np.repeat(starts, bundles) < np.repeat(wanted, bundles)]
+        thin |= np.bincount(owner[kept[held[kept] == 0]], minlength=len(sets)) > 0
+        kept = kept[held[kept] > 0]
+        keys.append(key[kept] + np.repeat(reach, bundles)[kept].astype(np.uint64) * ODD[3])
+        owners.append(owner[kept])
     for i in np.flatnonzero(thin).tolist():
         least = sets[i][:sizes[i] - (-(-percent * sizes[i] // 100)) + 1]
         keys.append(least * ODD[3] + np.uint64(1))
@@ -137,27 +142,21 @@ def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return bool(may_link(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other), percent))
 
 
-def tree_links(sets: list[np.ndarray], label: np.ndarray, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all members that are similar enough and not connected by ``label`` yet.
+def tree_pairs(vectors: np.ndarray, sizes: np.ndarray, label: np.ndarray, block: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs with different labels that the bound allows to be linked.
 
     If ``block`` names two blocks, those of one ask the tree of the other.
     """
-    vectors, sizes, label = count_vectors(sets), np.array([len(x) for x in sets]), label.copy()
     names = np.unique(block)
     inside = np.flatnonzero(block == names[0])
     across = len(names) > 1
-    links = []
     for one, other in CountTree(vectors, sizes, inside, percent).candidates(np.flatnonzero(block != names[0]) if across else inside):
         open_ones = (label[one] != label[other]) & (across | (one < other))
-        for i, j in zip(one[open_ones].tolist(), other[open_ones].tolist(), strict=True):
-            if label[i] != label[j] and linked(sets[i], sets[j], percent):
-                links.append((i, j))
-                label[label == label[j]] = label[i]
-    return links
+        yield one[open_ones], other[open_ones]
 
 
 def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85, size: int = 4,
-                  block_shingles: int = 1_000_000) -> DataFrame:
+                  block_members: int = 4096) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
     Texts are linked if ``percent`` or more of the shingles of either are in both; a row's
@@ -201,50 +200,48 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
             sizes = (batch.column(c).to_numpy() for c in ("pivot_size", "n_shingles"))
             yield batch.select(["pivot", "node"]).filter(pa.array(may_link(np.minimum(one, other).sum(axis=1), *sizes, percent)))
 
-    possible = saved(sided.mapInArrow(within_bound, "pivot long, node long"), "possible-links")
-
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
             sets = text_sets(batch.column("text"), size)
             same = pa.array([a == b for a, b in zip(set_names(sets), batch.column("name").to_pylist(), strict=True)])
             yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "shingles": pa.array([x.tobytes() for x in sets], pa.binary())}).filter(same)
 
-    def with_sets(wanted: DataFrame) -> DataFrame:
-        """``node, shingles`` of the wanted nodes, from the texts that they stand for."""
-        firsts = nodes.join(wanted.select("node").distinct(), "node", "left_semi").select(
-            "node", "name", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"))
-        found = rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
-        return found.select("node", "name", "text").mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"])
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (batch.column(c).to_pylist() for c in ("pivot_shingles", "shingles"))
             yield batch.select(["pivot", "node"]).filter(pa.array([
                 linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in zip(one, other, strict=True)], pa.bool_()))
 
-    sets = saved(with_sets(possible.select("node").unionByName(possible.select(F.col("pivot").alias("node")))), "star-sets")
-    links = possible.join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node").mapInArrow(verify, "pivot long, node long")
-    stars_of = saved(components(links, "pivot", "node"), "stars")
+    def links(possible: DataFrame) -> DataFrame:
+        """The pairs that are similar enough, judged on full sets made anew from the texts that the nodes stand for."""
+        possible = saved(possible, "possible-links")
+        asked = possible.select("node").unionByName(possible.select(F.col("pivot").alias("node"))).distinct()
+        firsts = nodes.join(asked, "node", "left_semi").select("node", "name", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"))
+        found = rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
+        sets = saved(found.select("node", "name", "text").mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+        return possible.join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node").mapInArrow(verify, "pivot long, node long")
+
+    stars_of = saved(components(links(sided.mapInArrow(within_bound, "pivot long, node long")), "pivot", "node"), "stars")
 
     # Bundles of more than two nodes, as the pair of a smaller one has been compared.
     labelled = bundled.filter("members > 2").join(stars_of, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    unsettled = labelled.groupBy("bundle").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-    families = components(labelled.join(unsettled, "bundle").select("pivot", "node"), "pivot", "node").select("node", F.col("root").alias("family"))
-    members = saved(families.join(nodes.select("node", "n_shingles"), "node").join(stars_of, "node", "left").select(
-        "family", "node", "n_shingles", F.coalesce("root", "node").alias("label")), "tree-members")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("blocks"))
-    dealt = members.join(blocks, "family").join(with_sets(members), "node").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    unsettled = labelled.groupBy("bundle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
+    blocks = F.ceil(F.col("members") / block_members).cast("int")
+    dealt = labelled.join(unsettled, "bundle").join(vectors, "node").withColumns(
+        {"block": F.pmod(F.xxhash64("node"), blocks).cast("int"), "other": F.explode(F.sequence(F.lit(0), blocks - 1))}).select(
+        "bundle", "node", "label", "n_shingles", "counts", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def search(group: pa.Table) -> pa.Table:
-        found = tree_links([np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()],
-                           group.column("label").to_numpy(), group.column("block").to_numpy(), percent)
-        label = group.column("label").to_numpy()
-        one, other = (np.array([link[side] for link in found], np.int64) for side in (0, 1))
-        return pa.table({"a": label[one], "b": label[other]})
-
-    later = components(dealt.select("family", "label", "block", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-                       .groupBy("family", "low", "high").applyInArrow(search, "a long, b long"))
+        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
+        node, sizes, label, block = (group.column(c).to_numpy() for c in ("node", "n_shingles", "label", "block"))
+        pairs = list(tree_pairs(counts, sizes, label, block, percent))
+        one, other = (node[np.concatenate([pair[side] for pair in pairs] + [np.zeros(0, np.int64)])] for side in (0, 1))
+        return pa.table({"pivot": np.minimum(one, other), "node": np.maximum(one, other)})
+
+    left = links(dealt.groupBy("bundle", "low", "high").applyInArrow(search, "pivot long, node long").distinct())
+    of_pivot, of_node = (stars_of.toDF(side, f"{side}_root") for side in ("pivot", "node"))
+    later = components(left.join(of_pivot, "pivot", "left").join(of_node, "node", "left").select(
+        F.coalesce("pivot_root", "pivot").alias("pivot"), F.coalesce("node_root", "node").alias("node")), "pivot", "node")
     roots = nodes.select("node", "name", "doc_id").join(stars_of, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root").join(
         later.select(F.col("node").alias("label"), "root"), "label", "left").select("name", "doc_id", F.coalesce("root", "label").alias("root"))
     roots = saved(roots, "shingle-roots")

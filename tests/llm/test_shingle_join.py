@@ -50,11 +50,11 @@ def made_up(seed):
     return rows
 
 
-@pytest.mark.parametrize("block_shingles", [1_000_000, 300])
-def test_equals_all_pairs(spark, block_shingles):
+@pytest.mark.parametrize("block_members", [4096, 3])
+def test_equals_all_pairs(spark, block_members):
     rows = made_up(4)
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, node string")
-    assert got(similar_texts(docs, block_shingles=block_shingles)) == brute(rows)
+    assert got(similar_texts(docs, block_members=block_members)) == brute(rows)
 
 
 def test_given_documents(spark, odd, sf001):
