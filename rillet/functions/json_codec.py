@@ -98,6 +98,10 @@ def decode(df: DataFrame, text: str, schema: T.StructType) -> DataFrame:
         fine = fine & (v.isNull() | F.is_variant_null(v) | F.col(f"_x_{f.name}").isNotNull())
     alone = F.coalesce(F.try_variant_get(F.col(PARSED), "$[1]", "string") == "0", F.lit(False)) & F.try_variant_get(
         F.col(PARSED), "$[2]", "variant").isNull()
+    # A text with a bracket could close the array itself; whatever it would need for that is not
+    # valid inside an object.
+    inside_object = F.try_parse_json(F.concat(F.lit('{"a":'), t, F.lit("}"))).isNotNull()
+    alone = alone & F.when(F.contains(t, F.lit("]")), inside_object).otherwise(F.lit(True))
     reason = (
         F.when(t.isNull() | (t == ""), F.lit("no_body"))
         .when(F.col(PARSED).isNull() | ~alone, F.lit("bad_json"))

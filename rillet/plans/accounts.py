@@ -10,12 +10,11 @@ from rillet.sources.tables import load
 
 
 def encode_accounts(accounts: DataFrame, key: str = "account_id") -> DataFrame:
-    """``key, body``: every other column encoded as one flat JSON object.
+    """``key, body``: all columns, the key included, encoded as one flat JSON object.
 
     Raises ``TypeError`` when a column has a type the encoder cannot write.
     """
-    others = [c for c in accounts.columns if c != key]
-    return accounts.select(key, json_codec.encode(accounts, others).alias("body"))
+    return accounts.select(key, json_codec.encode(accounts).alias("body"))
 
 
 def encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:

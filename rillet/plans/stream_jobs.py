@@ -18,7 +18,7 @@ from rillet.session import make_dir
 from rillet.sinks.files import append_table
 from rillet.sources import http
 from rillet.sources.declared import SinkTable, declare_sink
-from rillet.sources.tables import LINES, PAYMENTS, SPEND_POLLS
+from rillet.sources.tables import LINES, PAYMENTS, SPEND_POLLS, read_lines
 from rillet.streaming import streams
 from rillet.streaming.replay import read_stream
 from rillet.streaming.runner import run_foreach_batch, run_to_sink
@@ -89,4 +89,33 @@ def spend_report_job(spark: SparkSession, source_dir: str, work_dir: str, receiv
     return sink.name
 
 
-__all__ = ["fraud_alert_job", "checkpointed_word_count_job", "spend_report_job"]
+def overdue_start_job(spark: SparkSession, source_dir: str, table: str, checkpoint: str, delay: str = "1 second",
+                      timeout: str = "4 hours", continuous: bool = False):
+    """Alerts on starts without an end within ``timeout``, appended to the Parquet table ``table``."""
+    alerts = streams.overdue_starts_stream(read_stream(spark, source_dir, LINES), delay, timeout)
+    return run_to_sink(alerts, table, checkpoint, trigger=_trigger(continuous))
+
+
+def trending_article_job(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, delay: str = "0 seconds",
+                         few: int = 10, continuous: bool = False):
+    """The ``few`` most clicked articles of each past hour, every five minutes, one folder per micro-batch.
+
+    Windows are ranked as they close.  Read the result with ``<out_dir>/*``.
+    """
+    counts = streams.sliding_click_counts(read_stream(spark, source_dir, LINES), delay=delay)
+    return run_foreach_batch(counts, lambda batch, i: append_table(streams.most_clicked(batch, few), out_dir, i), checkpoint,
+                             trigger=_trigger(continuous))
+
+
+def text_folder_word_count_job(spark: SparkSession, folder: str, table: str, checkpoint: str, continuous: bool = False) -> streams.UpsertTable:
+    """Counts of all words in the text files of ``folder``, those that land later included.
+
+    The counts so far are the rows of the returned table, also between runs.
+    """
+    counts = streams.UpsertTable(table, ["word"])
+    run_foreach_batch(streams.running_word_counts(read_lines(spark, folder, streaming=True, fmt="text")), counts.upsert, checkpoint,
+                      output_mode="update", trigger=_trigger(continuous))
+    return counts
+
+
+__all__ = ["overdue_start_job", "trending_article_job", "text_folder_word_count_job", "fraud_alert_job", "checkpointed_word_count_job", "spend_report_job"]

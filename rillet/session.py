@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -52,6 +53,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in ``path``; none if it does not exist."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in files.listStatus(hadoop_path) if entry.isDirectory()] if files.exists(hadoop_path) else []
+
+
 def publish_dir(spark: SparkSession, written: str, target: str) -> None:
     """Give the folder ``written`` its final name in one step, so readers see all of it or nothing."""
     source, dest = (spark._jvm.org.apache.hadoop.fs.Path(x) for x in (written, target))
@@ -81,6 +89,9 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = Path(__file__).resolve().parent
+    # Stateful processors are also loaded by a Python process beside the driver, which knows no added files.
+    known = spark.sparkContext.environment.get("PYTHONPATH")
+    spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join([str(root.parent), *([known] if known else [])])
     if spark.sparkContext.master.startswith("local"):
         folder = Path(tempfile.mkdtemp(prefix="rillet-pyfiles-"))
     else:

@@ -121,7 +121,7 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, fmt: str
     """Raw lines as ``line_id, arrival_ts, value``, from a table or from plain text files.
 
     ``fmt="parquet"`` reads landed lines under the declared schema.  ``fmt="text"`` reads
-    newline-delimited files; a line's arrival time is its file's modification time, and its
+    files in which only a newline ends a line; a line's arrival time is its file's modification time, and its
     id is unique (increasing within a file, not across files) in a batch and null in a
     stream, which has no numbers that would survive a restart.  Either way the result
     works as a batch table or, with ``streaming=True``, as a replayable stream.
@@ -131,7 +131,7 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False, fmt: str
     if fmt != "text":
         raise ValueError("fmt must be 'parquet' or 'text'")
     reader = spark.readStream if streaming else spark.read
-    raw = reader.format("text").load(path)
+    raw = reader.format("text").option("lineSep", "\n").load(path)
     return raw.select(
         (F.lit(None).cast("long") if streaming else F.monotonically_increasing_id()).alias("line_id"),
         F.col("_metadata.file_modification_time").alias("arrival_ts"),

@@ -1,107 +1,134 @@
 """Keyed stateful stream processing with rows handled in event-time order.
 
-Spark hands each key's rows of a micro-batch to ``applyInPandasWithState`` in no order, and
-rows may arrive after later-timed rows of their key.  ``process_keyed`` therefore keeps a
-key's rows in its state until the watermark passes them; then no earlier row can still
-arrive (later rows are dropped by Spark as late), so it sorts them by ``order_by`` and feeds
-them to the user's ``step`` with the key's state.  An event-time timeout wakes the key when
-the watermark passes its oldest pending row or its state's expiry time, so state is flushed
-and freed on event time only, never on the wall clock.
+Spark hands over each key's rows of a micro-batch in no order, and rows may arrive after
+later-timed rows of their key.  ``process_keyed`` therefore keeps them in the key's state until
+the watermark passes them; then no earlier row can still arrive (Spark drops those as late), so
+it sorts them by ``order_by`` and feeds them to the user's ``step`` with the key's state.
+
+Every waiting row is an entry of its own in a state list: a new row is appended without reading
+the others, and a key's rows are read only when its timer says that some are due.  Timers run on
+event time, never on the wall clock.  They fire without another row of the key, so a step can also
+report what did *not* happen.
 
 ``step(state, rows) -> (state, out)`` sees the key's final rows in order (dicts, times as
 epoch microseconds in ``_t_us``) and returns the new state (any picklable value, or None
-to forget the key) and the output rows.  ``expires(state)`` returns the event
-time (epoch microseconds) after which the state can be dropped, or None.
+to forget the key) and the output rows.  ``expires(state)`` returns the event time (epoch
+microseconds) after which the state has run out, or None; ``on_expiry(state)`` gives the
+output rows of a state that did.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from rillet.session import ship_package
 
-STATE_SCHEMA = T.StructType([T.StructField("user", T.BinaryType()), T.StructField("pending", T.BinaryType())])
 TIME_US = "_t_us"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROW_WISE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _is_null(v) -> bool:
     return v is None or (isinstance(v, float) and math.isnan(v))
 
 
+def use_row_wise_state(spark: SparkSession) -> None:
+    """Keep the state of streams started from here on in RocksDB, which lists and timers need.
+
+    A restarted stream goes on with the store that its checkpoint names.
+    """
+    spark.conf.set(STATE_STORE, ROW_WISE_STORE)
+
+
+class InOrder(StatefulProcessor):
+    """Feeds a key's rows to ``step`` in order, once the watermark has passed them."""
+
+    def __init__(self, waiting: T.StructType, order_by: list[str], output: T.StructType, step: Callable,
+                 expires: Callable | None, on_expiry: Callable | None, relevant: Callable | None):
+        self.schema, self.order_by, self.step, self.expires = waiting, order_by, step, expires
+        self.on_expiry, self.relevant = on_expiry, relevant
+        self.columns, self.row = waiting.fieldNames(), Row(*output.fieldNames())
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getListState("waiting", self.schema)
+        # The step's state, and when the key's only timer fires; each access is a call to Spark.
+        self.held = handle.getValueState("held", T.StructType([T.StructField("state", T.BinaryType()), T.StructField("timer_ms", T.LongType())]))
+
+    def hold(self, state: bytes | None, wake: list[int]) -> None:
+        """Keep ``state`` and set the timer for the first full millisecond from the earliest of ``wake`` on."""
+        timer_ms = -(-min(wake) // 1000) if wake else None
+        if timer_ms is not None:
+            self.handle.registerTimer(timer_ms)
+        self.held.update((state, timer_ms))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        fresh = [tuple(row[c] for c in self.columns) for row in rows if row[TIME_US] is not None and (self.relevant is None or self.relevant(row))]
+        if fresh and not any(_is_null(k) for k in key):
+            self.waiting.appendList(fresh)
+            at = self.columns.index(TIME_US)
+            earliest = min(row[at] for row in fresh)
+            state, timer_ms = self.held.get() or (None, None)
+            if timer_ms is None or earliest <= (timer_ms - 1) * 1000:
+                if timer_ms is not None:
+                    self.handle.deleteTimer(timer_ms)
+                self.hold(state, [earliest])
+        return iter(())
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        passed = timerValues.getCurrentWatermarkInMs() * 1000
+        rows = [dict(zip(self.columns, row, strict=True)) for row in self.waiting.get()]
+        ready = sorted((r for r in rows if r[TIME_US] <= passed), key=lambda r: tuple(r[c] for c in self.order_by))
+        rest = [r for r in rows if r[TIME_US] > passed]
+        state, _ = self.held.get() or (None, None)
+        user, out = pickle.loads(state) if state else None, []
+        if ready:
+            user, out = self.step(user, ready)
+            if rest:
+                self.waiting.put([tuple(r.values()) for r in rest])
+            else:
+                self.waiting.clear()
+        until = self.expires(user) if user is not None and self.expires is not None else None
+        if until is not None and until < passed:
+            out = [*out, *(self.on_expiry(user) if self.on_expiry is not None else [])]
+            user, until = None, None
+        if user is None and not rest:
+            self.held.clear()
+        else:
+            self.hold(pickle.dumps(user) if user is not None else None, [r[TIME_US] for r in rest] + ([until + 1] if until is not None else []))
+        return (self.row(*(r.get(c) for c in self.row)) for r in out)
+
+    def close(self) -> None:
+        pass
+
+
 def process_keyed(df: DataFrame, keys: list[str], time: str, order_by: list[str],
                   step: Callable, output_schema: T.StructType, delay: str,
-                  expires: Callable | None = None) -> DataFrame:
+                  expires: Callable | None = None, on_expiry: Callable | None = None,
+                  relevant: Callable | None = None) -> DataFrame:
     """Apply ``step`` per key over rows in ``order_by`` order (``order_by[0]`` is ``time``).
 
     ``delay`` is the watermark delay on ``time``: the most a row may trail the latest
     event time seen and still be placed in order.  Rows with a null key or time are
-    ignored.  Output mode is append.
-
-    ``step(state, rows)`` gets the key's ready rows as a list of dicts (times as epoch
-    microseconds under ``_t_us``) and returns ``(state, out_rows)`` with ``out_rows`` a
-    list of dicts holding the output columns.  Keys see few rows per micro-batch, so the
-    per-key work is plain Python; pandas is used only to move batches in and out.
+    ignored, as are those that ``relevant(row)`` refuses; a filter on ``df`` would hide their
+    times from the watermark.  Output mode is append; the output rows are dicts.
     """
     ship_package(df.sparkSession)
+    use_row_wise_state(df.sparkSession)
     # The event-time column stays (Spark needs it for the watermark); the step works on
     # its epoch microseconds.
     columns = [c for c in df.columns if c not in keys]
     data = df.withWatermark(time, delay).select(*keys, *columns, F.unix_micros(time).alias(TIME_US))
-    sort_cols = [TIME_US if c == time else c for c in order_by]
-    in_cols = [c for c in data.columns if c != time]
-    out_cols = [f.name for f in output_schema.fields]
-
-    def fn(key: tuple, batches: Iterator, state) -> Iterator:
-        import pickle
-
-        import pandas as pd
-
-        fresh = []
-        for b in batches:
-            if len(b):
-                fresh.extend(b[in_cols].to_dict("records"))
-        if any(_is_null(k) for k in key):
-            if state.exists:
-                state.remove()
-            return
-        user, pending = None, []
-        if state.exists:
-            user_blob, pending_blob = state.get
-            user = pickle.loads(user_blob) if user_blob else None
-            pending = pickle.loads(pending_blob) if pending_blob else []
-        pending.extend(r for r in fresh if not _is_null(r[TIME_US]))
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((r for r in pending if r[TIME_US] <= wm_us), key=lambda r: tuple(r[c] for c in sort_cols))
-        rest = [r for r in pending if r[TIME_US] > wm_us]
-        out = []
-        if ready:
-            user, out = step(user, ready)
-        if user is not None and expires is not None:
-            until = expires(user)
-            if until is not None and until < wm_us:
-                user = None
-        if user is None and not rest:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((pickle.dumps(user) if user is not None else None, pickle.dumps(rest) if rest else None))
-            wake = [min(r[TIME_US] for r in rest)] if rest else []
-            if user is not None and expires is not None and expires(user) is not None:
-                wake.append(expires(user))
-            if wake:
-                state.setTimeoutTimestamp(max(int(min(wake)) // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame.from_records(out, columns=out_cols)
-
-    return data.groupBy(*keys).applyInPandasWithState(
-        fn, output_schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    waiting = T.StructType([f for f in data.schema.fields if f.name != time])
+    processor = InOrder(waiting, [TIME_US if c == time else c for c in order_by], output_schema, step, expires, on_expiry, relevant)
+    return data.groupBy(*keys).transformWithState(processor, output_schema, "append", "EventTime")
 
 
 # ------------------------------------------------------------------------- standard steps
@@ -156,6 +183,26 @@ def duration_expiry(timeout_us: int | None):
     return lambda user: user["t"] + timeout_us
 
 
+def overdue_step(seq: str, marker: str, start: str, end: str, timeout_us: int):
+    """Starts without an end or a new start within the timeout; state is the key's open start."""
+
+    def step(user, rows):
+        out = []
+        for r in rows:
+            if r[marker] not in (start, end):
+                continue
+            if user is not None and int(r[TIME_US]) - user["t"] > timeout_us:
+                out += overdue(user)
+            user = {"key": r["key"], "seq": int(r[seq]), "t": int(r[TIME_US])} if r[marker] == start else None
+        return user, out
+
+    return step
+
+
+def overdue(user) -> list[dict]:
+    return [{"key": user["key"], "start_line_id": user["seq"], TIME_US: user["t"]}]
+
+
 def running_sum_step(value: str):
     """Running total of ``value``; state is the key's total so far."""
 

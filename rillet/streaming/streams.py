@@ -14,14 +14,14 @@ them exact on any split into micro-batches:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillet.functions.text import split_commas
+from rillet.functions.text import split_commas, split_words
 from rillet.functions.time import duration_micros
 from rillet.operators import keywords, sequences, spend, windows
-from rillet.session import fresh_name, make_dir, path_exists, publish_dir
+from rillet.session import folder_names, fresh_name, make_dir, path_exists, publish_dir
 from rillet.sources.tables import KEYWORD_UPDATES, LINES
 from rillet.streaming import keyed
 from rillet.streaming.runner import END_OF_INPUT
@@ -38,6 +38,10 @@ DURATION_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("duration_ms", T.LongType()),
 ])
 
+OVERDUE_SCHEMA = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("start_line_id", T.LongType()), T.StructField("_t_us", T.LongType()),
+])
+
 RUNNING_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("seq", T.LongType()),
     T.StructField("_t_us", T.LongType()), T.StructField("amount", T.DoubleType()),
@@ -90,7 +94,7 @@ def fraud_alerts_stream(payments: DataFrame, delay: str, small: float = sequence
     out = keyed.process_keyed(
         payments.select("account_id", "seq", "ts", "amount"), ["account_id"], "ts", ["ts", "seq"],
         keyed.fraud_step("seq", "amount", small, large, within_us), ALERT_SCHEMA, delay,
-        keyed.fraud_expiry(within_us),
+        keyed.fraud_expiry(within_us), relevant=lambda row: row["amount"] is not None,
     )
     return out.select("account_id", "seq", F.timestamp_micros("_t_us").alias("ts"), "amount", "prev_seq",
                       F.timestamp_micros("prev_t_us").alias("prev_ts"), "prev_amount")
@@ -123,12 +127,57 @@ def durations_stream(lines: DataFrame, delay: str = "1 second", timeout: str | N
     out = keyed.process_keyed(
         _markers_without_filter(lines), ["key"], "arrival_ts", ["arrival_ts", "line_id"],
         keyed.duration_step("line_id", "marker", start, end, timeout_us), DURATION_SCHEMA, delay,
-        keyed.duration_expiry(timeout_us),
+        keyed.duration_expiry(timeout_us), relevant=lambda row: row["marker"] in (start, end),
     )
     return out.select("key", F.col("start_seq").alias("start_line_id"), F.col("line_id").alias("end_line_id"),
                       "duration_ms")
 
 
+def overdue_starts_stream(lines: DataFrame, delay: str = "1 second", timeout: str = sequences.DURATION_TIMEOUT,
+                          start: str = "START", end: str = "END") -> DataFrame:
+    """Starts on a raw marker-line stream that no end or new start of their key followed in time.
+
+    ``key, start_line_id, started_at``.  A timer reports a start as soon as the watermark is more
+    than ``timeout`` past it, whether or not its key is ever seen again.
+    """
+    timeout_us = duration_micros(timeout)
+    out = keyed.process_keyed(
+        _markers_without_filter(lines), ["key"], "arrival_ts", ["arrival_ts", "line_id"],
+        keyed.overdue_step("line_id", "marker", start, end, timeout_us), OVERDUE_SCHEMA, delay,
+        keyed.duration_expiry(timeout_us), keyed.overdue, lambda row: row["marker"] in (start, end),
+    )
+    return out.select("key", "start_line_id", F.timestamp_micros("_t_us").alias("started_at"))
+
+
+# ------------------------------------------------------------------------ trending articles
+
+def sliding_click_counts(lines: DataFrame, size: str = "1 hour", slide: str = "5 minutes", delay: str = "0 seconds") -> DataFrame:
+    """Clicks per article in windows of ``size`` that start every ``slide``, each emitted once, when complete.
+
+    ``window_start, window_end, article_id, clicks``.  Clicks are first counted per ``slide``; a
+    window adds up these counts, so a click is not repeated for each window that it falls in.
+    """
+    clicks = clicks_without_filter(lines.withWatermark("arrival_ts", delay))
+    panes = clicks.groupBy(F.window("arrival_ts", slide).alias("_pane"), "article_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = panes.groupBy(F.window(F.window_time("_pane"), size, slide).alias("_w"), "article_id").agg(F.sum("_n").alias("clicks"))
+    return counts.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "article_id", "clicks")
+
+
+def most_clicked(counts: DataFrame, few: int = 10) -> DataFrame:
+    """The ``few`` most clicked articles of each window with their rank, ties to the smaller id.
+
+    Spark keeps only the first ``few`` of each window in every task before it compares them.
+    """
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.col("clicks").desc(), F.col("article_id").asc())
+    return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= few).select(
+        "window_start", "window_end", "rank", "article_id", "clicks")
+
+
+def running_word_counts(lines: DataFrame, text: str = "value") -> DataFrame:
+    """``word, count`` over all lines so far; update mode emits the words whose counts changed."""
+    return lines.select(F.explode(split_words(text)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
 # --------------------------------------------------------------------------- spend report
 
 CARRY_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_us", T.LongType())])
@@ -213,26 +262,42 @@ def spend_by_hour_stream(polls: DataFrame) -> DataFrame:
 class UpsertTable:
     """A table keyed by ``keys`` that takes upserts one micro-batch at a time.
 
-    Each batch's rows are written under ``<path>/<batch_id>`` (a rerun of the batch
-    rewrites only its own folder), and reading keeps, per key, the row of the latest
-    batch: one aggregation over the log, partially aggregated before its shuffle.  Writes
-    cost the batch, not the table; reads grow with the log, so a long-running table is
-    periodically rewritten into a new path from ``read``.
+    Each batch's rows are written under ``<path>/log/<batch_id>``; a rerun of the batch
+    rewrites only its own folder.  Every ``snapshot_every`` batches the latest row per key
+    is written under ``<path>/snapshots/<batch_id>`` as well.  Reading takes the newest
+    snapshot and the batches since, so it costs the table's size, not its history; and as
+    earlier snapshots and batches stay, ``read`` can also give the table as of a batch.
     """
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path, self.keys = path.rstrip("/"), list(keys)
+    def __init__(self, path: str, keys: list[str], snapshot_every: int = 20):
+        self.path, self.keys, self.snapshot_every = path.rstrip("/"), list(keys), snapshot_every
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{self.path}/{batch_id:010d}")
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(f"{self.path}/*")
-        values = [c for c in log.columns if c not in self.keys and c != "_batch"]
+            f"{self.path}/log/{batch_id:010d}")
+        target = f"{self.path}/snapshots/{batch_id:010d}"
+        if (batch_id + 1) % self.snapshot_every == 0 and not path_exists(batch.sparkSession, target):
+            written = f"{self.path}/unpublished/{fresh_name('snapshot')}"
+            self._latest(batch.sparkSession, batch_id).write.parquet(written)
+            make_dir(batch.sparkSession, f"{self.path}/snapshots")
+            publish_dir(batch.sparkSession, written, target)
+
+    def folders(self, spark: SparkSession, batch_id: int | None = None) -> list[str]:
+        """The snapshot and the later batches that make up the table after ``batch_id`` (default: the last)."""
+        snapshots, batches = ([name for name in folder_names(spark, f"{self.path}/{kind}") if batch_id is None or int(name) <= batch_id]
+                              for kind in ("snapshots", "log"))
+        newest = max(snapshots, default="")
+        return [f"{self.path}/snapshots/{newest}"] * bool(newest) + [f"{self.path}/log/{name}" for name in sorted(batches) if name > newest]
+
+    def _latest(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
+        log = spark.read.parquet(*self.folders(spark, batch_id))
+        values = [c for c in log.columns if c not in self.keys]
         latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
         return latest.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
 
+    def read(self, spark: SparkSession, batch_id: int | None = None) -> DataFrame:
+        return self._latest(spark, batch_id).drop("_batch")
+
 
 # -------------------------------------------------------------------------- keyword alerts
 
@@ -266,6 +331,7 @@ def keyword_alert_batch(batch: DataFrame, batch_id: int, updates_table: str, out
 
 __all__ = [
     "word_count_stream", "click_report_stream", "clicks_without_filter", "session_counts_stream", "fraud_alerts_stream", "running_sum_stream", "durations_stream",
+    "overdue_starts_stream", "sliding_click_counts", "most_clicked", "running_word_counts",
     "read_staged", "spend_late_filter_batch", "spend_report_from_staging", "spend_by_hour_stream",
     "UpsertTable", "keyword_stream_input", "keyword_alert_batch",
 ]

@@ -129,7 +129,7 @@ def test_encode_accounts_matches_rules(spark, odd):
     for r in brute.rows(odd, "accounts"):
         o = {}
         for k, v in r.items():
-            if k in ("account_id", "tags") or v is None:
+            if k == "tags" or v is None:
                 continue
             if isinstance(v, bool):
                 v = int(v)
@@ -171,7 +171,8 @@ def test_text_after_the_object_makes_a_body_invalid(spark):
     # Made-up bodies with the reason each is refused for.
     good = '{"account_id": 1, "amount": 2, "transaction_time": "2026-03-02 10:00:00.5"}'
     cases = [(good, None), (f" \n{good}\n ", None), (good + " trailing", "bad_json"), (good + good, "bad_json"), (f"{good},{good}", "bad_json"),
-             (good + "]", "bad_json"), (good + ",0", "bad_json"), ("[]", "not_object"), ("null", "not_object"), ("", "no_body"),
+             (good + "]", "bad_json"), (good + ",0", "bad_json"), (good + ",0],[1", "bad_json"), (good + ',"b":0}', "bad_json"),
+             ('{"account_id": 1, "tags": ["],[", [1]]}', None), ("[]", "not_object"), ("null", "not_object"), ("", "no_body"),
              ('{"transaction_time": "2026-03-02 10:00:00\\n"}', "bad_value"), ('{"account_id": "7\\n"}', "bad_value"), ("{}", None)]
     df = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(cases)], "i int, body string")
     got = {r.i: r[json_codec.REASON] for r in json_codec.decode(df, "body", spend.TRANSACTION).collect()}

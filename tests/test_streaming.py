@@ -79,6 +79,47 @@ def test_upsert_table_keeps_latest_and_is_idempotent(spark):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [(1, 11), (2, 20)]
 
 
+def test_upsert_table_reads_a_snapshot_and_what_came_after(spark):
+    table = streams.UpsertTable(tempfile.mkdtemp(), ["k"], snapshot_every=3)
+    for i in range(8):
+        batch = spark.createDataFrame([(i % 4, i), (9, i)], "k long, v long")
+        for _ in range(1 + i % 2):  # odd batches run twice, as after a failure
+            table.upsert(batch, i)
+    assert [x.split("/")[-2:] for x in table.folders(spark)] == [["snapshots", "0000000005"], ["log", "0000000006"], ["log", "0000000007"]]
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [(0, 4), (1, 5), (2, 6), (3, 7), (9, 7)]
+    assert sorted(tuple(r) for r in table.read(spark, batch_id=3).collect()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)]
+
+
+def test_overdue_start_is_reported_without_another_line_of_its_key(spark):
+    folder, out, ck = (tempfile.mkdtemp() for _ in range(3))
+    hour = 3600
+    batches = [
+        [(1, at(0), "a,START"), (2, at(1), "b,START"), (3, at(2), "c,START"), (3, at(2), "c,START")],
+        [(4, at(4 * hour), "a,END"), (5, at(4 * hour + 2), "b,END"), (6, at(5 * hour), "d,START")],
+        [(7, at(9 * hour), "x"), (8, at(20 * hour), None)],
+    ]
+    seen = []
+    for rows in batches:
+        land(spark, folder, LINES, [rows])
+        run_to_sink(streams.overdue_starts_stream(read_stream(spark, folder, LINES)), out, ck)
+        seen.append(sorted(tuple(r)[:2] for r in spark.read.parquet(out).collect()))
+    # a's end comes exactly in time, b's too late, c and d have none; -1 is the key of the line "x".
+    assert seen == [[], [("b", 2), ("c", 3)], [("b", 2), ("c", 3), ("d", 6)]]
+
+
+def test_sliding_counts_are_ranked_once_complete(spark):
+    folder, out, ck = (tempfile.mkdtemp() for _ in range(3))
+    land(spark, folder, LINES, [[(1, at(0), "u,a"), (2, at(310), "u,b"), (3, at(320), "v,b")], [(4, at(700), "v,a"), (5, at(701), "v"), (6, at(702), None)]])
+    punctuation_row(spark, LINES, ["arrival_ts"]).write.mode("append").parquet(folder)
+    counts = streams.sliding_click_counts(read_stream(spark, folder, LINES, files_per_trigger=1), "10 minutes", "5 minutes")
+    run_foreach_batch(counts, lambda batch, i: streams.most_clicked(batch, 1).write.parquet(f"{out}/{i}"), ck)
+    got = sorted(((r.window_start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds(), r["rank"], r.article_id, r.clicks)
+                 for r in spark.read.parquet(f"{out}/*").collect())
+    assert got == [(-300, 1, "a", 1), (0, 1, "b", 2), (300, 1, "b", 2), (600, 1, "a", 1)]
+    plan = streams.most_clicked(spark.createDataFrame([], "window_start timestamp, window_end timestamp, article_id string, clicks long"))
+    assert str(plan._jdf.queryExecution().executedPlan()).count("WindowGroupLimit") == 2
+
+
 def test_read_lines_from_text_files(spark):
     folder = tempfile.mkdtemp()
     with open(f"{folder}/part.txt", "w", encoding="utf-8") as fh:
