@@ -8,10 +8,11 @@ by Spark's Parquet writer, so any storage works and a repeated task leaves no pa
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,54 +27,72 @@ from rillet.llm.tables import read, with_python
 from rillet.llm.words import LOWER, SPACES, coded, ragged, slices, split, text_bytes
 from rillet.session import checkpoint_root, fresh_name
 
-LETTER = np.zeros(256, dtype=bool)
-LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
-STOP = np.zeros(256, dtype=bool)
-STOP[[ord("."), ord(",")]] = True
-#: First bytes of the Latin letters from U+00C0 to U+024F, and the second bytes of the signs among them.
-LATIN_FIRST, LATIN_SIGNS = (0xC3, 0xC9), (0x97, 0xB7)
+#: An apostrophe may belong to a contraction, and the signs of special tokens stay with their names.
+UNCUT_SIGNS = b"'<>|"
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that ignores case and white space, each distinct word once.
 
     Such a tokenizer never joins characters across white space, nor across the border of a
-    letter and a full stop or comma, so a text's ids are those of its pieces in order.  The
+    letter and most signs, so a text's ids are those of its pieces in order.  The
     ids of up to ``most_words`` pieces are kept between batches.
     """
 
     def __init__(self, definition: bytes, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         self.tokenizer = Tokenizer.from_buffer(definition)
+        # Small letters up to U+024F pass the normaliser and the splitting pattern unchanged, so such pieces skip both.
+        steps = json.loads(definition)
+        of_letters = steps["pre_tokenizer"].get("pretokenizers", [steps["pre_tokenizer"]])[-1]
+        self.letters_only = Tokenizer.from_str(json.dumps(steps | {"normalizer": None, "pre_tokenizer": of_letters, "added_tokens": [], "post_processor": None}))
         #: Tokens that the tokenizer looks for before it ignores case, in small letters.
         self.added = [LOWER[np.frombuffer(token.content.encode(), np.uint8)].tobytes()
                       for token in self.tokenizer.get_added_tokens_decoder().values() if token.content]
         self.most_words = most_words
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        found = [self.known.get(word) for word in words]
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), 10_000):
-            some = missing[start:start + 10_000]
-            for i, encoding in zip(some, self.tokenizer.encode_batch_fast(
-                    [words[i] for i in some], add_special_tokens=False), strict=True):
-                found[i] = array("I", encoding.ids).tobytes()
-                if len(self.known) < self.most_words:
-                    self.known[words[i]] = found[i]
-        return found
+        #: Known pieces by number, and where the ids of each begin and how many they are.
+        self.known: dict[str, int] = {}
+        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All ids at hand, and where each word's begin and how many they are."""
+        number = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        missing = np.flatnonzero(number < 0)
+        new = [words[i] for i in missing.tolist()]
+        letters = np.fromiter((word.isalpha() and word.islower() and max(word) < "\u0250" for word in new), bool, len(new))
+        missing = np.concatenate([missing[letters], missing[~letters]])
+        new, found = [words[i] for i in missing.tolist()], []
+        for tokenizer, some in ((self.letters_only, new[:letters.sum()]), (self.tokenizer, new[letters.sum():])):
+            for start in range(0, len(some), 10_000):
+                found += [encoding.ids for encoding in tokenizer.encode_batch_fast(some[start:start + 10_000], add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        number[missing] = np.arange(len(new)) + len(self.known)
+        ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))])
+        starts, lengths = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths]), np.concatenate([self.lengths, lengths])
+        kept = min(len(starts), self.most_words)
+        if kept > len(self.known):
+            self.known.update(zip(new, range(len(self.known), kept), strict=False))
+            self.starts, self.lengths = starts[:kept], lengths[:kept]
+            self.ids = ids[:starts[kept]] if kept < len(starts) else ids
+        return ids, starts[number], lengths[number]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and where each text ends."""
         data, offsets = text_bytes(texts)
-        letter, stop, cut = LETTER[data], STOP[data], np.zeros(len(data), dtype=bool)
-        cut[1:] = stop[:-1] & letter[1:]
-        letter[1:] |= (data[:-1] >= LATIN_FIRST[0]) & (data[:-1] <= LATIN_FIRST[1]) & ~np.isin(data[1:], LATIN_SIGNS)
-        cut[1:] |= letter[:-1] & stop[1:]
+        # Comparing bytes is several times faster than looking each up in a table; differences wrap around.
+        lower = data + ((data - ord("A") < 26).view(np.uint8) << 5)
+        letter, beyond = lower - ord("a") < 26, data >= 0x80
+        sign = (data - 0x21 < 0x5E) & ~letter & (data - ord("0") >= 10)
+        for byte in UNCUT_SIGNS:
+            sign &= data != byte
+        cut = np.zeros(len(data), dtype=bool)
+        cut[1:] = sign[:-1] & letter[1:]
+        # A Latin letter from U+00C0 to U+024F ends one byte later; two characters among these are signs.
+        letter[1:] |= (data[:-1] - 0xC3 < 7) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        cut[1:] |= letter[:-1] & sign[1:]
         # A mark after a capital may combine with the small letter only, so such capitals stay.
-        plain = np.append(data[1:] < 0x80, True)[:len(data)]
-        lower = LOWER[data]
-        small, raw = np.where(plain, lower, data), lower.tobytes()
+        small, raw = lower.copy(), lower.tobytes()
+        np.copyto(small[:-1], data[:-1], where=beyond[1:])
         for token in self.added:
             at = raw.find(token)
             while at >= 0:
@@ -81,12 +100,9 @@ class WordEncoder:
                 at = raw.find(token, at + 1)
         words = split(small, offsets, SPACES, cut)
         codes, distinct = coded(words.values)
-        each = self._ids(distinct.to_pylist())
-        flat = np.frombuffer(b"".join(each), np.uint32)
-        lengths = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        starts = np.cumsum(lengths) - lengths
+        known, starts, lengths = self._look_up(distinct.to_pylist())
         of_word = lengths[codes]
-        ids = flat[ragged(of_word, starts[codes])]
+        ids = known[ragged(of_word, starts[codes])]
         ends = np.append(0, np.cumsum(of_word))[words.bounds[1:]]
         return np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
 
@@ -110,7 +126,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         key = zlib.crc32(definition.value)
         encoder = _ENCODERS.get(key) or _ENCODERS.setdefault(key, WordEncoder(definition.value))
         shard, before = TaskContext.get().partitionId(), 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 12 << 20):
             ids, ends = encoder.encode(batch.column("text"), end_id)
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([shard], pa.int32()), "first_token": pa.array([before], pa.int64()),
