@@ -53,6 +53,13 @@ def test_kth_largest_equals_sorting(spark):
         assert kth_largest(rows, "x", k, few=10) == sorted(values, reverse=True)[k - 1]
 
 
+def test_long_words_are_found_among_spaced_letters():
+    # A made-up word longer than most.
+    model = ToxicityModel({"unspeakablenonsense", "idiot"}, CharacterModel([("house", 50), ("unspeakablenonsense", 5), ("idiot", 5)]))
+    texts = pa.array([" ".join("xxunspeakablenonsensezz"), " ".join("ahouseisahouse"), " ".join("anidiothere")])
+    assert [sorted(words) for words in model.toxic_words(texts)] == [["unspeakablenonsense"], [], ["idiot"]]
+
+
 def test_disguised_words_are_restored():
     letters = CharacterModel([("idiot", 50), ("stupid", 50), ("house", 50), ("letter", 30), ("still", 20)])
     for written in ("1d10t", "i.d.i.o.t", "idiiiot", "!d!ot", "i-d-1-0-t"):
