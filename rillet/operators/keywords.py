@@ -62,13 +62,13 @@ def keyword_ranges(updates: DataFrame, time: str = "arrival_ts", seq: str = "seq
     """Turn keyword updates into ``valid_from, valid_to, keyword`` ranges, ``[from, to)``.
 
     Updates apply in ``(time, seq)`` order, each from its time on; a repeated update
-    (same ``update_id``) counts once, and of two updates at one time the later ``seq``
-    wins (the earlier one gets an empty range).  Before the first update ``default``
+    (same ``update_id``) counts once, and of two updates at one time the later by ``seq``
+    and id wins (the earlier one gets an empty range).  Before the first update ``default``
     holds (``valid_from`` null); the last range is open (``valid_to`` null).  The table
     has one row per update plus one: a control stream is small by nature.
     """
-    distinct = updates.dropDuplicates([update_id]).select(time, seq, keyword)
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col(time), F.col(seq))
+    distinct = updates.dropDuplicates([update_id]).select(time, seq, update_id, keyword)
+    w = Window.partitionBy(F.lit(0)).orderBy(time, seq, update_id)
     ranges = distinct.select(
         F.col(time).alias("valid_from"),
         F.lead(time).over(w).alias("valid_to"),

@@ -160,3 +160,20 @@ def poll_health(polls: DataFrame, body: str = "body", size: str = REPORT_WINDOW)
         .select("endpoint", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                 "polls", "timeouts", "errors", "decoded", "no_body", "bad_json", "not_object", "bad_value")
     )
+
+
+def first_over_limit(transactions: DataFrame, limits: DataFrame,
+                     rows_per_bucket: int = ordered.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """When each account's spend of a UTC month first exceeded its ``credit_limit``, if it did.
+
+    ``account_id, month, exceeded_at, spend, credit_limit``.  Transactions equal in account, amount
+    and time count once, those of one instant together.  Amounts are added up per instant before
+    the running totals, which split an account with more than ``rows_per_bucket`` instants.
+    """
+    month = F.trunc(F.to_date("transaction_time"), "month").alias("month")
+    known = transactions.select("account_id", "amount", "transaction_time").dropna().distinct()
+    instants = known.groupBy("account_id", month, "transaction_time").agg(F.sum("amount").alias("amount"))
+    totals = ordered.running_total(instants, ["account_id", "month"], ["transaction_time"], "amount", "spend", rows_per_bucket)
+    over = totals.join(limits.select("account_id", "credit_limit").filter("credit_limit is not null"), "account_id").filter("spend > credit_limit")
+    first = over.groupBy("account_id", "month").agg(F.min(F.struct("transaction_time", "spend", "credit_limit")).alias("first"))
+    return first.select("account_id", "month", F.col("first.transaction_time").alias("exceeded_at"), "first.spend", "first.credit_limit")

@@ -87,3 +87,9 @@ def spend_ledger_job(spark: SparkSession, tables_dir: str, ledger_dir: str | Non
     """The ledger of all transactions, each once however often it was polled."""
     use_utc(spark)
     return take_in_polls(load(spark, tables_dir, "spend_polls"), ledger_dir or fresh_dir(spark, "spend-ledger"))
+
+
+def credit_limit_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per account and month, at the moment its spend first exceeds its credit limit."""
+    use_utc(spark)
+    return spend.first_over_limit(decode_json(spark, tables_dir), load(spark, tables_dir, "accounts"))

@@ -18,7 +18,7 @@ from rillet.session import make_dir
 from rillet.sinks.files import append_table
 from rillet.sources import http
 from rillet.sources.declared import SinkTable, declare_sink
-from rillet.sources.tables import LINES, PAYMENTS, SPEND_POLLS, read_lines
+from rillet.sources.tables import KEYWORD_UPDATES, LINES, PAYMENTS, SPEND_POLLS, read_lines
 from rillet.streaming import streams
 from rillet.streaming.replay import read_stream
 from rillet.streaming.runner import run_foreach_batch, run_to_sink
@@ -118,4 +118,11 @@ def text_folder_word_count_job(spark: SparkSession, folder: str, table: str, che
     return counts
 
 
-__all__ = ["overdue_start_job", "trending_article_job", "text_folder_word_count_job", "fraud_alert_job", "checkpointed_word_count_job", "spend_report_job"]
+def late_keyword_update_job(spark: SparkSession, lines_dir: str, updates_dir: str, table: str, checkpoint: str,
+                            delay: str = "1 second", continuous: bool = False):
+    """Keyword alerts over two input folders, either of which may run behind, appended to the Parquet table ``table``."""
+    alerts = streams.aligned_keyword_alerts(read_stream(spark, lines_dir, LINES), read_stream(spark, updates_dir, KEYWORD_UPDATES), delay)
+    return run_to_sink(alerts, table, checkpoint, trigger=_trigger(continuous))
+
+
+__all__ = ["late_keyword_update_job", "overdue_start_job", "trending_article_job", "text_folder_word_count_job", "fraud_alert_job", "checkpointed_word_count_job", "spend_report_job"]

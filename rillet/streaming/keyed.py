@@ -110,13 +110,13 @@ class InOrder(StatefulProcessor):
 
 
 def process_keyed(df: DataFrame, keys: list[str], time: str, order_by: list[str],
-                  step: Callable, output_schema: T.StructType, delay: str,
+                  step: Callable, output_schema: T.StructType, delay: str | None,
                   expires: Callable | None = None, on_expiry: Callable | None = None,
                   relevant: Callable | None = None) -> DataFrame:
     """Apply ``step`` per key over rows in ``order_by`` order (``order_by[0]`` is ``time``).
 
     ``delay`` is the watermark delay on ``time``: the most a row may trail the latest
-    event time seen and still be placed in order.  Rows with a null key or time are
+    event time seen and still be placed in order; None if ``df`` has its watermarks already.  Rows with a null key or time are
     ignored, as are those that ``relevant(row)`` refuses; a filter on ``df`` would hide their
     times from the watermark.  Output mode is append; the output rows are dicts.
     """
@@ -125,7 +125,7 @@ def process_keyed(df: DataFrame, keys: list[str], time: str, order_by: list[str]
     # The event-time column stays (Spark needs it for the watermark); the step works on
     # its epoch microseconds.
     columns = [c for c in df.columns if c not in keys]
-    data = df.withWatermark(time, delay).select(*keys, *columns, F.unix_micros(time).alias(TIME_US))
+    data = (df if delay is None else df.withWatermark(time, delay)).select(*keys, *columns, F.unix_micros(time).alias(TIME_US))
     waiting = T.StructType([f for f in data.schema.fields if f.name != time])
     processor = InOrder(waiting, [TIME_US if c == time else c for c in order_by], output_schema, step, expires, on_expiry, relevant)
     return data.groupBy(*keys).transformWithState(processor, output_schema, "append", "EventTime")

@@ -309,6 +309,53 @@ def keyword_stream_input(lines: DataFrame, updates: DataFrame) -> DataFrame:
     return lines_part.unionByName(updates_part, allowMissingColumns=True)
 
 
+MATCH_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("_t_us", T.LongType()),
+    T.StructField("value", T.StringType()), T.StructField("keyword", T.StringType()),
+])
+
+
+def _match_in_order(default: str):
+    """A ``process_keyed`` step over updates and lines; state is the keyword in force."""
+
+    def step(user, rows):
+        keyword, out = user["keyword"] if user is not None else default, []
+        for r in rows:
+            if not r["is_line"]:
+                keyword = r["keyword"]
+            elif keyword is not None and keyword in r["value"]:
+                out.append({"line_id": r["position"], keyed.TIME_US: r[keyed.TIME_US], "value": r["value"], "keyword": keyword})
+        return {"keyword": keyword}, out
+
+    return step
+
+
+def aligned_keyword_alerts(lines: DataFrame, updates: DataFrame, delay: str = "1 second", default: str = keywords.DEFAULT_KEYWORD,
+                           shards: int = 32) -> DataFrame:
+    """Lines that hold the keyword in force when they arrived, whichever of the two streams runs behind.
+
+    ``line_id, arrival_ts, value, keyword, message``.  Each input has its own watermark and Spark
+    follows the slower one, so a line waits in state until no update from before it can still come;
+    ``delay`` is how far an input may be out of order in itself.  Lines are dealt to ``shards`` keys, and
+    every update goes to all of them.  A control stream that is quiet holds all lines back: let it send
+    rows without an ``update_id`` now and then, which only move its time.  After a restart, too, lines
+    wait until both inputs have had a new row.
+    """
+    columns = ["shard", "arrival_ts", "is_line", "position", "tie", "value", "keyword"]
+    nothing = F.lit(None).cast("string")
+    waiting = lines.withWatermark("arrival_ts", delay).select(
+        F.pmod(F.xxhash64("line_id"), F.lit(shards)).cast("int").alias("shard"), "arrival_ts", F.lit(1).alias("is_line"),
+        F.col("line_id").alias("position"), F.lit(0).cast("long").alias("tie"), "value", nothing.alias("keyword"))
+    control = updates.withWatermark("arrival_ts", delay).select(
+        F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "arrival_ts", F.lit(0).alias("is_line"),
+        F.coalesce("seq", F.lit(-1)).alias("position"), F.col("update_id").alias("tie"), nothing.alias("value"), "keyword")
+    found = keyed.process_keyed(
+        waiting.select(*columns).unionByName(control.select(*columns)), ["shard"], "arrival_ts", ["arrival_ts", "is_line", "position", "tie"],
+        _match_in_order(default), MATCH_SCHEMA, None, relevant=lambda row: (row["value"] if row["is_line"] else row["tie"]) is not None)
+    return found.select("line_id", F.timestamp_micros("_t_us").alias("arrival_ts"), "value", "keyword",
+                        keywords.message(F.col("value"), F.col("keyword")).alias("message"))
+
+
 def keyword_alert_batch(batch: DataFrame, batch_id: int, updates_table: str, out: str,
                         default: str = keywords.DEFAULT_KEYWORD) -> None:
     """One micro-batch of the changing-keyword filter.
@@ -333,5 +380,5 @@ __all__ = [
     "word_count_stream", "click_report_stream", "clicks_without_filter", "session_counts_stream", "fraud_alerts_stream", "running_sum_stream", "durations_stream",
     "overdue_starts_stream", "sliding_click_counts", "most_clicked", "running_word_counts",
     "read_staged", "spend_late_filter_batch", "spend_report_from_staging", "spend_by_hour_stream",
-    "UpsertTable", "keyword_stream_input", "keyword_alert_batch",
+    "UpsertTable", "aligned_keyword_alerts", "keyword_stream_input", "keyword_alert_batch",
 ]

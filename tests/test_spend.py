@@ -177,3 +177,28 @@ def test_text_after_the_object_makes_a_body_invalid(spark):
     df = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(cases)], "i int, body string")
     got = {r.i: r[json_codec.REASON] for r in json_codec.decode(df, "body", spend.TRANSACTION).collect()}
     assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [200_000, 3])
+def test_first_over_limit(spark, odd, rows_per_bucket):
+    from rillet.operators import spend as operators
+    from rillet.plans import spend as plans_spend
+
+    limits = {r["account_id"]: r["credit_limit"] for r in brute.rows(odd, "accounts") if r["credit_limit"] is not None}
+    spends, exp = {}, {}
+    known = {(a, x, t) for _, _, a, x, t in brute.decoded(brute.rows(odd, "spend_polls")) if None not in (a, x, t)}
+    # The given limits are high; a hundredth of them is exceeded more often.
+    for account, amount, t in sorted(known, key=lambda r: (r[2], -r[1])):
+        month = (brute.EPOCH + dt.timedelta(microseconds=t)).date().replace(day=1)
+        spends.setdefault((account, month), {}).setdefault(t, 0)
+        spends[account, month][t] += amount
+    for (account, month), instants in spends.items():
+        total = 0
+        for t in sorted(instants):
+            total += instants[t]
+            if account in limits and total > limits[account] / 100:
+                exp[account, month] = (account, month, t, total)
+                break
+    accounts_table = spark.read.parquet(f"{odd}/accounts.parquet").selectExpr("account_id", "credit_limit / 100 AS credit_limit")
+    got = operators.first_over_limit(plans_spend.decode_json(spark, odd), accounts_table, rows_per_bucket)
+    assert exp and brute.same(brute.collect(got.drop("credit_limit")), list(exp.values()))

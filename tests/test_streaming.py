@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.time import duration_micros
 from rillet.operators import sequences
-from rillet.sources.tables import LINES, PAYMENTS, SPEND_POLLS
+from rillet.sources.tables import KEYWORD_UPDATES, LINES, PAYMENTS, SPEND_POLLS
 from rillet.streaming import streams
 from rillet.streaming.replay import read_stream
 from rillet.streaming.runner import punctuation_row, run_foreach_batch, run_to_sink, with_event_time
@@ -107,6 +107,25 @@ def test_overdue_start_is_reported_without_another_line_of_its_key(spark):
     assert seen == [[], [("b", 2), ("c", 3)], [("b", 2), ("c", 3), ("d", 6)]]
 
 
+def test_update_that_lands_late_applies_to_earlier_lines(spark):
+    lines, updates, out, ck = (tempfile.mkdtemp() for _ in range(4))
+    steps = [
+        ([(1, at(0), "java x"), (2, at(10), "flink y")], [(1, at(1), 1, "spark")]),
+        ([(3, at(20), "java z"), (4, at(30), None)], []),
+        # Both came before lines 2 and 3 but are read after them; of two at one time the later seq counts.
+        ([(5, at(40), "nothing")], [(2, at(9), 2, "flink"), (3, at(20), 4, "z"), (4, at(20), 3, "q")]),
+    ]
+    for line_rows, update_rows in steps:
+        land(spark, lines, LINES, [line_rows])
+        land(spark, updates, KEYWORD_UPDATES, [update_rows] if update_rows else [])
+        run_to_sink(streams.aligned_keyword_alerts(read_stream(spark, lines, LINES), read_stream(spark, updates, KEYWORD_UPDATES), shards=3), out, ck)
+        assert spark.read.parquet(out).filter("line_id = 2 and keyword != 'flink'").isEmpty()
+    punctuation_row(spark, LINES, ["arrival_ts"]).write.mode("append").parquet(lines)
+    punctuation_row(spark, KEYWORD_UPDATES, ["arrival_ts"]).write.mode("append").parquet(updates)
+    run_to_sink(streams.aligned_keyword_alerts(read_stream(spark, lines, LINES), read_stream(spark, updates, KEYWORD_UPDATES), shards=3), out, ck)
+    assert sorted((r.line_id, r.keyword) for r in spark.read.parquet(out).collect()) == [(1, "java"), (2, "flink"), (3, "z")]
+
+
 def test_sliding_counts_are_ranked_once_complete(spark):
     folder, out, ck = (tempfile.mkdtemp() for _ in range(3))
     land(spark, folder, LINES, [[(1, at(0), "u,a"), (2, at(310), "u,b"), (3, at(320), "v,b")], [(4, at(700), "v,a"), (5, at(701), "v"), (6, at(702), None)]])
