@@ -125,4 +125,38 @@ def late_keyword_update_job(spark: SparkSession, lines_dir: str, updates_dir: st
     return run_to_sink(alerts, table, checkpoint, trigger=_trigger(continuous))
 
 
-__all__ = ["late_keyword_update_job", "overdue_start_job", "trending_article_job", "text_folder_word_count_job", "fraud_alert_job", "checkpointed_word_count_job", "spend_report_job"]
+def response_log_job(spark: SparkSession, polls: DataFrame, log: str, checkpoint: str, use=None, continuous: bool = False) -> DataFrame:
+    """Log every response of the stream ``polls``, then call ``use(rows, batch_id)`` with the logged rows.
+
+    Returns the log so far; see ``streams.log_responses``.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = streams.log_responses(batch, batch_id, log)
+        if use is not None:
+            use(rows, batch_id)
+
+    run_foreach_batch(polls, land, checkpoint, trigger=_trigger(continuous))
+    return spark.read.parquet(f"{log}/responses/*")
+
+
+def fraud_alert_posts(alerts: DataFrame) -> DataFrame:
+    """``post_key, body`` of each alert: both follow from the alert alone, so a repeated post equals the first."""
+    columns = ["account_id", "seq", "ts", "amount"]
+    return alerts.select(F.sha2(F.concat_ws(":", F.lit("fraud-alert"), "account_id", "seq"), 256).alias("post_key"),
+                         json_codec.encode(alerts, columns).alias("body"))
+
+
+def fraud_alert_post_job(spark: SparkSession, source_dir: str, receiver: str, checkpoint: str, delay: str,
+                         transport: str = "http", continuous: bool = False):
+    """Post each fraud alert of a payment stream to ``receiver``, under a key that tells repeated posts."""
+    http.register(spark)
+    alerts = streams.fraud_alerts_stream(read_stream(spark, source_dir, PAYMENTS), delay)
+
+    def post(batch: DataFrame, batch_id: int) -> None:
+        fraud_alert_posts(batch).write.format("http").mode("append").option("url", receiver).option("transport", transport).save()
+
+    return run_foreach_batch(alerts, post, checkpoint, trigger=_trigger(continuous))
+
+
+__all__ = ["response_log_job", "fraud_alert_posts", "fraud_alert_post_job", "late_keyword_update_job", "overdue_start_job", "trending_article_job", "text_folder_word_count_job", "fraud_alert_job", "checkpointed_word_count_job", "spend_report_job"]

@@ -231,6 +231,10 @@ class PostMessage(WriterCommitMessage):
 
 
 def _post_rows(opts: HttpOptions, rows: Iterator) -> PostMessage:
+    """Post every row's ``body``, with its ``post_key``, if it has one, as the ``Idempotency-Key``.
+
+    Spark repeats a failed task with the same rows, so a receiver that remembers keys takes each once.
+    """
     n = failed = 0
     capture = opts.transport[8:] if opts.transport.startswith("capture:") else None
     out, connections = None, Connections(opts.timeout)
@@ -238,13 +242,14 @@ def _post_rows(opts: HttpOptions, rows: Iterator) -> PostMessage:
         out = open(f"{capture.removeprefix('file://')}/{uuid.uuid4().hex}.jsonl", "w", encoding="utf-8")
     try:
         for row in rows:
-            body = row["body"]
+            body, key = row["body"], row["post_key"] if "post_key" in row else None
+            keyed = {"post_key": key} if key is not None else {}
             for url in opts.endpoints:
                 n += 1
                 if out is not None:
-                    out.write(json.dumps({"url": normalize_url(url), "body": body}, ensure_ascii=False) + "\n")
+                    out.write(json.dumps({"url": normalize_url(url), "body": body} | keyed, ensure_ascii=False) + "\n")
                     continue
-                status, _ = connections.call(url, "POST", body, opts.headers)
+                status, _ = connections.call(url, "POST", body, opts.headers | ({"Idempotency-Key": key} if keyed else {}))
                 if not succeeded(status):
                     raise RuntimeError(f"POST {url} answered {status}")
     finally:

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from rillet.functions.text import split_commas, split_words
 from rillet.functions.time import duration_micros
-from rillet.operators import keywords, sequences, spend, windows
+from rillet.operators import keywords, ordered, sequences, spend, windows
 from rillet.session import folder_names, fresh_name, make_dir, path_exists, publish_dir
 from rillet.sources.tables import KEYWORD_UPDATES, LINES
 from rillet.streaming import keyed
@@ -299,6 +299,37 @@ class UpsertTable:
         return self._latest(spark, batch_id).drop("_batch")
 
 
+# -------------------------------------------------------------------- log of responses
+
+def log_responses(polls: DataFrame, batch_id: int, log: str) -> DataFrame:
+    """One micro-batch of polled responses, as it stands in the durable log ``log``.
+
+    ``endpoint, log_offset, poll_id, fetched_at, status, body``.  Responses are numbered per endpoint from
+    0 in the order of their arrival; polls without a body got none.  The batch is written before
+    anything uses it.  If it runs again, it is read from there: ``polls``, which would ask the
+    endpoints anew, is not touched.
+    """
+    spark, published = polls.sparkSession, f"{log}/responses/{batch_id:010d}"
+    if not path_exists(spark, published):
+        written = f"{log}/unpublished/{fresh_name('batch')}"
+        polls.filter(F.col("body").isNotNull()).select("endpoint", "poll_id", "fetched_at", "status", "body").write.parquet(f"{written}/raw")
+        raw = spark.read.parquet(f"{written}/raw").withColumn("_one", F.lit(1).cast("long"))
+        numbered = ordered.running_total(raw, ["endpoint"], ["fetched_at", "poll_id"], "_one", "_place")
+        counts = raw.groupBy("endpoint").agg(F.sum("_one").alias("next"))
+        if batch_id > 0:
+            earlier = spark.read.parquet(f"{log}/next/{batch_id - 1:010d}")
+            numbered = numbered.join(earlier, "endpoint", "left")
+            counts = counts.unionByName(earlier).groupBy("endpoint").agg(F.sum("next").alias("next"))
+        else:
+            numbered = numbered.withColumn("next", F.lit(0).cast("long"))
+        numbered.select("endpoint", (F.coalesce("next", F.lit(0)) + F.col("_place") - 1).alias("log_offset"), "poll_id", "fetched_at",
+                        "status", "body").write.parquet(f"{written}/numbered")
+        counts.write.mode("overwrite").parquet(f"{log}/next/{batch_id:010d}")
+        make_dir(spark, f"{log}/responses")
+        publish_dir(spark, f"{written}/numbered", published)
+    return spark.read.parquet(published)
+
+
 # -------------------------------------------------------------------------- keyword alerts
 
 def keyword_stream_input(lines: DataFrame, updates: DataFrame) -> DataFrame:
@@ -380,5 +411,5 @@ __all__ = [
     "word_count_stream", "click_report_stream", "clicks_without_filter", "session_counts_stream", "fraud_alerts_stream", "running_sum_stream", "durations_stream",
     "overdue_starts_stream", "sliding_click_counts", "most_clicked", "running_word_counts",
     "read_staged", "spend_late_filter_batch", "spend_report_from_staging", "spend_by_hour_stream",
-    "UpsertTable", "aligned_keyword_alerts", "keyword_stream_input", "keyword_alert_batch",
+    "UpsertTable", "log_responses", "aligned_keyword_alerts", "keyword_stream_input", "keyword_alert_batch",
 ]

@@ -126,6 +126,30 @@ def test_update_that_lands_late_applies_to_earlier_lines(spark):
     assert sorted((r.line_id, r.keyword) for r in spark.read.parquet(out).collect()) == [(1, "java"), (2, "flink"), (3, "z")]
 
 
+def test_repeated_batch_of_responses_is_read_from_the_log(spark):
+    log = tempfile.mkdtemp()
+    # Responses made up for the test.
+    polls = [spark.createDataFrame([(1, "a", at(1), 200, "x"), (2, "a", at(2), 500, ""), (3, "b", at(2), None, None)], SPEND_POLLS),
+             spark.createDataFrame([(4, "a", at(3), 200, "x"), (5, "b", at(4), 200, "y")], SPEND_POLLS)]
+    first = [sorted(map(tuple, streams.log_responses(batch, i, log).collect())) for i, batch in enumerate(polls)]
+    assert [[r[:3] for r in rows] for rows in first] == [[("a", 0, 1), ("a", 1, 2)], [("a", 2, 4), ("b", 0, 5)]]
+    # Another poll would give other rows; the repeated batch doesn't look at them.
+    assert sorted(map(tuple, streams.log_responses(polls[0], 1, log).collect())) == first[1]
+
+
+def test_repeated_alert_posts_have_the_same_key(spark):
+    from rillet.plans.stream_jobs import fraud_alert_posts
+    from rillet.sources import http
+
+    http.register(spark)
+    alerts = spark.createDataFrame([(7, 3, at(5), 600.0), (7, 4, at(6), 600.0)], "account_id long, seq long, ts timestamp, amount double")
+    posted = tempfile.mkdtemp()
+    for _ in range(2):  # as after a failed task
+        fraud_alert_posts(alerts).write.format("http").mode("append").option("url", "receiver.example.test").option("transport", f"capture:{posted}").save()
+    got = [tuple(r) for r in spark.read.schema("post_key string, body string").json(posted).collect()]
+    assert len(got) == 4 and len(set(got)) == len({key for key, _ in got}) == 2
+
+
 def test_sliding_counts_are_ranked_once_complete(spark):
     folder, out, ck = (tempfile.mkdtemp() for _ in range(3))
     land(spark, folder, LINES, [[(1, at(0), "u,a"), (2, at(310), "u,b"), (3, at(320), "v,b")], [(4, at(700), "v,a"), (5, at(701), "v"), (6, at(702), None)]])
