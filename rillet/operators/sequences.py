@@ -106,3 +106,35 @@ def compare_fraud_limits(payments: DataFrame, small: list[float], large: list[fl
         F.count("*").alias("alerts"), F.countDistinct("account_id").alias("accounts"), F.count_if(F.col("timed")).alias("timed_alerts"),
         F.countDistinct(F.when(F.col("timed"), F.col("account_id"))).alias("timed_accounts"))
     return pairs.join(counts, ["small", "large"], "left").na.fill(0)
+
+
+def run_times(starts: DataFrame, ended: DataFrame, rows_per_bucket: int = ordered.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Per key, how many runs ended and how long they took.
+
+    ``starts`` has a row per run with its ``key``, ``ended`` the ``durations`` of those that ended.  Returns
+    ``key, ended, unended, median_ms, p95_ms, max_ms``.  The percentiles are exact: runs are counted per
+    duration, and the running totals of these counts split keys with many different durations.
+    """
+    counts = ended.groupBy("key", "duration_ms").agg(F.count("*").alias("runs"))
+    reached = ordered.running_total(counts, ["key"], ["duration_ms"], "runs", "reached", rows_per_bucket)
+    totals = counts.groupBy("key").agg(F.sum("runs").alias("ended"), F.max("duration_ms").alias("max_ms"))
+    least = lambda percent: F.min(F.when(100 * F.col("reached") >= percent * F.col("ended"), F.col("duration_ms")))
+    times = reached.join(totals, "key").groupBy("key", "ended", "max_ms").agg(least(50).alias("median_ms"), least(95).alias("p95_ms"))
+    n = F.coalesce("ended", F.lit(0))
+    return starts.groupBy("key").agg(F.count("*").alias("_runs")).join(times, "key", "left").select(
+        "key", n.alias("ended"), (F.col("_runs") - n).alias("unended"), "median_ms", "p95_ms", "max_ms")
+
+
+def alert_cases(payments: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Per account with fraud alerts, their number, times and sum, and what was paid since the first.
+
+    ``account_id, alerts, first_alert_at, last_alert_at, alerted_amount, paid_since``.  Both sums count
+    payments equal in ``seq`` once; ``paid_since`` includes the first alerting payment.
+    """
+    counted = alerts.groupBy("account_id", "seq", "ts", "amount").agg(F.count("*").alias("_n"))
+    cases = counted.groupBy("account_id").agg(
+        F.sum("_n").alias("alerts"), F.min("ts").alias("first_alert_at"), F.max("ts").alias("last_alert_at"),
+        F.sum("amount").alias("alerted_amount"), F.min(F.struct("ts", "seq")).alias("_first"))
+    once = payments.dropna(subset=["account_id", "ts", "amount"]).dropDuplicates(["seq"]).select("account_id", "ts", "seq", "amount")
+    since = once.join(cases.select("account_id", "_first"), "account_id").filter(F.struct("ts", "seq") >= F.col("_first"))
+    return cases.join(since.groupBy("account_id").agg(F.sum("amount").alias("paid_since")), "account_id").drop("_first")

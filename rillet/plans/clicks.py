@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import lines, windows
+from rillet.operators import lines, readers, windows
 from rillet.session import use_utc
 from rillet.sources.tables import load
 
@@ -74,6 +74,16 @@ def session_counts_global(spark: SparkSession, tables_dir: str, gap: str = "10 s
     return windows.session_counts(_clicks(spark, tables_dir), [], gap=gap)
 
 
+def reading_paths_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which article readers open after which within a visit, to suggest what to read next."""
+    return readers.reading_paths(_clicks(spark, tables_dir))
+
+
+def reader_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the readers who first came in a week still read in each later week."""
+    return readers.retention(_clicks(spark, tables_dir))
+
+
 # DuckDB SQL, over views named as the tables, stating what the queries return.
 CLICKS_PER_TEN_SECONDS_SQL = """
 WITH fields AS (

@@ -33,6 +33,12 @@ def duration_lines(found: DataFrame) -> DataFrame:
                                  F.lit(")")).alias("line"))
 
 
+def run_times_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per key, how many runs ended, how long they usually and at worst took, and how many never ended."""
+    marks = parse_markers(spark, tables_dir)
+    return sequences.run_times(marks.filter("marker = 'START'").dropDuplicates(["line_id"]), sequences.durations(marks))
+
+
 # DuckDB SQL, over views named as the tables, stating what the queries return.
 
 MARKERS_SQL = """

@@ -69,6 +69,8 @@ TRANSACTION = T.StructType(
     ]
 )
 
+PAYMENT_ARRIVALS = T.StructType([T.StructField("seq", T.LongType()), T.StructField("arrived_at", T.TimestampType())])
+
 SCHEMAS: dict[str, T.StructType] = {
     "text_lines": LINES,
     "click_lines": LINES,
@@ -77,6 +79,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "spend_polls": SPEND_POLLS,
     "accounts": ACCOUNTS,
     "keyword_updates": KEYWORD_UPDATES,
+    "payment_arrivals": PAYMENT_ARRIVALS,
 }
 
 
