@@ -32,16 +32,20 @@ DEFAULT_ROWS_PER_BUCKET = 200_000
 DEFAULT_MAX_HOT_KEYS = 100_000
 
 BUCKET = "_bucket"
-CUTS = "_cuts"
-#: Most buckets of one key, and how many of its cuts one step of the search skips.
+#: The borders of a row's bucket, as longs: null at a key's ends and for keys that are not split.
+LOW, HIGH = "_low", "_high"
+#: Most buckets one split makes of one key, and how many of its cuts one step of the search skips.
 MOST_BUCKETS, STRIDE = 1024, 32
 
 
 @dataclass(frozen=True)
 class Bucketed:
-    df: DataFrame  # input plus BUCKET (and CUTS, the bucket borders: null for keys that are not split)
+    df: DataFrame  # input plus BUCKET, LOW and HIGH
     split: bool  # whether any key was split
 
+    def of_split_keys(self) -> DataFrame:
+        return self.df.filter(F.col(LOW).isNotNull() | F.col(HIGH).isNotNull())
+
 
 def _as_long(df: DataFrame, column: str) -> Column:
     """An order column as a long: epoch microseconds for times, the value for numbers."""
@@ -58,31 +62,49 @@ def with_buckets(df: DataFrame, keys: list[str], time: str,
 
     The borders are quantiles of the key's own times, so neither a burst nor a stray date
     fills one bucket; rows of one instant stay together.  Null times count as earliest.
-    Runs one small aggregation job to find the hot keys, and one more if there are any.
+    A key of more than ``MOST_BUCKETS`` pieces is split twice: its buckets are split again.
+    Runs one small aggregation job to find the hot keys.
     """
-    t_us = _as_long(df, time)
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     summary = per_key.agg(F.sum("_n").alias("rows"), F.max("_n").alias("hottest")).first()
     total = int(summary["rows"] or 0)
-    hottest = int(summary["hottest"] or 0)
     threshold = max(int(rows_per_bucket), math.ceil(total / max_hot_keys))
-    if hottest <= threshold:
-        return Bucketed(df.withColumn(BUCKET, F.lit(0).cast("long")).withColumn(
-            CUTS, F.lit(None).cast("array<bigint>")), False)
-    parts = min(MOST_BUCKETS, math.ceil(hottest / threshold))
+    parts = math.ceil(int(summary["hottest"] or 0) / threshold)
+    none = F.lit(None).cast("long")
+    whole = df.withColumns({BUCKET: F.lit(0).cast("long"), LOW: none, HIGH: none})
+    if parts <= 1:
+        return Bucketed(whole, False)
+    split = _split(whole, keys, _as_long(df, time), threshold, min(MOST_BUCKETS, parts))
+    if parts > MOST_BUCKETS:
+        # Twice the pieces needed, as the first borders are approximate and some buckets are larger.
+        again = min(MOST_BUCKETS, 2 * math.ceil(parts / MOST_BUCKETS))
+        split = _split(split, [*keys, BUCKET], _as_long(df, time), threshold, again)
+    return Bucketed(split, True)
+
+
+def _split(df: DataFrame, groups: list[str], t_us: Column, threshold: int, parts: int) -> DataFrame:
+    """Split every group of more than ``threshold`` rows at quantiles of its times into up to ``parts`` buckets.
+
+    The table of borders is broadcast: it has at most one border per ``threshold`` rows of ``df``
+    (two in the second split), so at most twice ``max_hot_keys``.
+    """
+    cuts = "_cuts"
     quantiles = F.percentile_approx(t_us, [i / parts for i in range(1, parts)], 100 * parts)
-    if keys:
-        # At most total / threshold <= max_hot_keys keys pass this filter.
-        hot = F.broadcast(per_key.filter(F.col("_n") > threshold).select(*keys, "_n"))
-        # Less hot keys keep every n-th border only.
+    if groups:
+        hot = F.broadcast(df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > threshold))
+        # Groups of fewer rows keep every n-th border only.
         every = F.greatest(F.lit(1), F.floor(F.lit(parts) * threshold / F.first("_n")))
-        cuts = df.join(hot, keys).groupBy(*keys).agg(quantiles.alias("_q"), every.alias("_every")).select(
-            *keys, F.array_distinct(F.filter("_q", lambda _, i: (i + 1) % F.col("_every") == 0)).alias(CUTS))
-        joined = df.join(F.broadcast(cuts), keys, "left")
+        borders = df.join(hot, groups).groupBy(*groups).agg(quantiles.alias("_q"), every.alias("_every")).select(
+            *groups, F.array_distinct(F.filter("_q", lambda _, i: (i + 1) % F.col("_every") == 0)).alias(cuts))
+        joined = df.join(F.broadcast(borders), groups, "left")
     else:
         found = df.agg(quantiles).first()[0] or []
-        joined = df.withColumn(CUTS, F.lit(sorted(set(found))).cast("array<bigint>"))
-    return Bucketed(joined.withColumn(BUCKET, F.coalesce(borders_passed(F.col(CUTS), t_us), F.lit(0)).cast("long")), True)
+        joined = df.withColumn(cuts, F.lit(sorted(set(found))).cast("array<bigint>"))
+    part = F.coalesce(borders_passed(F.col(cuts), t_us), F.lit(0))
+    return joined.withColumn("_part", part.cast("int")).withColumns({
+        BUCKET: F.col(BUCKET) * MOST_BUCKETS + F.col("_part"),
+        LOW: F.coalesce(F.get(cuts, F.col("_part") - 1), LOW),
+        HIGH: F.coalesce(F.get(cuts, "_part"), HIGH)}).drop(cuts, "_part")
 
 
 def borders_passed(cuts: Column, t_us: Column) -> Column:
@@ -112,14 +134,14 @@ def running_total(df: DataFrame, keys: list[str], order_by: list[str], value: st
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = b.df.withColumn("_local", F.sum(value).over(w))
     if not b.split:
-        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, CUTS)
-    totals = b.df.filter(F.col(CUTS).isNotNull()).groupBy(*keys, BUCKET).agg(F.sum(value).alias("_bt"))
+        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, LOW, HIGH)
+    totals = b.of_split_keys().groupBy(*keys, BUCKET).agg(F.sum(value).alias("_bt"))
     before = _per_key(keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, BUCKET, F.sum("_bt").over(before).alias("_carry"))
     return (
         local.join(carry, [*keys, BUCKET], "left")
         .withColumn(out, F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0)))
-        .drop("_local", "_carry", BUCKET, CUTS)
+        .drop("_local", "_carry", BUCKET, LOW, HIGH)
     )
 
 
@@ -132,14 +154,14 @@ def running_max_before(df: DataFrame, order_by: list[str], value: str, out: str,
          .rowsBetween(Window.unboundedPreceding, -1))
     local = b.df.withColumn("_local", F.max(value).over(w))
     if not b.split:
-        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, CUTS)
+        return local.withColumn(out, F.col("_local")).drop("_local", BUCKET, LOW, HIGH)
     tops = b.df.groupBy(BUCKET).agg(F.max(value).alias("_bm"))
     before = _per_key([]).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = tops.select(BUCKET, F.max("_bm").over(before).alias("_carry"))
     return (
         local.join(carry, [BUCKET], "left")
         .withColumn(out, F.greatest(F.col("_local"), F.col("_carry")))
-        .drop("_local", "_carry", BUCKET, CUTS)
+        .drop("_local", "_carry", BUCKET, LOW, HIGH)
     )
 
 
@@ -158,16 +180,16 @@ def with_previous(df: DataFrame, keys: list[str], order_by: list[str], cols: lis
         F.lag(F.lit(True)).over(w).isNull().alias("_first"),
     )
     if not b.split:
-        return local.drop("_first", BUCKET, CUTS)
+        return local.drop("_first", BUCKET, LOW, HIGH)
     fields = list(dict.fromkeys([*order_by, *cols]))
-    last = (b.df.filter(F.col(CUTS).isNotNull()).groupBy(*keys, BUCKET)
+    last = (b.of_split_keys().groupBy(*keys, BUCKET)
             .agg(F.max(F.struct(*fields)).alias("_last")))
     carry = last.select(
         *keys, BUCKET, F.lag("_last").over(_per_key(keys).orderBy(BUCKET)).alias("_carry")
     )
     joined = local.join(carry, [*keys, BUCKET], "left")
     return joined.select(
-        *[c for c in local.columns if c not in {"_first", BUCKET, CUTS, *[prefix + x for x in cols]}],
+        *[c for c in local.columns if c not in {"_first", BUCKET, LOW, HIGH, *[prefix + x for x in cols]}],
         *[F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)).alias(prefix + c) for c in cols],
     )
 
@@ -183,18 +205,16 @@ def sessions(df: DataFrame, keys: list[str], time: str, gap: str,
     gap_us = duration_micros(gap)
     b = with_buckets(df, keys, time, rows_per_bucket)
     s = (
-        b.df.groupBy(*keys, BUCKET, CUTS, F.session_window(time, gap).alias("_s"))
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(*keys, BUCKET, CUTS, F.col("_s.start").alias("session_start"),
+        b.df.groupBy(*keys, BUCKET, F.session_window(time, gap).alias("_s"))
+        .agg(F.count(F.lit(1)).alias("count"), F.first(LOW).alias(LOW), F.first(HIGH).alias(HIGH))
+        .select(*keys, LOW, HIGH, F.col("_s.start").alias("session_start"),
                 F.col("_s.end").alias("session_end"), "count")
     )
     out_cols = [*keys, "session_start", "session_end", "count"]
     if not b.split:
         return s.select(*out_cols)
-    lo = F.get(F.col(CUTS), (F.col(BUCKET) - 1).cast("int"))
-    hi = F.get(F.col(CUTS), F.col(BUCKET).cast("int"))
-    touches = F.coalesce(F.unix_micros("session_start") < lo + F.lit(gap_us), F.lit(False)) | F.coalesce(
-        F.unix_micros("session_end") >= hi, F.lit(False))
+    touches = F.coalesce(F.unix_micros("session_start") < F.col(LOW) + F.lit(gap_us), F.lit(False)) | F.coalesce(
+        F.unix_micros("session_end") >= F.col(HIGH), F.lit(False))
     # A filter on the session window alone would be pushed below the session merge, and
     # would then drop single rows before they are merged; tying it to the count keeps it
     # above the aggregate.

@@ -205,3 +205,41 @@ def test_a_stray_date_and_a_burst_keep_buckets_small(spark):
         assert max(sizes) <= 200 and sum(sizes) == 3000
         spans = b.df.groupBy(ordered.BUCKET).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy(ordered.BUCKET).collect()
         assert all(x.hi < y.lo for x, y in zip(spans, spans[1:]))
+
+
+def test_a_key_of_more_than_a_thousand_buckets_is_split_twice(spark):
+    from rillet.operators import ordered
+
+    df = pay_frame(spark, [(1, i * i // 50, 1.0 + i % 7) for i in range(12_000)] + [(2, i, 1.0) for i in range(4)])
+    for keys in (["account_id"], []):
+        b = ordered.with_buckets(df, keys, "ts", rows_per_bucket=5)
+        sizes = [r["count"] for r in b.df.groupBy(*keys, ordered.BUCKET).count().collect()]
+        # Early rows share few instants, and rows of one instant stay together.
+        assert len(sizes) > 1500 and max(sizes) <= 15 and sum(sizes) == 12_004
+        spans = b.df.filter("account_id = 1").groupBy(ordered.BUCKET).agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).orderBy(ordered.BUCKET).collect()
+        assert all(x.hi < y.lo for x, y in zip(spans, spans[1:]))
+
+
+@pytest.mark.parametrize("keys", [["account_id"], []])
+def test_splitting_twice_changes_no_result(spark, odd, monkeypatch, keys):
+    from rillet.operators import ordered
+
+    p = load(spark, odd, "payments").filter("account_id is not null and amount is not null").withColumn("amount", F.round(F.col("amount") * 100).cast("long"))
+    steps = {
+        "total": lambda n: ordered.running_total(p, keys, ["ts", "seq"], "amount", rows_per_bucket=n),
+        "previous": lambda n: ordered.with_previous(p, keys, ["ts", "seq"], ["ts", "seq"], rows_per_bucket=n),
+        "sessions": lambda n: ordered.sessions(p, keys, "ts", "10 minutes", rows_per_bucket=n),
+    }
+    whole = {name: step(10**6) for name, step in steps.items()}
+    monkeypatch.setattr(ordered, "MOST_BUCKETS", 6)
+    for name, step in steps.items():
+        split = step(20).select(whole[name].columns)
+        assert split.exceptAll(whole[name]).isEmpty() and whole[name].exceptAll(split).isEmpty(), name
+
+
+def test_sessions_group_by_no_border_list(spark, odd):
+    from rillet.operators import ordered
+
+    plan = ordered.sessions(load(spark, odd, "payments"), ["account_id"], "ts", "10 minutes", rows_per_bucket=50)
+    groupings = [line for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines() if "session_window" in line and "Aggregate" in line]
+    assert groupings and not any("_cuts" in line for line in groupings)
