@@ -1,12 +1,14 @@
 """Scoring texts with a log-bilinear language model.
 
-The model predicts a word's class from the words before it, and the word from its class.  The
-commonest words and the end of a text are classes of their own; other words share a class with
-those of the same ending.  A context is a weighted sum of its classes' vectors, its product with
-a class's vector is the class's score, and noise-contrastive estimation trains both without
-normalising.  For scoring, one matrix product per batch gives all classes' scores, and so
-normalised log-probabilities.  Within a class, words are as likely as their add-one counts say,
-so the probabilities of all words, with one place for unseen ones in every class, sum to one.
+The model predicts a word in two steps from the words before it: first its class, then which
+word of the class it is.  The commonest words and the end of a text are classes of their own;
+other words share a class with those of the same ending.  A context is a weighted sum of its
+classes' vectors; its products with the vectors of classes, and of the common words within a
+class, are their scores, and noise-contrastive estimation trains them all without normalising.
+For scoring, matrix products give the scores of all classes, and of all words of a class, and so
+normalised log-probabilities.  Words too rare for a vector share one in their class and are as
+likely within it as their add-one counts say, so the probabilities of all words, with one place
+for unseen ones in every class, sum to one.
 
 Counts cover every training text.  Common words' counts are broadcast up to a fixed number;
 occurrences of other words are joined with theirs.
@@ -30,20 +32,25 @@ from rillet.llm.words import LOWER, SPACES, coded, slices, split, text_bytes
 COMMON_WORDS = 200_000
 OWN_CLASSES, ENDINGS = 192, 64
 CLASSES = OWN_CLASSES + ENDINGS
-CONTEXT, WIDTH, NOISE, BATCH = 5, 24, 32, 4096
+#: Words with a vector in each class of an ending; the first of them stands for all rarer words.
+MEMBERS = 128
+CONTEXT, WIDTH, NOISE, MEMBER_NOISE, BATCH = 5, 24, 32, 8, 4096
 #: Stands for the end of a text among the hashes of words.
 END = -(2**63)
 
 
 class Vocabulary(NamedTuple):
-    """What a task needs to know about words: the common ones' hashes in order, counts and own classes."""
+    """What a task needs to know about words: the common ones' hashes in order, counts, own classes and places in a class."""
 
     hashes: np.ndarray
     counts: np.ndarray
     own: np.ndarray
-    #: For each class, the log10 of its add-one total; 0 for a word's own class.
+    member: np.ndarray
+    #: For each class, the log10 of the add-one total of its rarer words; 0 for a word's own class.
     totals: np.ndarray
+    #: Shares of the classes, and of the members of each ending's class.
     noise: np.ndarray
+    member_noise: np.ndarray
     tokens: int
     distinct: int
 
@@ -103,35 +110,64 @@ def vocabulary(words: DataFrame, most: int = COMMON_WORDS) -> Vocabulary:
     np.subtract.at(sums, top["ending"].to_numpy(int), np.stack([top["times"], np.ones(len(top))], axis=1).astype(float))
     seen = np.concatenate([np.zeros(OWN_CLASSES), sums[:, 0]])
     seen[:len(top)] = top["times"]
+    member = np.zeros(len(common), int)
+    member[own < 0] = common[own < 0].groupby("ending").cumcount() + 1
+    member[member >= MEMBERS] = 0
+    chosen = common[member > 0]
+    shares = np.zeros((ENDINGS, MEMBERS))
+    shares[chosen["ending"].to_numpy(int), member[member > 0]] = chosen["times"]
+    sums -= np.stack([shares.sum(axis=1), (shares > 0).sum(axis=1)], axis=1)
+    shares[:, 0] = sums[:, 0] + 1
     order = np.argsort(common["word"].to_numpy(), kind="stable")
     return Vocabulary(
-        common["word"].to_numpy()[order], common["times"].to_numpy()[order], own[order],
-        np.concatenate([np.zeros(OWN_CLASSES), np.log10(sums.sum(axis=1) + 1)]), (seen + 1) / (seen + 1).sum(),
+        common["word"].to_numpy()[order], common["times"].to_numpy()[order], own[order], member[order],
+        np.concatenate([np.zeros(OWN_CLASSES), np.log10(sums.sum(axis=1) + 1)]), (seen + 1) / (seen + 1).sum(), shares / shares.sum(axis=1, keepdims=True),
         int(sum(times * number for times, number in numbers)), int(sum(number for _, number in numbers)))
 
 
-def classes(found: Tokens, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """The class and the count of each distinct word; -1 for a count that is not broadcast."""
-    own, counts = np.full(len(found.hashes), -1), np.full(len(found.hashes), -1)
+def classes(found: Tokens, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class, the place in it and the count of each distinct word; -1 for a count that is not broadcast."""
+    own, member, counts = np.full(len(found.hashes), -1), np.zeros(len(found.hashes), int), np.full(len(found.hashes), -1)
     if len(known.hashes):
         at = np.minimum(np.searchsorted(known.hashes, found.hashes), len(known.hashes) - 1)
         same = known.hashes[at] == found.hashes
-        own, counts = np.where(same, known.own[at], -1), np.where(same, known.counts[at], -1)
-    return np.where(own >= 0, own, OWN_CLASSES + found.endings), counts
+        own, member, counts = np.where(same, known.own[at], -1), np.where(same, known.member[at], 0), np.where(same, known.counts[at], -1)
+    return np.where(own >= 0, own, OWN_CLASSES + found.endings), member, counts
+
+
+def _summed(rows: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of the ascending ``groups``, and the sum of the rows of each."""
+    first = np.flatnonzero(np.append(True, groups[1:] != groups[:-1]))
+    return groups[first], np.add.reduceat(rows, first, axis=0)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
+def _log_softmax(scores: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The natural logarithm of each row's share of its ``right`` column."""
+    scores -= scores.max(axis=1, keepdims=True)
+    return scores[np.arange(len(right)), right] - np.log(np.exp(scores).sum(axis=1))
 
 
 class LogBilinear:
-    """Class vectors for contexts and targets, weights of context positions, and class biases."""
+    """Class vectors for contexts and targets, weights of context positions, class biases, and vectors and biases of members."""
 
-    shapes = ((CLASSES, WIDTH), (CLASSES, WIDTH), (CONTEXT, WIDTH), (CLASSES,))
+    shapes = ((CLASSES, WIDTH), (CLASSES, WIDTH), (CONTEXT, WIDTH), (CLASSES,), (ENDINGS * MEMBERS, WIDTH), (ENDINGS * MEMBERS,))
 
-    def __init__(self, noise: np.ndarray, weights: np.ndarray | None = None):
-        self.noise = noise
+    def __init__(self, known: Vocabulary, weights: np.ndarray | None = None):
+        self.noise = known.noise
+        self.member_sums = known.member_noise.cumsum(axis=1)[:, None, :-1].astype(np.float32)
+        # A class with fewer words leaves places empty; none is ever drawn, and their share stays next to nothing.
+        member_noise = np.log(np.maximum(known.member_noise.ravel(), 1e-30))
+        self.member_expected = (member_noise + np.log(MEMBER_NOISE)).astype(np.float32)
         if weights is None:
             draw = np.random.default_rng(7)
-            weights = np.concatenate([draw.normal(0, 0.1, 2 * CLASSES * WIDTH), np.full(CONTEXT * WIDTH, 1 / CONTEXT), np.log(noise)])
+            weights = np.concatenate([draw.normal(0, 0.1, 2 * CLASSES * WIDTH), np.full(CONTEXT * WIDTH, 1 / CONTEXT), np.log(self.noise),
+                                      np.zeros(ENDINGS * MEMBERS * WIDTH), member_noise])
         self.weights = weights.astype(np.float32)
-        self.context, self.target, self.position, self.bias = self._views(self.weights)
+        self.context, self.target, self.position, self.bias, self.member, self.member_bias = self._views(self.weights)
 
     def _views(self, flat: np.ndarray) -> list[np.ndarray]:
         cuts = np.cumsum([int(np.prod(shape)) for shape in self.shapes])[:-1]
@@ -145,50 +181,96 @@ class LogBilinear:
         vectors = self.context[classes]
         before = []
         for back in range(1, CONTEXT + 1):
-            shifted = np.zeros_like(vectors)
-            shifted[back:] = vectors[:-back] * (place[back:] >= back)[:, None]
+            shifted = np.empty_like(vectors)
+            shifted[:back], shifted[back:] = 0, vectors[:-back]
+            shifted[place < back] = 0
             before.append(shifted)
-        return sum(x * w for x, w in zip(before, self.position, strict=True)), before
+        total = before[0] * self.position[0]
+        for vectors, weight in zip(before[1:], self.position[1:], strict=True):
+            total += vectors * weight
+        return total, before
 
-    def train(self, classes: np.ndarray, place: np.ndarray, draw: np.random.Generator, squares: np.ndarray, rate: float = 0.1) -> None:
+    def train(self, classes: np.ndarray, members: np.ndarray, place: np.ndarray, draw: np.random.Generator, squares: np.ndarray,
+              rate: float = 0.1) -> None:
         """One step of noise-contrastive estimation per batch of neighbouring tokens (AdaGrad)."""
         for start in range(0, len(classes), BATCH):
             own, at = classes[start:start + BATCH], np.minimum(place[start:start + BATCH], np.arange(len(classes[start:start + BATCH])))
             context, before = self.contexts(own, at)
             noise = draw.choice(CLASSES, NOISE, p=self.noise)
             expected = np.log(NOISE * self.noise).astype(np.float32)
-            true = 1 / (1 + np.exp(-((context * self.target[own]).sum(axis=1) + self.bias[own] - expected[own]))) - 1
-            false = 1 / (1 + np.exp(-(context @ self.target[noise].T + self.bias[noise] - expected[noise])))
+            true = _sigmoid((context * self.target[own]).sum(axis=1) + self.bias[own] - expected[own]) - 1
+            false = _sigmoid(context @ self.target[noise].T + self.bias[noise] - expected[noise])
             gradient = np.zeros_like(self.weights)
-            to_context, to_target, to_position, to_bias = self._views(gradient)
+            to_context, to_target, to_position, to_bias, to_member, to_member_bias = self._views(gradient)
             np.add.at(to_target, noise, false.T @ context)
             np.add.at(to_bias, noise, false.sum(axis=0))
             back = false @ self.target[noise] + true[:, None] * self.target[own]
+            self._train_members(own, members[start:start + BATCH], context, back, draw, to_member, to_member_bias)
             to_vectors = np.zeros_like(back)
             for distance, (weight, vectors) in enumerate(zip(self.position, before, strict=True), 1):
                 to_position[distance - 1] = (back * vectors).sum(axis=0)
                 to_vectors[:-distance] += back[distance:] * weight * (at[distance:] >= distance)[:, None]
             order = np.argsort(own, kind="stable")
-            present, first = np.unique(own[order], return_index=True)
-            to_context[present] += np.add.reduceat(to_vectors[order], first, axis=0)
-            to_target[present] += np.add.reduceat((true[:, None] * context)[order], first, axis=0)
-            to_bias[present] += np.add.reduceat(true[order], first)
+            for gathered, rows in ((to_context, to_vectors), (to_target, true[:, None] * context), (to_bias, true)):
+                present, total = _summed(rows[order], own[order])
+                gathered[present] += total
             gradient /= len(own)
             squares += gradient * gradient
-            self.weights -= rate * gradient / np.sqrt(squares + 1e-8)
-
-    def log_probabilities(self, classes: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token's class after the tokens before it."""
+            step = np.sqrt(squares + 1e-8)
+            np.divide(gradient, step, out=step)
+            step *= rate
+            self.weights -= step
+
+    def _train_members(self, own: np.ndarray, members: np.ndarray, context: np.ndarray, back: np.ndarray, draw: np.random.Generator,
+                       to_member: np.ndarray, to_bias: np.ndarray) -> None:
+        """The same for the words within endings' classes: tokens of one class share its noise words."""
+        right = (own - OWN_CLASSES) * MEMBERS + members
+        chosen = np.flatnonzero(own >= OWN_CLASSES)
+        if not len(chosen):
+            return
+        chosen = chosen[np.argsort(right[chosen], kind="stable")]
+        right, context = right[chosen], context[chosen]
+        noise = (draw.random((ENDINGS, MEMBER_NOISE, 1), np.float32) > self.member_sums).sum(axis=2) + np.arange(ENDINGS)[:, None] * MEMBERS
+        true = _sigmoid((context * self.member[right]).sum(axis=1) + self.member_bias[right] - self.member_expected[right]) - 1
+        for gathered, rows in ((to_member, true[:, None] * context), (to_bias, true)):
+            present, total = _summed(rows, right)
+            gathered[present] += total
+        change = true[:, None] * self.member[right]
+        bounds = np.searchsorted(right, np.arange(ENDINGS + 1) * MEMBERS).tolist()
+        vectors, offset = self.member[noise], self.member_bias[noise] - self.member_expected[noise]
+        false = np.empty((len(right), MEMBER_NOISE), np.float32)
+        parts = [(ending, slice(first, last)) for ending, (first, last) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)) if first < last]
+        for ending, part in parts:
+            np.matmul(context[part], vectors[ending].T, out=false[part])
+            false[part] += offset[ending]
+        false = _sigmoid(false)
+        of_noise = np.zeros_like(vectors)
+        for ending, part in parts:
+            change[part] += false[part] @ vectors[ending]
+            np.matmul(false[part].T, context[part], out=of_noise[ending])
+        np.add.at(to_member, noise, of_noise)
+        present, total = _summed(false, right // MEMBERS)
+        np.add.at(to_bias, noise[present], total)
+        back[chosen] += change
+
+    def log_probabilities(self, classes: np.ndarray, members: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token's class, and of its place in that class, after the tokens before it."""
         out = np.zeros(len(classes))
-        for start in range(0, len(classes), BATCH):
+        for start in range(0, len(classes), 16 * BATCH):
             lead = min(start, CONTEXT)
-            part = slice(start - lead, start + BATCH)
+            part = slice(start - lead, start + 16 * BATCH)
             context = self.contexts(classes[part], place[part])[0][lead:]
-            own = classes[start:start + BATCH]
-            scores = context @ self.target.T + self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            right = scores[np.arange(len(own)), own]
-            out[start:start + BATCH] = (right - np.log(np.exp(scores).sum(axis=1))) / np.log(10)
+            own, member = classes[start:start + 16 * BATCH], members[start:start + 16 * BATCH]
+            found = np.concatenate([_log_softmax(context[i:i + BATCH] @ self.target.T + self.bias, own[i:i + BATCH])
+                                    for i in range(0, len(own), BATCH)])
+            order = np.argsort(own, kind="stable")
+            bounds = np.searchsorted(own[order], np.arange(OWN_CLASSES, CLASSES + 1))
+            for ending, (first, last) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                words = slice(ending * MEMBERS, (ending + 1) * MEMBERS)
+                for i in range(first, last, BATCH):
+                    some = order[i:min(i + BATCH, last)]
+                    found[some] += _log_softmax(context[some] @ self.member[words].T + self.member_bias[words], member[some])
+            out[start:start + 16 * BATCH] = found / np.log(10)
         return out
 
 
@@ -210,11 +292,12 @@ def train(docs: DataFrame, known: Vocabulary, text: str = "text", first_texts: i
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, state = shared.value
             weights, squares = (None, None) if state is None else np.split(state, 2)
-            model, draw, seen = LogBilinear(words.noise, weights), np.random.default_rng(11), 0
+            model, draw, seen = LogBilinear(words, weights), np.random.default_rng(11), 0
             squares = np.zeros_like(model.weights) if squares is None else squares.copy()
             for batch in slices(batches, text, 2 << 20):
                 found = tokens(batch.column(text))
-                model.train(classes(found, words)[0][found.codes], _places(found.bounds), draw, squares)
+                kind, member, _ = classes(found, words)
+                model.train(kind[found.codes], member[found.codes], _places(found.bounds), draw, squares)
                 seen += len(found.codes)
             if seen:
                 yield pa.RecordBatch.from_pydict({"seen": pa.array([seen], pa.int64()), "weights": pa.array(
@@ -229,7 +312,7 @@ def train(docs: DataFrame, known: Vocabulary, text: str = "text", first_texts: i
     number = docs.count()
     some = F.pmod(F.xxhash64(F.col(text)), F.lit(1 << 30)) < int(min(1.0, first_texts / max(1, number)) * (1 << 30))
     state = learn(docs, learn(docs.select(text).filter(some).distinct().coalesce(1), None))
-    return LogBilinear(known.noise).weights if state is None else np.split(state, 2)[0]
+    return LogBilinear(known).weights if state is None else np.split(state, 2)[0]
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", common_words: int = COMMON_WORDS) -> DataFrame:
@@ -250,15 +333,15 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", common
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, weights = shared.value
-        model = LogBilinear(words.noise, weights)
+        model = LogBilinear(words, weights)
         for batch in slices(batches, "text", 2 << 20):
             found = tokens(batch.column("text"))
-            kind, count = classes(found, words)
+            kind, member, count = classes(found, words)
             text_of = np.repeat(np.arange(batch.num_rows), np.diff(found.bounds))
             total = lambda values, text_of=text_of, n=batch.num_rows: np.bincount(text_of, values, minlength=n)
             counted = np.log10(np.maximum(count, 0) + 1)
-            own = model.log_probabilities(kind[found.codes], _places(found.bounds))
-            inside = np.where(kind < OWN_CLASSES, 0, counted) - words.totals[kind]
+            own = model.log_probabilities(kind[found.codes], member[found.codes], _places(found.bounds))
+            inside = np.where((kind < OWN_CLASSES) | (member > 0), 0, counted - words.totals[kind])
             rare = found.codes[count[found.codes] < 0]
             bounds = np.append(0, np.cumsum(total(count[found.codes] < 0))).astype(np.int32)
             yield pa.RecordBatch.from_arrays([

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rillet.llm.language import identify_language, language_report, learn_languages
-from rillet.llm.language_model import (CLASSES, LogBilinear, Vocabulary, classes, count_words, language_model_report, score_texts,
+from rillet.llm.language_model import (CLASSES, ENDINGS, MEMBERS, OWN_CLASSES, LogBilinear, Vocabulary, classes, count_words, language_model_report, score_texts,
                                        tokens, vocabulary)
 from rillet.llm.quality import drawn_rows, kth_largest, quality_report, resample
 from rillet.llm.toxicity import CharacterModel, ToxicityModel, learn_toxicity, count_toxic_words, restore, toxicity_report
@@ -98,10 +98,14 @@ def test_model_probabilities_sum_to_one(spark):
     draw = random.Random(5)
     docs = spark.createDataFrame([(text_in(draw.choice(list(SYLLABLES)), draw),) for _ in range(80)], "text string")
     known = vocabulary(count_words(docs, "text"))
-    model, found = LogBilinear(known.noise), tokens(pa.array(["ka ti mo"]))
-    place = np.arange(4)
-    every = [model.log_probabilities(np.array([*classes(found, known)[0][found.codes][:3], c]), place)[3] for c in range(CLASSES)]
-    assert sum(10 ** np.array(every)) == pytest.approx(1, abs=1e-4)
+    found, draw = tokens(pa.array(["ka ti mo"])), np.random.default_rng(3)
+    before, place = classes(found, known)[0][found.codes][:3], np.arange(4)
+    untrained = LogBilinear(known).weights
+    for weights in (untrained, untrained + draw.normal(0, 0.3, len(untrained))):
+        model = LogBilinear(known, weights)
+        every = [(c, 0) for c in range(OWN_CLASSES)] + [(OWN_CLASSES + e, m) for e in range(ENDINGS) for m in range(MEMBERS) if known.member_noise[e, m]]
+        chances = [10 ** model.log_probabilities(np.array([*before, c]), np.array([0, 0, 0, m]), place)[3] for c, m in every]
+        assert {c for c, _ in every} == set(range(CLASSES)) and sum(chances) == pytest.approx(1, abs=1e-4)
     assert isinstance(known, Vocabulary) and known.tokens == 80 * 31
 
 
@@ -132,3 +136,14 @@ def test_reports_on_odd_documents(spark, odd):
     assert scores[0] > scores[1]
     for report in (language_report, quality_report, toxicity_report, language_model_report):
         assert report(spark, odd).count() == number
+
+
+def test_context_tells_which_word_of_a_class_comes_next(spark):
+    # Made-up texts of two kinds, whose words all have the same endings.
+    draw = random.Random(8)
+    words = {kind: [f"{kind}{i}xyz" for i in range(150)] for kind in ("p", "q")}
+    texts = [" ".join(draw.choices(words["pq"[i % 2]], k=200)) for i in range(3000)]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = score_texts(docs.filter("doc_id >= 2700"), docs.filter("doc_id < 2700")).agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    # Knowing the kind halves the words that can come next, which is worth log10(2) = 0.3 per word.
+    assert (got[0] - got[1]) / got[2] > 0.1
