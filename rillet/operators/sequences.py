@@ -88,6 +88,16 @@ def durations(markers: DataFrame, key: str = "key", marker: str = "marker", time
     )
 
 
+def followed_too_late(markers: DataFrame, timeout: str = DURATION_TIMEOUT, start: str = "START", end: str = "END",
+                      rows_per_bucket: int = ordered.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Starts whose key's next start or end came more than ``timeout`` later: ``key, start_line_id, started_at``."""
+    kept = markers.dropna(subset=["key", "arrival_ts"]).filter(F.col("marker").isin(start, end)).select("key", "line_id", "arrival_ts", "marker")
+    prev = ordered.with_previous(kept, ["key"], ["arrival_ts", "line_id"], ["line_id", "arrival_ts", "marker"], "prev_", rows_per_bucket)
+    late = F.unix_micros("arrival_ts") - F.unix_micros("prev_arrival_ts") > duration_micros(timeout)
+    return prev.filter((F.col("prev_marker") == start) & late).select(
+        "key", F.col("prev_line_id").alias("start_line_id"), F.col("prev_arrival_ts").alias("started_at"))
+
+
 def compare_fraud_limits(payments: DataFrame, small: list[float], large: list[float], within: str = FRAUD_WITHIN) -> DataFrame:
     """How many alerts each pair of limits would give: ``small, large, alerts, accounts, timed_alerts, timed_accounts``.
 

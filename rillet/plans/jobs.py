@@ -17,7 +17,7 @@ from rillet.session import fresh_dir, use_utc
 from rillet.sinks.files import append_table, write_text
 from rillet.sources.tables import LINES, PAYMENTS, load
 from rillet.streaming import keyed
-from rillet.streaming.runner import run_foreach_batch, run_to_sink
+from rillet.streaming.runner import Landed, run_foreach_batch, run_to_sink
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -170,7 +170,7 @@ def payment_gap_step(user, rows):
     return {"t": last}, out
 
 
-def payment_gaps(payments_stream: DataFrame, delay: str) -> DataFrame:
+def payment_gaps(payments_stream: DataFrame, delay: str) -> Landed:
     """Generic keyed state over a payment stream: per account, in (ts, seq) order, the gap
     to the previous payment (null for the first), with state and an event-time timer per
     account.  ``delay`` bounds how late a payment may arrive and still take its place."""

@@ -1,220 +1,169 @@
 """Keyed stateful stream processing with rows handled in event-time order.
 
-Spark hands over each key's rows of a micro-batch in no order, and rows may arrive after
-later-timed rows of their key.  ``process_keyed`` therefore keeps them in the key's state until
-the watermark passes them; then no earlier row can still arrive (Spark drops those as late), so
-it sorts them by ``order_by`` and feeds them to the user's ``step`` with the key's state.
-
-Every waiting row is an entry of its own in a state list: a new row is appended without reading
-the others, and a key's rows are read only when its timer says that some are due.  Timers run on
-event time, never on the wall clock.  They fire without another row of the key, so a step can also
-report what did *not* happen.
-
-``step(state, rows) -> (state, out)`` sees the key's final rows in order (dicts, times as
-epoch microseconds in ``_t_us``) and returns the new state (any picklable value, or None
-to forget the key) and the output rows.  ``expires(state)`` returns the event time (epoch
-microseconds) after which the state has run out, or None; ``on_expiry(state)`` gives the
-output rows of a state that did.
+Rows may arrive after later-timed rows of their key.  ``in_order`` therefore keeps them until the
+watermark (the latest time seen minus a delay) has passed them; then no earlier row counts any more,
+and all rows passed are worked on together, with what was kept of the rows before.  Each micro-batch
+leaves its waiting rows and kept state in a folder below the stream's checkpoint, published in one
+step with its output, so a restart goes on from there and repeats nothing.
+
+The work is a batch job: Spark sorts and shuffles the rows, and one key's rows need not fit in
+memory.  Operators written as window functions also split keys that hold many rows
+(``rillet.operators.ordered``); ``process_keyed`` runs any Python step over each key's rows.
+
+The state of all keys is read and written once per micro-batch, so triggers should be far enough
+apart for each to bring more than a few rows.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 import pickle
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from rillet.session import ship_package
+from rillet.functions.time import duration_micros
+from rillet.session import fresh_name, path_exists, publish_dir, remove_dir, ship_package
+from rillet.streaming.runner import Landed
 
 TIME_US = "_t_us"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROW_WISE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _is_null(v) -> bool:
-    return v is None or (isinstance(v, float) and math.isnan(v))
-
-
-def use_row_wise_state(spark: SparkSession) -> None:
-    """Keep the state of streams started from here on in RocksDB, which lists and timers need.
-
-    A restarted stream goes on with the store that its checkpoint names.
+#: True in rows that an earlier micro-batch kept, false in those that are new.
+KEPT = "_kept"
+STATE = "_state"
+LATEST = T.StructType([T.StructField("input", T.IntegerType()), T.StructField("latest", T.LongType())])
+
+
+def in_order(df: DataFrame, time: str, delay: str, relevant: Column, schema: T.StructType,
+             work: Callable[[DataFrame, int, str], tuple[DataFrame, DataFrame]], inputs: dict[int, Column] | None = None) -> Landed:
+    """Hand the rows of the stream ``df`` to ``work`` once the watermark on ``time`` has passed them.
+
+    ``work(rows, passed, folder) -> (out, kept)`` sees the rows passed by this micro-batch and those it
+    kept before, marked in ``KEPT``, and returns the rows to emit, of ``schema``, and the rows to keep, with
+    the columns of ``df``.  ``passed`` is the watermark in epoch microseconds; ``folder`` is for its own use.
+    ``relevant`` selects the rows that matter; the others only move the watermark, as do null times nothing.
+    ``inputs`` tells by number which rows belong to which of several inputs: each then has a watermark of its
+    own, and the slowest counts.
     """
-    spark.conf.set(STATE_STORE, ROW_WISE_STORE)
-
-
-class InOrder(StatefulProcessor):
-    """Feeds a key's rows to ``step`` in order, once the watermark has passed them."""
-
-    def __init__(self, waiting: T.StructType, order_by: list[str], output: T.StructType, step: Callable,
-                 expires: Callable | None, on_expiry: Callable | None, relevant: Callable | None):
-        self.schema, self.order_by, self.step, self.expires = waiting, order_by, step, expires
-        self.on_expiry, self.relevant = on_expiry, relevant
-        self.columns, self.row = waiting.fieldNames(), Row(*output.fieldNames())
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", self.schema)
-        # The step's state, and when the key's only timer fires; each access is a call to Spark.
-        self.held = handle.getValueState("held", T.StructType([T.StructField("state", T.BinaryType()), T.StructField("timer_ms", T.LongType())]))
-
-    def hold(self, state: bytes | None, wake: list[int]) -> None:
-        """Keep ``state`` and set the timer for the first full millisecond from the earliest of ``wake`` on."""
-        timer_ms = -(-min(wake) // 1000) if wake else None
-        if timer_ms is not None:
-            self.handle.registerTimer(timer_ms)
-        self.held.update((state, timer_ms))
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        fresh = [tuple(row[c] for c in self.columns) for row in rows if row[TIME_US] is not None and (self.relevant is None or self.relevant(row))]
-        if fresh and not any(_is_null(k) for k in key):
-            self.waiting.appendList(fresh)
-            at = self.columns.index(TIME_US)
-            earliest = min(row[at] for row in fresh)
-            state, timer_ms = self.held.get() or (None, None)
-            if timer_ms is None or earliest <= (timer_ms - 1) * 1000:
-                if timer_ms is not None:
-                    self.handle.deleteTimer(timer_ms)
-                self.hold(state, [earliest])
-        return iter(())
-
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        passed = timerValues.getCurrentWatermarkInMs() * 1000
-        rows = [dict(zip(self.columns, row, strict=True)) for row in self.waiting.get()]
-        ready = sorted((r for r in rows if r[TIME_US] <= passed), key=lambda r: tuple(r[c] for c in self.order_by))
-        rest = [r for r in rows if r[TIME_US] > passed]
-        state, _ = self.held.get() or (None, None)
-        user, out = pickle.loads(state) if state else None, []
-        if ready:
-            user, out = self.step(user, ready)
-            if rest:
-                self.waiting.put([tuple(r.values()) for r in rest])
-            else:
-                self.waiting.clear()
-        until = self.expires(user) if user is not None and self.expires is not None else None
-        if until is not None and until < passed:
-            out = [*out, *(self.on_expiry(user) if self.on_expiry is not None else [])]
-            user, until = None, None
-        if user is None and not rest:
-            self.held.clear()
-        else:
-            self.hold(pickle.dumps(user) if user is not None else None, [r[TIME_US] for r in rest] + ([until + 1] if until is not None else []))
-        return (self.row(*(r.get(c) for c in self.row)) for r in out)
-
-    def close(self) -> None:
-        pass
+    delay_us, columns = duration_micros(delay), df.columns
+    inputs = inputs or {0: F.lit(True)}
+    number = F.coalesce(*[F.when(belongs, i) for i, belongs in inputs.items()])
+    own: set[str] = set()
+
+    def watermark(latest: dict[int, int]) -> int | None:
+        return min(latest.values()) - delay_us if len(latest) == len(inputs) else None
+
+    def land(batch: DataFrame, batch_id: int, folder: str) -> None:
+        spark = batch.sparkSession
+        published, previous = (f"{folder}/{i:010d}" for i in (batch_id, batch_id - 1))
+        if path_exists(spark, published):
+            return
+        scratch = f"{folder}-unpublished/{fresh_name('batch')}"
+        written = f"{scratch}/published"
+        # A source may give other rows when read again, so the batch is read once.
+        batch.write.parquet(f"{scratch}/arrived")
+        arrived = spark.read.schema(df.schema).parquet(f"{scratch}/arrived")
+        before = {r.input: r.latest for r in spark.read.schema(LATEST).parquet(f"{previous}/latest").collect()} if batch_id else {}
+        seen = arrived.groupBy(number.alias("input")).agg(F.max(F.unix_micros(time)).alias("latest")).filter("latest is not null").collect()
+        latest = before | {r.input: max(r.latest, before.get(r.input, r.latest)) for r in seen}
+        spark.createDataFrame(list(latest.items()), LATEST).coalesce(1).write.parquet(f"{written}/latest")
+
+        done, passed = watermark(before), watermark(latest)
+        rows = arrived.filter(relevant & F.col(time).isNotNull())
+        if done is not None:
+            rows = rows.filter(F.col(time) > F.timestamp_micros(F.lit(done)))
+        if batch_id:
+            rows = rows.unionByName(spark.read.schema(df.schema).parquet(f"{previous}/waiting"))
+        ready = F.lit(False) if passed is None else F.col(time) <= F.timestamp_micros(F.lit(passed))
+        rows.filter(~ready).write.parquet(f"{written}/waiting")
+        rows = rows.filter(ready).withColumn(KEPT, F.lit(False))
+        if batch_id:
+            rows = rows.unionByName(spark.read.schema(df.schema).parquet(f"{previous}/kept").withColumn(KEPT, F.lit(True)))
+        out, kept = work(rows, passed if passed is not None else -(1 << 62), f"{scratch}/work")
+        out.select(*schema.fieldNames()).write.parquet(f"{written}/out")
+        kept.select(*columns).write.parquet(f"{written}/kept")
+        publish_dir(spark, written, published)
+        own.add(published)
+        remove_dir(spark, scratch)
+        if previous in own:
+            for state in ("waiting", "kept"):
+                remove_dir(spark, f"{previous}/{state}")
+
+    return Landed(df, land, schema)
+
+
+def last_rows(rows: DataFrame, key: str, order_by: list[str], columns: list[str]) -> DataFrame:
+    """Each key's last row in the order of ``order_by``: ``key``, these and ``columns``."""
+    fields = [*order_by, *columns]
+    return rows.groupBy(key).agg(F.max(F.struct(*fields)).alias("_last")).select(key, *[F.col("_last")[c].alias(c) for c in fields])
 
 
 def process_keyed(df: DataFrame, keys: list[str], time: str, order_by: list[str],
-                  step: Callable, output_schema: T.StructType, delay: str | None,
+                  step: Callable, output_schema: T.StructType, delay: str,
                   expires: Callable | None = None, on_expiry: Callable | None = None,
-                  relevant: Callable | None = None) -> DataFrame:
+                  relevant: Column | None = None, inputs: dict[int, Column] | None = None) -> Landed:
     """Apply ``step`` per key over rows in ``order_by`` order (``order_by[0]`` is ``time``).
 
+    ``step(state, rows) -> (state, out)`` sees the next of the key's final rows in order (dicts, times as
+    epoch microseconds in ``_t_us``) and returns the new state (any picklable value, or None to forget the
+    key) and the output rows as dicts.  A key with many rows gets them in several calls.
+    ``expires(state)`` returns the event time (epoch microseconds) after which the state has run out, or
+    None; ``on_expiry(state)`` gives the output rows of a state that did.  States run out on event time,
+    never on the wall clock, and without another row of the key, so a step can also report what did *not*
+    happen.
+
     ``delay`` is the watermark delay on ``time``: the most a row may trail the latest
-    event time seen and still be placed in order; None if ``df`` has its watermarks already.  Rows with a null key or time are
-    ignored, as are those that ``relevant(row)`` refuses; a filter on ``df`` would hide their
-    times from the watermark.  Output mode is append; the output rows are dicts.
+    event time seen and still be placed in order.  Rows with a null key or time are
+    ignored, as are those that ``relevant`` refuses.  For ``inputs`` see ``in_order``.
     """
     ship_package(df.sparkSession)
-    use_row_wise_state(df.sparkSession)
-    # The event-time column stays (Spark needs it for the watermark); the step works on
-    # its epoch microseconds.
-    columns = [c for c in df.columns if c not in keys]
-    data = (df if delay is None else df.withWatermark(time, delay)).select(*keys, *columns, F.unix_micros(time).alias(TIME_US))
-    waiting = T.StructType([f for f in data.schema.fields if f.name != time])
-    processor = InOrder(waiting, [TIME_US if c == time else c for c in order_by], output_schema, step, expires, on_expiry, relevant)
-    return data.groupBy(*keys).transformWithState(processor, output_schema, "append", "EventTime")
-
-
-# ------------------------------------------------------------------------- standard steps
-
-def fraud_step(seq: str, amount: str, small: float, large: float, within_us: int | None):
-    """Small-then-large alerts; state is the key's last row when it was a small payment."""
-
-    def step(user, rows):
-        out = []
-        for r in rows:
-            a = r[amount]
-            if _is_null(a):
-                continue
-            if (user is not None and a > large and user["amount"] < small
-                    and (within_us is None or r[TIME_US] - user["t"] <= within_us)):
-                out.append({**r, seq: int(r[seq]), TIME_US: int(r[TIME_US]), "prev_seq": user["seq"],
-                            "prev_t_us": user["t"], "prev_amount": user["amount"]})
-            user = {"seq": int(r[seq]), "t": int(r[TIME_US]), "amount": float(a)} if a < small else None
-        return user, out
-
-    return step
-
-
-def fraud_expiry(within_us: int | None):
-    if within_us is None:
-        return None
-    return lambda user: user["t"] + within_us
-
-
-def duration_step(seq: str, marker: str, start: str, end: str, timeout_us: int | None):
-    """START/END durations; state is the key's open start."""
-
-    def step(user, rows):
-        out = []
-        for r in rows:
-            m = r[marker]
-            if m == start:
-                user = {"seq": int(r[seq]), "t": int(r[TIME_US])}
-            elif m == end and user is not None:
-                gap = int(r[TIME_US]) - user["t"]
-                if timeout_us is None or gap <= timeout_us:
-                    out.append({**r, seq: int(r[seq]), "start_seq": user["seq"], "duration_ms": gap // 1000})
-                user = None
-        return user, out
-
-    return step
-
-
-def duration_expiry(timeout_us: int | None):
-    if timeout_us is None:
-        return None
-    return lambda user: user["t"] + timeout_us
-
-
-def overdue_step(seq: str, marker: str, start: str, end: str, timeout_us: int):
-    """Starts without an end or a new start within the timeout; state is the key's open start."""
-
-    def step(user, rows):
-        out = []
-        for r in rows:
-            if r[marker] not in (start, end):
-                continue
-            if user is not None and int(r[TIME_US]) - user["t"] > timeout_us:
-                out += overdue(user)
-            user = {"key": r["key"], "seq": int(r[seq]), "t": int(r[TIME_US])} if r[marker] == start else None
-        return user, out
-
-    return step
-
-
-def overdue(user) -> list[dict]:
-    return [{"key": user["key"], "start_line_id": user["seq"], TIME_US: user["t"]}]
-
-
-def running_sum_step(value: str):
-    """Running total of ``value``; state is the key's total so far."""
-
-    def step(user, rows):
-        total = user["total"] if user is not None else 0.0
-        out = []
-        for r in rows:
-            v = r[value]
-            if _is_null(v):
-                continue
-            total += v
-            out.append({**r, "seq": int(r["seq"]), TIME_US: int(r[TIME_US]), "running_total": total})
-        return ({"total": total} if out or user is not None else None), out
-
-    return step
+    data = df.withColumn(STATE, F.lit(None).cast("binary"))
+    for key in keys:
+        relevant = F.col(key).isNotNull() if relevant is None else relevant & F.col(key).isNotNull()
+    found = T.StructType([T.StructField("out", output_schema), T.StructField("key", T.StructType([df.schema[k] for k in keys])),
+                          T.StructField(STATE, T.BinaryType())])
+    arrow = to_arrow_schema(found)
+    names = output_schema.fieldNames()
+
+    def work(rows: DataFrame, passed: int, folder: str) -> tuple[DataFrame, DataFrame]:
+        def finish(key: tuple, user) -> list[dict]:
+            until = expires(user) if user is not None and expires is not None else None
+            if until is not None and until < passed:
+                return [{"out": r} for r in (on_expiry(user) if on_expiry is not None else [])]
+            return [{"key": dict(zip(keys, key, strict=True)), STATE: pickle.dumps(user)}] if user is not None else []
+
+        def feed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            current, user = None, None
+            for batch in batches:
+                out = []
+                for key, group in itertools.groupby(batch.to_pylist(), lambda r: tuple(r[k] for k in keys)):
+                    if key != current:
+                        out += finish(current, user)
+                        current, user = key, None
+                    new = []
+                    for r in group:
+                        state = r.pop(STATE)
+                        if state is None:
+                            new.append(r)
+                        else:
+                            user = pickle.loads(state)
+                    if new:
+                        user, some = step(user, new)
+                        out += [{"out": {c: r.get(c) for c in names}} for r in some]
+                yield pa.RecordBatch.from_pylist(out, arrow)
+            yield pa.RecordBatch.from_pylist(finish(current, user), arrow)
+
+        columns = [c for c in df.columns if c != time]
+        order = [F.col(KEPT).desc(), *[F.col(c) for c in order_by]]
+        sorted_rows = rows.repartition(*keys).sortWithinPartitions(*keys, *order).select(*columns, F.unix_micros(time).alias(TIME_US), STATE)
+        # Written once, as both the output and the states come from one pass over the rows.
+        sorted_rows.mapInArrow(feed, found).write.parquet(folder)
+        results = rows.sparkSession.read.schema(found).parquet(folder)
+        states = results.filter(F.col(STATE).isNotNull()).select("key.*", STATE)
+        rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema if f.name not in keys]
+        return results.filter("out is not null").select("out.*"), states.select(*keys, *rest, STATE)
+
+    return in_order(data, time, delay, relevant, output_schema, work, inputs)

@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillet.session import path_exists
+
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -31,13 +34,44 @@ def punctuation_row(spark: SparkSession, schema: T.StructType, time_cols: list[s
     return spark.createDataFrame([values], schema)
 
 
-def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "append", fmt: str = "parquet",
+@dataclass(frozen=True)
+class Landed:
+    """A stream whose micro-batches first go through ``land(batch, batch_id, folder)``.
+
+    ``land`` leaves the rows to emit, of ``schema``, in ``<folder>/<batch_id>/out`` in one step, and
+    changes nothing if it runs again after that.  These folders are then read as a stream of their own.
+    ``run_to_sink`` and ``run_foreach_batch`` take it like any streaming DataFrame; both queries have
+    their checkpoints, and ``land`` its folder, below the given checkpoint.
+    """
+
+    source: DataFrame
+    land: Callable[[DataFrame, int, str], None]
+    schema: T.StructType
+    columns: tuple[Column | str, ...] = ("*",)
+
+    def select(self, *columns: Column | str) -> Landed:
+        if self.columns != ("*",):
+            raise ValueError("the columns are selected already")
+        return replace(self, columns=columns)
+
+    def start(self, checkpoint: str, trigger: dict | None) -> DataFrame:
+        """Start landing micro-batches (with no ``trigger``, drain and stop); the landed rows as a stream."""
+        spark, folder = self.source.sparkSession, f"{checkpoint}/landed"
+        if not path_exists(spark, f"{folder}/none/out"):
+            spark.createDataFrame([], self.schema).write.parquet(f"{folder}/none/out")
+        run_foreach_batch(self.source, lambda batch, i: self.land(batch, i, folder), f"{checkpoint}/landing", trigger=trigger)
+        return spark.readStream.schema(self.schema).parquet(f"{folder}/*/out").select(*self.columns)
+
+
+def run_to_sink(df: DataFrame | Landed, path: str, checkpoint: str, output_mode: str = "append", fmt: str = "parquet",
                 trigger: dict | None = None, query_name: str | None = None):
     """Start ``df`` into a file sink with a checkpoint; with no ``trigger``, drain and stop.
 
     The file sink commits each micro-batch once (its log lives next to the data), so a
     restart on the same checkpoint neither loses nor repeats a batch.
     """
+    if isinstance(df, Landed):
+        df, checkpoint = df.start(checkpoint, trigger), f"{checkpoint}/emitting"
     w = (df.writeStream.format(fmt).option("path", path).option("checkpointLocation", checkpoint)
          .outputMode(output_mode))
     if query_name:
@@ -51,12 +85,14 @@ def run_to_sink(df: DataFrame, path: str, checkpoint: str, output_mode: str = "a
     return q
 
 
-def run_foreach_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+def run_foreach_batch(df: DataFrame | Landed, fn: Callable[[DataFrame, int], None], checkpoint: str,
                       output_mode: str = "append", trigger: dict | None = None, query_name: str | None = None):
     """Run ``fn(batch_df, batch_id)`` per micro-batch; with no ``trigger``, drain and stop.
 
     ``fn`` must be idempotent per ``batch_id``: after a failure the last batch runs again.
     """
+    if isinstance(df, Landed):
+        df, checkpoint = df.start(checkpoint, trigger), f"{checkpoint}/emitting"
     w = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint).outputMode(output_mode)
     if query_name:
         w = w.queryName(query_name)

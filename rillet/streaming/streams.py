@@ -24,27 +24,27 @@ from rillet.operators import keywords, ordered, sequences, spend, windows
 from rillet.session import folder_names, fresh_name, make_dir, path_exists, publish_dir
 from rillet.sources.tables import KEYWORD_UPDATES, LINES
 from rillet.streaming import keyed
-from rillet.streaming.runner import END_OF_INPUT
+from rillet.streaming.runner import END_OF_INPUT, Landed
 
 ALERT_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("_t_us", T.LongType()), T.StructField("amount", T.DoubleType()),
-    T.StructField("prev_seq", T.LongType()), T.StructField("prev_t_us", T.LongType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("prev_seq", T.LongType()), T.StructField("prev_ts", T.TimestampType()),
     T.StructField("prev_amount", T.DoubleType()),
 ])
 
 DURATION_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("start_seq", T.LongType()),
-    T.StructField("line_id", T.LongType()), T.StructField("duration_ms", T.LongType()),
+    T.StructField("key", T.StringType()), T.StructField("start_line_id", T.LongType()),
+    T.StructField("end_line_id", T.LongType()), T.StructField("duration_ms", T.LongType()),
 ])
 
 OVERDUE_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("start_line_id", T.LongType()), T.StructField("_t_us", T.LongType()),
+    T.StructField("key", T.StringType()), T.StructField("start_line_id", T.LongType()), T.StructField("started_at", T.TimestampType()),
 ])
 
 RUNNING_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("_t_us", T.LongType()), T.StructField("amount", T.DoubleType()),
+    T.StructField("ts", T.TimestampType()), T.StructField("amount", T.DoubleType()),
     T.StructField("running_total", T.DoubleType()),
 ])
 
@@ -83,30 +83,39 @@ def session_counts_stream(lines: DataFrame, key: str = "article_id", gap: str =
 
 # ---------------------------------------------------------------------- ordered per key
 
+PAYMENT_COLUMNS = ["account_id", "seq", "ts", "amount"]
+IS_PAYMENT = "account_id is not null and amount is not null and not isnan(amount)"
+
+
 def fraud_alerts_stream(payments: DataFrame, delay: str, small: float = sequences.FRAUD_SMALL,
-                        large: float = sequences.FRAUD_LARGE, within: str | None = None) -> DataFrame:
+                        large: float = sequences.FRAUD_LARGE, within: str | None = None) -> Landed:
     """Small-then-large alerts per account on a payment stream; each alert is emitted once.
 
-    With ``within`` the small payment must be at most that much older, and an account's
-    state is dropped once its flag is too old to match.
+    An account's last payment is kept if it was small.  With ``within`` the small payment
+    must be at most that much older, and is dropped once it is too old to match.
     """
-    within_us = duration_micros(within) if within else None
-    out = keyed.process_keyed(
-        payments.select("account_id", "seq", "ts", "amount"), ["account_id"], "ts", ["ts", "seq"],
-        keyed.fraud_step("seq", "amount", small, large, within_us), ALERT_SCHEMA, delay,
-        keyed.fraud_expiry(within_us), relevant=lambda row: row["amount"] is not None,
-    )
-    return out.select("account_id", "seq", F.timestamp_micros("_t_us").alias("ts"), "amount", "prev_seq",
-                      F.timestamp_micros("prev_t_us").alias("prev_ts"), "prev_amount")
 
+    def work(rows: DataFrame, passed: int, _: str) -> tuple[DataFrame, DataFrame]:
+        found = (sequences.fraud_alerts(rows, small=small, large=large) if within is None else
+                 sequences.timed_fraud_alerts(rows, small=small, large=large, within=within))
+        last = keyed.last_rows(rows, "account_id", ["ts", "seq"], ["amount"]).filter(F.col("amount") < small)
+        if within is not None:
+            last = last.filter(F.unix_micros("ts") + duration_micros(within) >= passed)
+        return found, last
+
+    return keyed.in_order(payments.select(*PAYMENT_COLUMNS), "ts", delay, F.expr(IS_PAYMENT), ALERT_SCHEMA, work)
 
-def running_sum_stream(payments: DataFrame, delay: str) -> DataFrame:
+
+def running_sum_stream(payments: DataFrame, delay: str) -> Landed:
     """Running total of amounts per account, carried in state across batches and restarts."""
-    out = keyed.process_keyed(
-        payments.select("account_id", "seq", "ts", "amount"), ["account_id"], "ts", ["ts", "seq"],
-        keyed.running_sum_step("amount"), RUNNING_SCHEMA, delay,
-    )
-    return out.select("account_id", "seq", F.timestamp_micros("_t_us").alias("ts"), "amount", "running_total")
+
+    def work(rows: DataFrame, passed: int, _: str) -> tuple[DataFrame, DataFrame]:
+        # The kept row of an account has its total so far as the amount, and comes first.
+        totals = sequences.running_sum(rows, "amount", ["ts", "seq"], keys=["account_id"])
+        latest = rows.groupBy("account_id").agg(F.max(F.struct("ts", "seq")).alias("_last"), F.sum("amount").alias("amount"))
+        return totals.filter(~F.col(keyed.KEPT)), latest.select("account_id", "_last.*", "amount")
+
+    return keyed.in_order(payments.select(*PAYMENT_COLUMNS), "ts", delay, F.expr(IS_PAYMENT), RUNNING_SCHEMA, work)
 
 
 def _markers_without_filter(lines: DataFrame) -> DataFrame:
@@ -117,36 +126,37 @@ def _markers_without_filter(lines: DataFrame) -> DataFrame:
 
 
 def durations_stream(lines: DataFrame, delay: str = "1 second", timeout: str | None = None,
-                     start: str = "START", end: str = "END") -> DataFrame:
+                     start: str = "START", end: str = "END") -> Landed:
     """START-to-END durations per key on a raw marker-line stream.
 
     Open starts stay in state across batches; with ``timeout`` a start older than that is
     dropped from state once the watermark passes its expiry.
     """
-    timeout_us = duration_micros(timeout) if timeout else None
-    out = keyed.process_keyed(
-        _markers_without_filter(lines), ["key"], "arrival_ts", ["arrival_ts", "line_id"],
-        keyed.duration_step("line_id", "marker", start, end, timeout_us), DURATION_SCHEMA, delay,
-        keyed.duration_expiry(timeout_us), relevant=lambda row: row["marker"] in (start, end),
-    )
-    return out.select("key", F.col("start_seq").alias("start_line_id"), F.col("line_id").alias("end_line_id"),
-                      "duration_ms")
+
+    def work(rows: DataFrame, passed: int, _: str) -> tuple[DataFrame, DataFrame]:
+        open_starts = keyed.last_rows(rows, "key", ["arrival_ts", "line_id"], ["marker"]).filter(F.col("marker") == start)
+        if timeout is not None:
+            open_starts = open_starts.filter(F.unix_micros("arrival_ts") + duration_micros(timeout) >= passed)
+        return sequences.durations(rows, start=start, end=end, timeout=timeout), open_starts
+
+    return keyed.in_order(_markers_without_filter(lines), "arrival_ts", delay, F.col("marker").isin(start, end), DURATION_SCHEMA, work)
 
 
 def overdue_starts_stream(lines: DataFrame, delay: str = "1 second", timeout: str = sequences.DURATION_TIMEOUT,
-                          start: str = "START", end: str = "END") -> DataFrame:
+                          start: str = "START", end: str = "END") -> Landed:
     """Starts on a raw marker-line stream that no end or new start of their key followed in time.
 
-    ``key, start_line_id, started_at``.  A timer reports a start as soon as the watermark is more
+    ``key, start_line_id, started_at``.  A start is reported as soon as the watermark is more
     than ``timeout`` past it, whether or not its key is ever seen again.
     """
-    timeout_us = duration_micros(timeout)
-    out = keyed.process_keyed(
-        _markers_without_filter(lines), ["key"], "arrival_ts", ["arrival_ts", "line_id"],
-        keyed.overdue_step("line_id", "marker", start, end, timeout_us), OVERDUE_SCHEMA, delay,
-        keyed.duration_expiry(timeout_us), keyed.overdue, lambda row: row["marker"] in (start, end),
-    )
-    return out.select("key", "start_line_id", F.timestamp_micros("_t_us").alias("started_at"))
+
+    def work(rows: DataFrame, passed: int, _: str) -> tuple[DataFrame, DataFrame]:
+        open_starts = keyed.last_rows(rows, "key", ["arrival_ts", "line_id"], ["marker"]).filter(F.col("marker") == start)
+        ran_out = F.unix_micros("arrival_ts") + duration_micros(timeout) < passed
+        never_followed = open_starts.filter(ran_out).select("key", F.col("line_id").alias("start_line_id"), F.col("arrival_ts").alias("started_at"))
+        return sequences.followed_too_late(rows, timeout, start, end).unionByName(never_followed), open_starts.filter(~ran_out)
+
+    return keyed.in_order(_markers_without_filter(lines), "arrival_ts", delay, F.col("marker").isin(start, end), OVERDUE_SCHEMA, work)
 
 
 # ------------------------------------------------------------------------ trending articles
@@ -362,27 +372,27 @@ def _match_in_order(default: str):
 
 
 def aligned_keyword_alerts(lines: DataFrame, updates: DataFrame, delay: str = "1 second", default: str = keywords.DEFAULT_KEYWORD,
-                           shards: int = 32) -> DataFrame:
+                           shards: int = 32) -> Landed:
     """Lines that hold the keyword in force when they arrived, whichever of the two streams runs behind.
 
-    ``line_id, arrival_ts, value, keyword, message``.  Each input has its own watermark and Spark
-    follows the slower one, so a line waits in state until no update from before it can still come;
+    ``line_id, arrival_ts, value, keyword, message``.  Each input has its own watermark and the
+    slower one counts, so a line waits in state until no update from before it can still come;
     ``delay`` is how far an input may be out of order in itself.  Lines are dealt to ``shards`` keys, and
     every update goes to all of them.  A control stream that is quiet holds all lines back: let it send
-    rows without an ``update_id`` now and then, which only move its time.  After a restart, too, lines
-    wait until both inputs have had a new row.
+    rows without an ``update_id`` now and then, which only move its time.
     """
     columns = ["shard", "arrival_ts", "is_line", "position", "tie", "value", "keyword"]
     nothing = F.lit(None).cast("string")
-    waiting = lines.withWatermark("arrival_ts", delay).select(
+    waiting = lines.select(
         F.pmod(F.xxhash64("line_id"), F.lit(shards)).cast("int").alias("shard"), "arrival_ts", F.lit(1).alias("is_line"),
         F.col("line_id").alias("position"), F.lit(0).cast("long").alias("tie"), "value", nothing.alias("keyword"))
-    control = updates.withWatermark("arrival_ts", delay).select(
+    control = updates.select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "arrival_ts", F.lit(0).alias("is_line"),
         F.coalesce("seq", F.lit(-1)).alias("position"), F.col("update_id").alias("tie"), nothing.alias("value"), "keyword")
     found = keyed.process_keyed(
         waiting.select(*columns).unionByName(control.select(*columns)), ["shard"], "arrival_ts", ["arrival_ts", "is_line", "position", "tie"],
-        _match_in_order(default), MATCH_SCHEMA, None, relevant=lambda row: (row["value"] if row["is_line"] else row["tie"]) is not None)
+        _match_in_order(default), MATCH_SCHEMA, delay, relevant=F.when(F.col("is_line") == 1, F.col("value").isNotNull()).otherwise(F.col("tie").isNotNull()),
+        inputs={0: F.col("is_line") == 0, 1: F.col("is_line") == 1})
     return found.select("line_id", F.timestamp_micros("_t_us").alias("arrival_ts"), "value", "keyword",
                         keywords.message(F.col("value"), F.col("keyword")).alias("message"))
 

@@ -272,3 +272,33 @@ def test_duration_units(text, micros):
 def test_unknown_duration_unit():
     with pytest.raises(ValueError, match="unit"):
         duration_micros("5 fortnights")
+
+
+def test_micro_batch_that_runs_again_changes_nothing_and_old_state_goes(spark):
+    from rillet.session import folder_names
+
+    folder = tempfile.mkdtemp() + "/landed"
+    batches = [spark.createDataFrame(rows, PAYMENTS) for rows in (
+        [(1, 7, at(0), 0.5), (2, 8, at(100), 5.0)], [(3, 7, at(50), 600.0), (4, 8, at(300), 0.1)], [(5, 8, at(301), 900.0), (6, 9, at(900), None)])]
+    alerts = streams.fraud_alerts_stream(batches[0], "1 minute")
+    for i, batch in enumerate(batches):
+        for _ in range(2):  # the second time as after a failure
+            alerts.land(batch, i, folder)
+    assert [[r.seq for r in spark.read.parquet(f"{folder}/{i:010d}/out").collect()] for i in range(3)] == [[], [3], [5]]
+    assert [sorted(folder_names(spark, f"{folder}/{i:010d}")) for i in range(3)] == [["latest", "out"]] * 2 + [["kept", "latest", "out", "waiting"]]
+
+
+def test_step_gets_a_key_with_many_rows_in_several_calls(spark):
+    from pyspark.sql import types as T
+
+    from rillet.streaming import keyed
+
+    def longest_call(state, rows):
+        most = max(len(rows), state or 0)
+        return most, [{"rows": most}]
+
+    folder = tempfile.mkdtemp() + "/landed"
+    payments = spark.range(25_000).selectExpr("id as seq", "7L as account_id", "timestamp_seconds(id) as ts")
+    sizes = keyed.process_keyed(payments, ["account_id"], "ts", ["ts", "seq"], longest_call, T.StructType([T.StructField("rows", T.LongType())]), "0 seconds")
+    sizes.land(payments, 0, folder)
+    assert 0 < spark.read.parquet(f"{folder}/0000000000/out").agg(F.max("rows")).first()[0] <= 10_000
