@@ -243,3 +243,16 @@ def test_sessions_group_by_no_border_list(spark, odd):
     plan = ordered.sessions(load(spark, odd, "payments"), ["account_id"], "ts", "10 minutes", rows_per_bucket=50)
     groupings = [line for line in plan._jdf.queryExecution().optimizedPlan().toString().splitlines() if "session_window" in line and "Aggregate" in line]
     assert groupings and not any("_cuts" in line for line in groupings)
+
+
+def test_bucket_of_a_time_is_found_without_looking_at_every_border(spark):
+    from bisect import bisect_right
+
+    from pyspark.sql import functions as F
+
+    from rillet.operators.ordered import MOST_BUCKETS, borders_passed
+
+    for borders in ([], [5], [3 * i for i in range(MOST_BUCKETS - 1)]):
+        found = spark.range(-2, 3 * MOST_BUCKETS).select("id", borders_passed(F.lit(borders).cast("array<bigint>"), F.col("id")).alias("n"))
+        assert all(r.n == bisect_right(borders, r.id) for r in found.collect())
+        assert "filter(" not in found._jdf.queryExecution().analyzed().toString()
