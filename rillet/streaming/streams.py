@@ -112,11 +112,14 @@ def fraud_alerts_stream(payments: DataFrame, delay: str, small: float = sequence
 def running_sum_stream(payments: DataFrame, delay: str) -> Landed:
     """Running total of amounts per account, carried in state across batches and restarts."""
 
-    def work(rows: DataFrame, passed: int, _: str) -> tuple[DataFrame, DataFrame]:
+    def work(rows: DataFrame, passed: int, folder: str) -> tuple[DataFrame, DataFrame]:
         # The kept row of an account has its total so far as the amount, and comes first.
-        totals = sequences.running_sum(rows, "amount", ["ts", "seq"], keys=["account_id"])
-        latest = rows.groupBy("account_id").agg(F.max(F.struct("ts", "seq")).alias("_last"), F.sum("amount").alias("amount"))
-        return totals.filter(~F.col(keyed.KEPT)), latest.select("account_id", "_last.*", "amount")
+        sequences.running_sum(rows, "amount", ["ts", "seq"], keys=["account_id"]).write.parquet(folder)
+        totals = rows.sparkSession.read.parquet(folder)
+        # Of copies of one payment the last has the highest total, or the lowest if the amount is negative.
+        place = F.when(F.col("amount") < 0, -F.col("running_total")).otherwise(F.col("running_total"))
+        latest = totals.groupBy("account_id").agg(F.max(F.struct("ts", "seq", place, F.col("running_total").alias("amount"))).alias("_last"))
+        return totals.filter(~F.col(keyed.KEPT)), latest.select("account_id", "_last.ts", "_last.seq", "_last.amount")
 
     return keyed.in_order(payments.select(*PAYMENT_COLUMNS), "ts", delay, F.expr(IS_PAYMENT), RUNNING_SCHEMA, work)
 
