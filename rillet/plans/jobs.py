@@ -172,8 +172,7 @@ def payment_gap_step(user, rows):
 
 def payment_gaps(payments_stream: DataFrame, delay: str) -> Landed:
     """Generic keyed state over a payment stream: per account, in (ts, seq) order, the gap
-    to the previous payment (null for the first), with state and an event-time timer per
-    account.  ``delay`` bounds how late a payment may arrive and still take its place."""
+    to the previous payment (null for the first), with state per account.  ``delay`` bounds how late a payment may arrive and still take its place."""
     gaps = keyed.process_keyed(payments_stream.select("account_id", "seq", "ts"), ["account_id"], "ts",
                                ["ts", "seq"], payment_gap_step, GAP_SCHEMA, delay)
     return gaps.select("account_id", "seq", F.timestamp_micros("_t_us").alias("ts"), "gap_ms")
