@@ -10,10 +10,12 @@ little.  Trees are therefore built for texts that have something in common:
 
 1. Equal sets are one node.  Sets that are similar enough differ in few shingles.  Dealt by hash into
    more bundles than that, some bundles are equal in both, so nodes that share no bundle never meet.
-2. The nodes of a bundle are first compared with one of them: bound, then full sets.  In a large
-   group of copies this links nearly all members at linear cost.
-3. Where a bundle's nodes are still not connected, an R-tree of them finds the pairs that are left.
-   Large bundles are cut into blocks of bounded size.
+2. The nodes of a bundle are first compared with one of them, its pivot: bound, then full sets.  In a
+   large group of copies this links nearly all members at linear cost.
+3. The nodes that share bundles of one pivot form a group, as near copies share many bundles.  Where a
+   group is still not connected, an R-tree of it finds the nodes that may have further links.  Their
+   full sets then meet in one task, which gives only links between nodes that no other link connects,
+   so fewer links than nodes.  Large groups are cut into blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -143,20 +145,48 @@ def linked(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
 
 
 def tree_pairs(vectors: np.ndarray, sizes: np.ndarray, label: np.ndarray, block: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs with different labels that the bound allows to be linked.
+    """Pairs with different labels that the bound allows to be linked, a few asking sets at a time.
 
-    If ``block`` names two blocks, those of one ask the tree of the other.
+    If ``block`` names two blocks, those of one ask the tree of the other.  Labels may change between the steps.
     """
     names = np.unique(block)
     inside = np.flatnonzero(block == names[0])
     across = len(names) > 1
-    for one, other in CountTree(vectors, sizes, inside, percent).candidates(np.flatnonzero(block != names[0]) if across else inside):
+    tree = CountTree(vectors, sizes, inside, percent)
+    asking = np.flatnonzero(block != names[0]) if across else inside
+    for start in range(0, len(asking), 256):
+        pairs = list(tree.candidates(asking[start:start + 256]))
+        one, other = (np.concatenate([pair[side] for pair in pairs] + [np.zeros(0, np.int64)]) for side in (0, 1))
         open_ones = (label[one] != label[other]) & (across | (one < other))
         yield one[open_ones], other[open_ones]
 
 
+def connecting_links(sets: list[np.ndarray], vectors: np.ndarray, label: np.ndarray, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Pairs of labels of similar sets, each joining labels that the pairs before it leave apart."""
+    sizes = np.array([len(x) for x in sets])
+    distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+    places = np.split(places, np.cumsum(sizes)[:-1])
+    marked = np.zeros(len(distinct), bool)
+    joined, found = label.copy(), []
+    for one, other in tree_pairs(vectors, sizes, joined, block, percent):
+        order = np.argsort(one, kind="stable")
+        asking, starts = np.unique(one[order], return_index=True)
+        for i, partners in zip(asking.tolist(), np.split(other[order], starts[1:]), strict=False):
+            partners = partners[joined[partners] != joined[i]]
+            if not len(partners):
+                continue
+            marked[places[i]] = True
+            shared = np.add.reduceat(marked[np.concatenate([places[j] for j in partners.tolist()])], np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
+            marked[places[i]] = False
+            for j in partners[may_link(shared, sizes[i], sizes[partners], percent)].tolist():
+                if joined[i] != joined[j]:
+                    found.append((int(label[i]), int(label[j])))
+                    joined[joined == joined[j]] = joined[i]
+    return found
+
+
 def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 85, size: int = 4,
-                  block_members: int = 4096) -> DataFrame:
+                  block_members: int = 4096, block_shingles: int = 4_000_000) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
     Texts are linked if ``percent`` or more of the shingles of either are in both; a row's
@@ -187,12 +217,11 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
 
     entries = nodes.select("node", F.explode("keys").alias("bundle"))
     shared = entries.groupBy("bundle").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).filter("members > 1")
-    bundled = saved(entries.join(shared, "bundle"), "bundles")
+    groups = saved(entries.join(shared, "bundle").select("pivot", "node").distinct(), "pivot-groups")
 
     # Every node against the first one of each of its bundles.
     vectors = nodes.select("node", "n_shingles", "counts")
-    stars = bundled.filter("node != pivot").select("pivot", "node").distinct()
-    sided = stars.join(vectors.toDF("pivot", "pivot_size", "pivot_counts"), "pivot").join(vectors, "node")
+    sided = groups.filter("node != pivot").join(vectors.toDF("pivot", "pivot_size", "pivot_counts"), "pivot").join(vectors, "node")
 
     def within_bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,36 +241,46 @@ def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", p
             yield batch.select(["pivot", "node"]).filter(pa.array([
                 linked(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), percent) for a, b in zip(one, other, strict=True)], pa.bool_()))
 
-    def links(possible: DataFrame) -> DataFrame:
-        """The pairs that are similar enough, judged on full sets made anew from the texts that the nodes stand for."""
-        possible = saved(possible, "possible-links")
-        asked = possible.select("node").unionByName(possible.select(F.col("pivot").alias("node"))).distinct()
-        firsts = nodes.join(asked, "node", "left_semi").select("node", "name", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"))
+    def full_sets(asked: DataFrame) -> DataFrame:
+        """``node, shingles`` of the asked nodes, made anew from the texts that they stand for."""
+        firsts = nodes.join(asked.distinct(), "node", "left_semi").select("node", "name", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"))
         found = rows.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash")))
-        sets = saved(found.select("node", "name", "text").mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
-        return possible.join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node").mapInArrow(verify, "pivot long, node long")
-
-    stars_of = saved(components(links(sided.mapInArrow(within_bound, "pivot long, node long")), "pivot", "node"), "stars")
-
-    # Bundles of more than two nodes, as the pair of a smaller one has been compared.
-    labelled = bundled.filter("members > 2").join(stars_of, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    unsettled = labelled.groupBy("bundle").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
-    blocks = F.ceil(F.col("members") / block_members).cast("int")
-    dealt = labelled.join(unsettled, "bundle").join(vectors, "node").withColumns(
-        {"block": F.pmod(F.xxhash64("node"), blocks).cast("int"), "other": F.explode(F.sequence(F.lit(0), blocks - 1))}).select(
-        "bundle", "node", "label", "n_shingles", "counts", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        return saved(found.select("node", "name", "text").mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+
+    possible = saved(sided.mapInArrow(within_bound, "pivot long, node long"), "possible-links")
+    sets = full_sets(possible.select("node").unionByName(possible.select(F.col("pivot").alias("node"))))
+    stars = possible.join(sets.toDF("pivot", "pivot_shingles"), "pivot").join(sets, "node").mapInArrow(verify, "pivot long, node long")
+    stars_of = saved(components(stars, "pivot", "node"), "stars")
+
+    # Groups of more than two nodes, as the pair of a smaller one has been compared.
+    labelled = groups.join(stars_of, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root").join(vectors, "node")
+    unsettled = labelled.groupBy("pivot").agg(
+        F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("members"), F.sum("n_shingles").alias("volume")).filter(
+        "members > 2 and least != most").select("pivot", F.greatest(
+            F.ceil(F.col("members") / block_members), F.ceil(F.col("volume") / block_shingles)).cast("int").alias("blocks"))
+    dealt = labelled.join(unsettled, "pivot").withColumns(
+        {"block": F.pmod(F.xxhash64("node"), "blocks").cast("int"), "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))}).select(
+        "pivot", "node", "label", "n_shingles", "counts", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+
+    def group_vectors(group: pa.Table) -> np.ndarray:
+        return np.frombuffer(b"".join(group.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
 
     def search(group: pa.Table) -> pa.Table:
-        counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.int32).reshape(-1, GROUPS)
-        node, sizes, label, block = (group.column(c).to_numpy() for c in ("node", "n_shingles", "label", "block"))
-        pairs = list(tree_pairs(counts, sizes, label, block, percent))
-        one, other = (node[np.concatenate([pair[side] for pair in pairs] + [np.zeros(0, np.int64)])] for side in (0, 1))
-        return pa.table({"pivot": np.minimum(one, other), "node": np.maximum(one, other)})
-
-    left = links(dealt.groupBy("bundle", "low", "high").applyInArrow(search, "pivot long, node long").distinct())
-    of_pivot, of_node = (stars_of.toDF(side, f"{side}_root") for side in ("pivot", "node"))
-    later = components(left.join(of_pivot, "pivot", "left").join(of_node, "node", "left").select(
-        F.coalesce("pivot_root", "pivot").alias("pivot"), F.coalesce("node_root", "node").alias("node")), "pivot", "node")
+        sizes, label, block = (group.column(c).to_numpy() for c in ("n_shingles", "label", "block"))
+        paired = np.zeros(len(label), bool)
+        for one, other in tree_pairs(group_vectors(group), sizes, label, block, percent):
+            paired[one] = paired[other] = True
+        return group.filter(pa.array(paired))
+
+    def connect(group: pa.Table) -> pa.Table:
+        own = [np.frombuffer(x, np.uint64) for x in group.column("shingles").to_pylist()]
+        label, block = (group.column(c).to_numpy() for c in ("label", "block"))
+        found = np.array(connecting_links(own, group_vectors(group), label, block, percent), np.int64).reshape(-1, 2)
+        return pa.table({"one": found[:, 0], "other": found[:, 1]})
+
+    searched = saved(dealt.groupBy("pivot", "low", "high").applyInArrow(search, dealt.schema), "searched-groups")
+    left = searched.join(full_sets(searched.select("node")), "node").groupBy("pivot", "low", "high").applyInArrow(connect, "one long, other long")
+    later = components(left, "one", "other")
     roots = nodes.select("node", "name", "doc_id").join(stars_of, "node", "left").withColumn("label", F.coalesce("root", "node")).drop("root").join(
         later.select(F.col("node").alias("label"), "root"), "label", "left").select("name", "doc_id", F.coalesce("root", "label").alias("root"))
     roots = saved(roots, "shingle-roots")

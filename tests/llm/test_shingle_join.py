@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from rillet.llm.shingle_join import CountTree, bundle_keys, count_vectors, similar_text_report, similar_texts
+from rillet.llm.shingle_join import CountTree, bundle_keys, connecting_links, count_vectors, similar_text_report, similar_texts
 
 
 def shingles(text):
@@ -96,3 +96,18 @@ def test_tree_finds_all_pairs_within_the_bound_and_skips_others():
     bound = np.minimum(vectors[:, None], vectors).sum(axis=2)
     assert found == {(i, j) for i in range(len(sets)) for j in range(len(sets)) if 185 * bound[i, j] >= 85 * (sizes[i] + sizes[j])}
     assert len(found) < len(sets) ** 2 / 3
+
+
+def test_a_group_gives_fewer_links_than_sets():
+    draw = np.random.default_rng(3)
+    middles = [np.unique(draw.integers(0, 2**64, size, dtype=np.uint64)) for size in (60, 200)]
+    sets = [altered(draw, own, len(own) // 12) for own in middles * 150]
+    found = connecting_links(sets, count_vectors(sets), np.arange(len(sets)), np.zeros(len(sets), int), 85)
+    root = list(range(len(sets)))
+    for one, other in found:
+        root = [root[one] if r == root[other] else r for r in root]
+    linked = [(i, j) for i in range(len(sets)) for j in range(i)
+              if 185 * len(np.intersect1d(sets[i], sets[j])) >= 85 * (len(sets[i]) + len(sets[j]))]
+    assert len(linked) > 10 * len(sets)
+    assert all(root[i] == root[j] for i, j in linked)
+    assert len(found) == len(sets) - len(set(root))
