@@ -27,7 +27,10 @@ def split_fields(text: str | Column, delimiter_regex: str) -> Column:
     ``['a', 'b']``; ``',b'`` gives ``['', 'b']``.  A null text gives null.
     """
     t = _col(text)
-    stripped = F.regexp_replace(t, f"(?:{delimiter_regex})+\\z", "")
+    return _fields(t, F.regexp_replace(t, f"(?:{delimiter_regex})+\\z", ""), delimiter_regex)
+
+
+def _fields(t: Column, stripped: Column, delimiter_regex: str) -> Column:
     return (
         F.when(t.isNull(), F.lit(None))
         .when(t == "", F.array(F.lit("")))
@@ -37,8 +40,12 @@ def split_fields(text: str | Column, delimiter_regex: str) -> Column:
 
 
 def split_commas(text: str | Column) -> Column:
-    """Fields of a comma-separated line, as Java's ``line.split(",")``."""
-    return split_fields(text, ",")
+    """Fields of a comma-separated line, as Java's ``line.split(",")``.
+
+    Spark repeats this expression for every filter on a field, so it strips without a regular expression.
+    """
+    t = _col(text)
+    return _fields(t, F.rtrim(t, F.lit(",")), ",")
 
 
 def split_words(text: str | Column) -> Column:

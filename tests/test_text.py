@@ -39,6 +39,12 @@ def test_split_commas_is_java_split(spark, line, expected):
     assert got == expected == brute.fields(line)
 
 
+def test_comma_lines_are_parsed_without_regular_expressions(spark):
+    marks = lines.parse_markers(frame(spark, [(0, "k,START,,"), (1, "k,END")])).filter("key = 'k' and marker = 'END'")
+    assert "regexp" not in marks._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.line_id for r in marks.collect()] == [1]
+
+
 def test_null_line_splits_to_null(spark):
     assert spark.createDataFrame([(None,)], "v string").select(split_words("v")).first()[0] is None
 
