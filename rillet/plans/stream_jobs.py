@@ -102,9 +102,8 @@ def trending_article_job(spark: SparkSession, source_dir: str, out_dir: str, che
 
     Windows are ranked as they close.  Read the result with ``<out_dir>/*``.
     """
-    counts = streams.sliding_click_counts(read_stream(spark, source_dir, LINES), delay=delay)
-    return run_foreach_batch(counts, lambda batch, i: append_table(streams.most_clicked(batch, few), out_dir, i), checkpoint,
-                             trigger=_trigger(continuous))
+    top = streams.sliding_click_counts(read_stream(spark, source_dir, LINES), delay=delay, few=few)
+    return run_foreach_batch(top, lambda batch, i: append_table(batch, out_dir, i), checkpoint, trigger=_trigger(continuous))
 
 
 def text_folder_word_count_job(spark: SparkSession, folder: str, table: str, checkpoint: str, continuous: bool = False) -> streams.UpsertTable:

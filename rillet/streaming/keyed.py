@@ -38,7 +38,8 @@ LATEST = T.StructType([T.StructField("input", T.IntegerType()), T.StructField("l
 
 
 def in_order(df: DataFrame, time: str, delay: str, relevant: Column, schema: T.StructType,
-             work: Callable[[DataFrame, int, str], tuple[DataFrame, DataFrame]], inputs: dict[int, Column] | None = None) -> Landed:
+             work: Callable[[DataFrame, int, str], tuple[DataFrame, DataFrame]], inputs: dict[int, Column] | None = None,
+             due: Column | None = None) -> Landed:
     """Hand the rows of the stream ``df`` to ``work`` once the watermark on ``time`` has passed them.
 
     ``work(rows, passed, folder) -> (out, kept)`` sees the rows passed by this micro-batch and those it
@@ -47,8 +48,11 @@ def in_order(df: DataFrame, time: str, delay: str, relevant: Column, schema: T.S
     ``relevant`` selects the rows that matter; the others only move the watermark, as do null times nothing.
     ``inputs`` tells by number which rows belong to which of several inputs: each then has a watermark of its
     own, and the slowest counts.
+    ``due`` is the time that the watermark must pass before a row is handed on, if not the row's own ``time``;
+    a row is late only if the watermark had passed that.
     """
     delay_us, columns = duration_micros(delay), df.columns
+    due = F.col(time) if due is None else due
     inputs = inputs or {0: F.lit(True)}
     number = F.coalesce(*[F.when(belongs, i) for i, belongs in inputs.items()])
     own: set[str] = set()
@@ -74,10 +78,10 @@ def in_order(df: DataFrame, time: str, delay: str, relevant: Column, schema: T.S
         done, passed = watermark(before), watermark(latest)
         rows = arrived.filter(relevant & F.col(time).isNotNull())
         if done is not None:
-            rows = rows.filter(F.col(time) > F.timestamp_micros(F.lit(done)))
+            rows = rows.filter(due > F.timestamp_micros(F.lit(done)))
         if batch_id:
             rows = rows.unionByName(spark.read.schema(df.schema).parquet(f"{previous}/waiting"))
-        ready = F.lit(False) if passed is None else F.col(time) <= F.timestamp_micros(F.lit(passed))
+        ready = F.lit(False) if passed is None else due <= F.timestamp_micros(F.lit(passed))
         rows.filter(~ready).write.parquet(f"{written}/waiting")
         rows = rows.filter(ready).withColumn(KEPT, F.lit(False))
         if batch_id:

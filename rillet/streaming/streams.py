@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.text import split_commas, split_words
-from rillet.functions.time import duration_micros
+from rillet.functions.time import duration_micros, floor_to
 from rillet.operators import keywords, ordered, sequences, spend, windows
 from rillet.session import folder_names, fresh_name, make_dir, path_exists, publish_dir
 from rillet.sources.tables import KEYWORD_UPDATES, LINES
@@ -48,6 +48,13 @@ RUNNING_SCHEMA = T.StructType([
     T.StructField("running_total", T.DoubleType()),
 ])
 
+CLICK_COUNTS = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("article_id", T.StringType()), T.StructField("clicks", T.LongType()),
+])
+
+MOST_CLICKED = T.StructType([*CLICK_COUNTS.fields[:2], T.StructField("rank", T.IntegerType()), *CLICK_COUNTS.fields[2:]])
+
 
 # ----------------------------------------------------------------------- windowed reports
 
@@ -164,16 +171,42 @@ def overdue_starts_stream(lines: DataFrame, delay: str = "1 second", timeout: st
 
 # ------------------------------------------------------------------------ trending articles
 
-def sliding_click_counts(lines: DataFrame, size: str = "1 hour", slide: str = "5 minutes", delay: str = "0 seconds") -> DataFrame:
+#: Each pane gives a row for every window it is in, so tasks that add up windows take few of them.
+PANES_PER_PARTITION = 50_000
+
+
+def sliding_click_counts(lines: DataFrame, size: str = "1 hour", slide: str = "5 minutes", delay: str = "0 seconds",
+                         few: int | None = None) -> Landed:
     """Clicks per article in windows of ``size`` that start every ``slide``, each emitted once, when complete.
 
-    ``window_start, window_end, article_id, clicks``.  Clicks are first counted per ``slide``; a
-    window adds up these counts, so a click is not repeated for each window that it falls in.
+    ``window_start, window_end, article_id, clicks``.  Clicks are first counted per ``slide``, its pane; a
+    window adds up these counts, and panes are kept as long as a window that they belong to is open.
+    With ``few`` only the rows that ``most_clicked`` gives are emitted, and no others are written.
     """
-    clicks = clicks_without_filter(lines.withWatermark("arrival_ts", delay))
-    panes = clicks.groupBy(F.window("arrival_ts", slide).alias("_pane"), "article_id").agg(F.count(F.lit(1)).alias("_n"))
-    counts = panes.groupBy(F.window(F.window_time("_pane"), size, slide).alias("_w"), "article_id").agg(F.sum("_n").alias("clicks"))
-    return counts.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "article_id", "clicks")
+    slide_us, size_us = duration_micros(slide), duration_micros(size)
+    fields = split_commas("value")
+    # ``_reported`` is the watermark up to which a kept pane's windows were emitted.
+    clicks = lines.select("arrival_ts", floor_to("arrival_ts", slide_us).alias("_pane"), F.when(F.size(fields) == 2, F.get(fields, 1)).alias("article_id"),
+                          F.lit(1).cast("long").alias("clicks"), F.lit(None).cast("long").alias("_reported"))
+    pane_us, start_us = F.unix_micros("_pane"), F.col("_start_us")
+
+    def work(rows: DataFrame, passed: int, folder: str) -> tuple[DataFrame, DataFrame]:
+        rows.groupBy("_pane", "article_id").agg(F.sum("clicks").alias("clicks"), F.max("_reported").alias("_reported")).write.parquet(folder)
+        panes = rows.sparkSession.read.parquet(folder)
+        # An article's panes stay together while they are spread over their windows.  ``F.window`` would
+        # do the same, but Spark then forgets how the rows are dealt out and shuffles all of them again.
+        spread = panes.repartition(1 + panes.count() // PANES_PER_PARTITION, "article_id")
+        starts = F.sequence(pane_us - (size_us // slide_us - 1) * slide_us, pane_us, F.lit(slide_us))
+        complete = spread.select("article_id", "clicks", "_reported", F.explode(starts).alias("_start_us")).filter(
+            (start_us + size_us <= passed) & (F.col("_reported").isNull() | (start_us + size_us > F.col("_reported"))))
+        counts = complete.groupBy("_start_us", "article_id").agg(F.sum("clicks").alias("clicks")).select(
+            F.timestamp_micros(start_us).alias("window_start"), F.timestamp_micros(start_us + size_us).alias("window_end"), "article_id", "clicks")
+        still_open = panes.filter(pane_us + size_us > passed).select(
+            F.col("_pane").alias("arrival_ts"), "_pane", "article_id", "clicks", F.lit(passed).alias("_reported"))
+        return counts if few is None else most_clicked(counts, few), still_open
+
+    pane_end = F.timestamp_micros(pane_us + slide_us)
+    return keyed.in_order(clicks, "arrival_ts", delay, F.col("article_id").isNotNull(), CLICK_COUNTS if few is None else MOST_CLICKED, work, due=pane_end)
 
 
 def most_clicked(counts: DataFrame, few: int = 10) -> DataFrame:

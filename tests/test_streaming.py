@@ -163,6 +163,20 @@ def test_sliding_counts_are_ranked_once_complete(spark):
     assert str(plan._jdf.queryExecution().executedPlan()).count("WindowGroupLimit") == 2
 
 
+def test_sliding_counts_keep_open_windows_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(streams, "PANES_PER_PARTITION", 2)
+    folder, out, ck = (tempfile.mkdtemp() for _ in range(3))
+    # The click at second 20 comes after later ones, but the five minutes that it belongs to are not over.
+    batches = [[(1, at(0), "u,a"), (2, at(200), "u,b")], [(3, at(20), "v,a"), (4, at(310), "v,b")], [(5, at(650), "v,a"), (6, at(651), "w,c")]]
+    for rows in batches + [None]:
+        land(spark, folder, LINES, [rows]) if rows else punctuation_row(spark, LINES, ["arrival_ts"]).write.mode("append").parquet(folder)
+        counts = streams.sliding_click_counts(read_stream(spark, folder, LINES), "10 minutes", "5 minutes")
+        query = run_to_sink(counts, out, ck)
+        assert query.recentProgress and not any(progress.stateOperators for progress in query.recentProgress)
+    got = sorted(((r.window_start.replace(tzinfo=dt.timezone.utc) - T0).total_seconds(), r.article_id, r.clicks) for r in spark.read.parquet(out).collect())
+    assert got == [(-300, "a", 2), (-300, "b", 1), (0, "a", 2), (0, "b", 2), (300, "a", 1), (300, "b", 1), (300, "c", 1), (600, "a", 1), (600, "c", 1)]
+
+
 def test_read_lines_from_text_files(spark):
     folder = tempfile.mkdtemp()
     with open(f"{folder}/part.txt", "w", encoding="utf-8") as fh:
